@@ -24,8 +24,16 @@ FAMILIES = ("regression", "general_regression", "tree", "mining", "neural_networ
 CLASSIFIER_FAMILIES = ("tree", "mining", "neural_network")
 
 
-def load_model(model_type: int, data: bytes):
-    """Load model bytes of the given format, raising ``ModelLoadError``."""
+def load_model(model_type: int, data: bytes, formats: dict | None = None):
+    """Load model bytes of the given format, raising ``ModelLoadError``.
+
+    ``formats`` maps extra format numbers to a user's loader: a callable taking
+    the bytes and returning an object with ``family``, ``fields`` (indexes of the
+    features it reads), ``classifier``, ``labels`` and ``predict(x)`` returning
+    ``(scores, probabilities or None)`` for a float64 matrix of the eleven features.
+    """
+    if formats and model_type in formats:
+        return formats[model_type](data)
     if model_type == PMML:
         return load_pmml(data)
     if model_type == GRAPH:
@@ -33,7 +41,8 @@ def load_model(model_type: int, data: bytes):
     raise ModelLoadError(f"unknown model type {model_type}")
 
 
-def admit(model_type: int | None, data: bytes | None) -> tuple[str, str | None, str | None, dict | None]:
+def admit(model_type: int | None, data: bytes | None,
+          formats: dict | None = None) -> tuple[str, str | None, str | None, dict | None]:
     """``(status, family, reason, info)`` of one update.
 
     ``info`` describes a loaded model: whether it is a classifier, its declared
@@ -41,10 +50,10 @@ def admit(model_type: int | None, data: bytes | None) -> tuple[str, str | None,
     """
     if data is None:
         return "not_inline", None, "no inline model bytes", None
-    if model_type not in (GRAPH, PMML):
+    if model_type not in (GRAPH, PMML) and not (formats and model_type in formats):
         return "unknown_type", None, f"unknown model type {model_type}", None
     try:
-        model = load_model(model_type, data)
+        model = load_model(model_type, data, formats)
     except ModelLoadError as exc:
         return "load_failed", None, str(exc)[:500], None
     except RecursionError:
@@ -72,16 +81,17 @@ class ModelCache:
         self.capacity = capacity
         self._items: OrderedDict[str, object] = OrderedDict()
 
-    def get(self, sha: str, model_type: int, data_source):
-        model = self._items.get(sha)
+    def get(self, sha: str, model_type: int, data_source, formats: dict | None = None):
+        key = (sha, model_type)
+        model = self._items.get(key)
         if model is None:
             data = data_source() if callable(data_source) else data_source
-            model = load_model(model_type, data)
-            self._items[sha] = model
+            model = load_model(model_type, data, formats)
+            self._items[key] = model
             if len(self._items) > self.capacity:
                 self._items.popitem(last=False)
         else:
-            self._items.move_to_end(sha)
+            self._items.move_to_end(key)
         return model
 
 

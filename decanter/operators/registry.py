@@ -28,19 +28,26 @@ _VERDICT = T.StructType([
 ])
 
 
-def _judge(frames):
-    for pdf in frames:
-        verdicts = [admit(int(mt), bytes(data)) for mt, data in zip(pdf["model_type"], pdf["data"])]
-        yield pd.DataFrame({
-            "model_type": pdf["model_type"].astype("int32"),
-            "model_sha256": pdf["model_sha256"],
-            "status": [v[0] for v in verdicts],
-            "family": [v[1] for v in verdicts],
-            "reason": [v[2] for v in verdicts],
-            "classifier": [v[3]["classifier"] if v[3] else None for v in verdicts],
-            "labels": [v[3]["labels"] if v[3] else None for v in verdicts],
-            "fields": [v[3]["fields"] if v[3] else None for v in verdicts],
-        })
+def _judge(formats):
+    def run(frames):
+        for pdf in frames:
+            yield _verdict_frame(pdf, formats)
+    return run
+
+
+def _verdict_frame(pdf, formats):
+    verdicts = [admit(int(mt), bytes(data), formats) for mt, data in zip(pdf["model_type"], pdf["data"])]
+    info = [v[3] or {} for v in verdicts]
+    return pd.DataFrame({
+        "model_type": pdf["model_type"].astype("int32"),
+        "model_sha256": pdf["model_sha256"],
+        "status": [v[0] for v in verdicts],
+        "family": [v[1] for v in verdicts],
+        "reason": [v[2] for v in verdicts],
+        "classifier": [i.get("classifier") for i in info],
+        "labels": [i.get("labels") for i in info],
+        "fields": [i.get("fields") for i in info],
+    })
 
 
 def filter_inline_models(updates: DataFrame) -> DataFrame:
@@ -48,33 +55,39 @@ def filter_inline_models(updates: DataFrame) -> DataFrame:
     return updates.filter(F.col("data").isNotNull())
 
 
-def payload_verdicts(updates: DataFrame) -> DataFrame:
+def known_types(formats: dict | None = None) -> list[int]:
+    return sorted({0, 1} | set(formats or {}))
+
+
+def payload_verdicts(updates: DataFrame, formats: dict | None = None) -> DataFrame:
     """Status of each distinct (format, payload) among inline updates of known format."""
     payloads = (updates
-                .filter(F.col("data").isNotNull() & F.col("model_type").isin(0, 1))
+                .filter(F.col("data").isNotNull() & F.col("model_type").isin(*known_types(formats)))
                 .select("model_type", F.sha2("data", 256).alias("model_sha256"), "data")
                 .dropDuplicates(["model_type", "model_sha256"]))
     # Model parsing is CPU heavy per row: spread the distinct payloads evenly.
     payloads = payloads.repartition(F.col("model_sha256"))
-    return payloads.mapInPandas(_judge, _VERDICT)
+    return payloads.mapInPandas(_judge(formats), _VERDICT)
 
 
-def validate_models(updates: DataFrame) -> DataFrame:
+def validate_models(updates: DataFrame, formats: dict | None = None) -> DataFrame:
     """Every decoded update with ``status``, ``family``, ``reason`` and ``model_sha256``.
 
     ``not_inline`` when there are no bytes, ``unknown_type`` when the format is
-    neither 0 (graph) nor 1 (PMML), else ``ok`` or ``load_failed`` from loading.
+    neither 0 (graph) nor 1 (PMML) nor a plugged-in format, else ``ok`` or
+    ``load_failed`` from loading.
     """
-    verdicts = payload_verdicts(updates)
+    verdicts = payload_verdicts(updates, formats)
+    known = known_types(formats)
     tagged = updates.withColumn(
         "model_sha256", F.when(F.col("data").isNotNull(), F.sha2("data", 256))
     )
     joined = tagged.join(verdicts, ["model_type", "model_sha256"], "left")
     status = (F.when(F.col("data").isNull(), F.lit("not_inline"))
-              .when(~F.col("model_type").isin(0, 1), F.lit("unknown_type"))
+              .when(~F.col("model_type").isin(*known), F.lit("unknown_type"))
               .otherwise(F.col("status")))
     reason = (F.when(F.col("data").isNull(), F.lit("no inline model bytes"))
-              .when(~F.col("model_type").isin(0, 1), F.concat(F.lit("unknown model type "), F.col("model_type").cast("string")))
+              .when(~F.col("model_type").isin(*known), F.concat(F.lit("unknown model type "), F.col("model_type").cast("string")))
               .otherwise(F.col("reason")))
     return (joined.withColumn("status", status)
             .withColumn("reason", reason)

@@ -31,10 +31,8 @@ FEATURES = list(RECORD_FEATURES)
 BROADCAST_BYTES = 256 * 1024 * 1024
 ROWS_PER_GROUP = 500_000
 
-PROBA_TYPE = T.ArrayType(T.StructType([
-    T.StructField("label", T.StringType()),
-    T.StructField("probability", T.DoubleType()),
-]))
+# Class probabilities in the order of the model's declared labels.
+PROBA_TYPE = T.ArrayType(T.DoubleType())
 
 
 def _feature_matrix(batch, features):
@@ -45,7 +43,7 @@ def _feature_matrix(batch, features):
     return np.column_stack(cols) if cols else np.zeros((batch.num_rows, 0))
 
 
-def _score_rows(x, shas, types, lookup, with_proba):
+def _score_rows(x, shas, types, lookup, with_proba, formats=None):
     n = x.shape[0]
     score = np.full(n, np.nan)
     proba = [None] * n if with_proba else None
@@ -55,29 +53,27 @@ def _score_rows(x, shas, types, lookup, with_proba):
     keys = np.asarray(shas, dtype=object)
     for sha in pd.unique(keys[present]):
         rows = np.nonzero(keys == sha)[0]
-        model = WORKER_CACHE.get(sha, int(types[rows[0]]), lambda s=sha: lookup(s))
+        model = WORKER_CACHE.get(sha, int(types[rows[0]]), lambda s=sha: lookup(s), formats)
         s, _, p = score_matrix(model, x[rows], with_proba and is_classifier(model))
         score[rows] = s
         if with_proba and p is not None:
-            labels = model.labels
             for r, row in zip(rows, p):
-                proba[r] = None if np.isnan(row).any() else [
-                    {"label": lab, "probability": float(v)} for lab, v in zip(labels, row)]
+                proba[r] = None if np.isnan(row).any() else row.tolist()
     return score, proba
 
 
-def _broadcast_scorer(bc, features, sha_col, type_col, with_proba):
+def _broadcast_scorer(bc, features, sha_col, type_col, with_proba, formats):
     def run(batches):
         table = bc.value
         for batch in batches:
             x = _feature_matrix(batch, features)
             shas = batch.column(sha_col).to_pylist()
             types = batch.column(type_col).to_pylist()
-            score, proba = _score_rows(x, shas, types, lambda s: table[s], with_proba)
+            score, proba = _score_rows(x, shas, types, lambda s: table[s], with_proba, formats)
             cols = list(batch.columns) + [pa.array(score, pa.float64(), mask=np.isnan(score))]
             names = list(batch.schema.names) + ["score"]
             if with_proba:
-                cols.append(pa.array(proba, type=pa.list_(pa.struct([("label", pa.string()), ("probability", pa.float64())]))))
+                cols.append(pa.array(proba, type=pa.list_(pa.float64())))
                 names.append("probabilities")
             yield pa.RecordBatch.from_arrays(cols, names=names)
     return run
@@ -92,11 +88,12 @@ def score_with_models(
     type_col: str = "model_type",
     with_proba: bool = False,
     broadcast_bytes: int = BROADCAST_BYTES,
+    formats: dict | None = None,
 ) -> DataFrame:
     """Add ``score`` (and ``probabilities`` for classifiers) to each row of ``df``.
 
     ``payloads`` holds ``model_sha256, model_type, data`` of the models that
-    rows may name.  A row whose model reads a NaN or infinite feature, or whose
+    rows may name (by ``sha_col``).  A row whose model reads a NaN or infinite feature, or whose
     tree reaches no prediction, gets a null score.
     """
     features = features or FEATURES
@@ -106,20 +103,20 @@ def score_with_models(
     out_schema = T.StructType(list(df.schema.fields) + extra)
     size = payloads.agg(F.count(F.lit(1)).alias("n"), F.sum(F.length("data")).alias("bytes")).first()
     if (size["bytes"] or 0) <= broadcast_bytes:
-        rows = payloads.select(sha_col, "data").collect()
-        table = {r[sha_col]: bytes(r["data"]) for r in rows}
+        rows = payloads.select("model_sha256", "data").collect()
+        table = {r["model_sha256"]: bytes(r["data"]) for r in rows}
         bc = df.sparkSession.sparkContext.broadcast(table)
-        return df.mapInArrow(_broadcast_scorer(bc, features, sha_col, type_col, with_proba), out_schema)
-    return _score_cogrouped(df, payloads, features, sha_col, type_col, with_proba, out_schema)
+        return df.mapInArrow(_broadcast_scorer(bc, features, sha_col, type_col, with_proba, formats), out_schema)
+    return _score_cogrouped(df, payloads, features, sha_col, type_col, with_proba, out_schema, formats)
 
 
-def _score_cogrouped(df, payloads, features, sha_col, type_col, with_proba, out_schema):
+def _score_cogrouped(df, payloads, features, sha_col, type_col, with_proba, out_schema, formats=None):
     counts = (df.groupBy(sha_col).agg(F.count(F.lit(1)).alias("_n"))
               .withColumn("_salts", F.greatest(F.lit(1), F.ceil(F.col("_n") / F.lit(ROWS_PER_GROUP))).cast("int")))
     salted = (df.join(counts.select(sha_col, "_salts"), sha_col, "left")
               .withColumn("_salt", F.pmod(F.xxhash64(*df.columns), F.coalesce(F.col("_salts"), F.lit(1))))
               .drop("_salts"))
-    models = (payloads.join(counts.select(sha_col, "_salts"), sha_col)
+    models = (payloads.withColumnRenamed("model_sha256", sha_col).join(counts.select(sha_col, "_salts"), sha_col)
               .withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_salts") - 1)))
               .select(sha_col, "_salt", "data"))
     names = [f.name for f in out_schema.fields]
@@ -131,7 +128,8 @@ def _score_cogrouped(df, payloads, features, sha_col, type_col, with_proba, out_
         x = recs[features].to_numpy(dtype=np.float64, na_value=np.nan)
         shas = recs[sha_col].tolist()
         types = recs[type_col].tolist()
-        score, proba = _score_rows(x, shas if data is not None else [None] * len(shas), types, lambda s: data, with_proba)
+        score, proba = _score_rows(x, shas if data is not None else [None] * len(shas), types,
+                                   lambda s: data, with_proba, formats)
         out = recs.drop(columns=["_salt"]).copy()
         out["score"] = np.where(np.isnan(score), None, score)
         if with_proba:

@@ -58,6 +58,9 @@ def version_table(validated_updates: DataFrame) -> DataFrame:
         "model_type",
         "family",
         "model_sha256",
+        "classifier",
+        "labels",
+        "fields",
     )
 
 
@@ -70,13 +73,12 @@ def assign_asof(recs: DataFrame, validated_updates: DataFrame, how: str = "inner
     )
 
 
-def assign_current(recs: DataFrame, validated_updates: DataFrame) -> DataFrame:
-    """Each record of a key that has a current model, with that model.
-
-    The current-model table has one row per key; it is joined without a hint so
-    that adaptive execution broadcasts it when small and shuffles otherwise.
-    """
-    cur = registry.current_models(validated_updates).select(
+def current_table(validated_updates: DataFrame) -> DataFrame:
+    """One row per routing key: its current model, named as the as-of side is."""
+    cur = registry.current_models(validated_updates)
+    info = registry.valid_updates(validated_updates).select(
+        "partition", "offset", "labels", "fields")
+    return cur.join(info, ["partition", "offset"]).select(
         "data_type",
         F.col("partition").alias("model_partition"),
         F.col("offset").alias("model_offset"),
@@ -85,8 +87,35 @@ def assign_current(recs: DataFrame, validated_updates: DataFrame) -> DataFrame:
         "family",
         "model_sha256",
         "classifier",
+        "labels",
+        "fields",
     )
-    return recs.join(cur, "data_type")
+
+
+def assign_current(recs: DataFrame, validated_updates: DataFrame) -> DataFrame:
+    """Each record of a key that has a current model, with that model.
+
+    The current-model table has one row per key; it is joined without a hint so
+    that adaptive execution broadcasts it when small and shuffles otherwise.
+    """
+    return recs.join(current_table(validated_updates), "data_type")
+
+
+def score_records_asof(recs: DataFrame, model_updates: DataFrame, *, order: list[str]) -> DataFrame:
+    """Score any record table as of its records' times against any table of model updates.
+
+    ``recs`` has ``ts``, ``data_type`` and the eleven features (other columns are
+    kept); ``model_updates`` has ``ts, data_type, name, model_type, data,
+    location`` and the ``order`` columns that break ties between equal times.
+    Each output row gains ``model_<order column>``, ``model_name`` and ``score``.
+    """
+    val = registry.validate_models(model_updates).cache()
+    versions = registry.valid_updates(val).select(
+        "data_type", F.col("ts").alias("model_ts"), F.col("name").alias("model_name"), "model_type",
+        "model_sha256", *[F.col(c).alias(f"model_{c}") for c in order])
+    assigned = asof_join(recs, versions, by="data_type", left_time="ts", right_time="model_ts",
+                         right_order=[f"model_{c}" for c in order])
+    return score_with_models(assigned, registry.model_payloads(val))
 
 
 def scored_asof(spark: SparkSession, tables_dir: str, with_proba: bool = False) -> DataFrame:
@@ -159,3 +188,194 @@ def score_tree_regression(spark, tables_dir):
 def score_tree_classification(spark, tables_dir):
     """Records of keys whose current model is a classification tree, scored by it."""
     return _score_family(spark, tables_dir, (F.col("family") == "tree") & F.col("classifier"))
+
+
+def shadow_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each scored record with the score its key's current model would give it.
+
+    One pass: records get their as-of model and their key's current model, and
+    the two scorings run back to back on the same rows.
+    """
+    val = validated(spark, tables_dir)
+    asof = assign_asof(records(spark, tables_dir), val).select(
+        "partition", "offset", "data_type", *FEATURES,
+        F.col("model_offset").alias("asof_offset"),
+        F.col("model_partition").alias("asof_partition"),
+        "model_sha256", "model_type")
+    cur = current_table(val).select(
+        "data_type",
+        F.col("model_partition").alias("current_partition"),
+        F.col("model_offset").alias("current_offset"),
+        F.col("model_sha256").alias("current_sha256"),
+        F.col("model_type").alias("current_type"))
+    payloads = registry.model_payloads(val)
+    first = score_with_models(asof.join(cur, "data_type"), payloads).withColumnRenamed("score", "asof_score")
+    both = score_with_models(first, payloads, sha_col="current_sha256", type_col="current_type")
+    same = (F.col("asof_partition") == F.col("current_partition")) & (F.col("asof_offset") == F.col("current_offset"))
+    return both.select(
+        "partition", "offset", "data_type", "asof_offset", "current_offset",
+        same.alias("same_model"), "asof_score", F.col("score").alias("current_score"),
+        (F.col("score") - F.col("asof_score")).alias("diff"))
+
+
+def class_probabilities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every declared class probability of each record scored by a classifier (current model).
+
+    Probabilities are null when a feature the model reads is NaN or infinite.
+    """
+    val = validated(spark, tables_dir)
+    assigned = assign_current(records(spark, tables_dir), val).filter(F.col("classifier"))
+    scored = score_with_models(assigned, registry.model_payloads(val), with_proba=True)
+    probs = F.coalesce(F.col("probabilities"), F.array_repeat(F.lit(None).cast("double"), F.size("labels")))
+    return (scored.select("partition", "offset", F.posexplode(F.col("labels")).alias("i", "label"), probs.alias("p"))
+            .select("partition", "offset", "label", F.get(F.col("p"), F.col("i")).alias("probability")))
+
+
+# Record column of each PMML feature name: spaces become underscores, pH is ph.
+def _feature_map():
+    from decanter.functions.pmml import FEATURE_FIELDS, column_name
+    return FEATURE_FIELDS, {f: column_name(f) for f in FEATURE_FIELDS}
+
+
+def bind_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each record scored by a PMML model, the fields the model reads bound to values."""
+    fields, names = _feature_map()
+    val = validated(spark, tables_dir)
+    assigned = assign_asof(records(spark, tables_dir), val).filter(F.col("model_type") == 1)
+    by_field = F.create_map(*[x for f in fields for x in (F.lit(f), F.col(names[f]))])
+    col_of = F.create_map(*[x for f in fields for x in (F.lit(f), F.lit(names[f]))])
+    return (assigned.select("partition", "offset", by_field.alias("_v"), F.explode("fields").alias("field"))
+            .select("partition", "offset", "field",
+                    F.element_at(col_of, F.col("field")).alias("column_name"),
+                    F.element_at(F.col("_v"), F.col("field")).alias("value")))
+
+
+def target_to_double(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each valid classifier's declared class labels and the numbers they stand for."""
+    val = registry.valid_updates(validated(spark, tables_dir)).filter(F.col("classifier"))
+    return (val.select("partition", "offset", F.posexplode("labels").alias("pos", "label"))
+            .select("partition", "offset", (F.col("pos") + 1).cast("int").alias("position"), "label",
+                    F.trim("label").try_cast("double").alias("value")))
+
+
+def score_lines(lines: DataFrame, validated_updates: DataFrame, data_type: str = "wine") -> DataFrame:
+    """Accepted landing lines scored with the current model of ``data_type``."""
+    from decanter.sources.landing import read_records_csv
+    recs = read_records_csv(lines, data_type)
+    assigned = recs.join(current_table(validated_updates), "data_type")
+    return score_with_models(assigned, registry.model_payloads(validated_updates))
+
+
+def record_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return spark.read.parquet(table_path(tables_dir, "record_lines"))
+
+
+def score_landed_lines(spark: SparkSession, tables_dir: str, data_type: str = "wine") -> DataFrame:
+    """Landing lines scored in batch with the model now in force for ``data_type``."""
+    scored = score_lines(record_lines(spark, tables_dir), validated(spark, tables_dir), data_type)
+    return scored.select("path", "line_no", "model_partition", "model_offset", "score")
+
+
+def evaluate_models(spark: SparkSession, tables_dir: str, data_type: str = "wine") -> DataFrame:
+    """How well the current model of ``data_type`` predicts graded quality on labeled lines."""
+    scored = score_lines(record_lines(spark, tables_dir), validated(spark, tables_dir), data_type)
+    labeled = scored.filter(F.col("quality").isNotNull() & F.col("score").isNotNull())
+    err = F.col("score") - F.col("quality")
+    return (labeled.groupBy("data_type", F.col("model_partition").alias("partition"),
+                            F.col("model_offset").alias("offset"), "family")
+            .agg(F.count(F.lit(1)).alias("n"),
+                 F.sqrt(F.avg(err * err)).alias("rmse"),
+                 F.avg(F.abs(err)).alias("mae"),
+                 F.avg(F.when(F.col("score") == F.col("quality"), 1.0).otherwise(0.0)).alias("exact_share")))
+
+
+def model_rejections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every model message not accepted: malformed, or decoded but refused, with a reason."""
+    bad = messages.malformed_models(raw_models(spark, tables_dir)).select(
+        "partition", "offset", "ts",
+        F.lit(None).cast("string").alias("data_type"), F.lit(None).cast("string").alias("name"),
+        F.lit("malformed").alias("status"), "reason")
+    refused = validated(spark, tables_dir).filter(F.col("status") != "ok").select(
+        "partition", "offset", "ts", "data_type", "name", "status", "reason")
+    return bad.unionByName(refused)
+
+
+def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
+    """Write ``df`` to ``path``, replacing what a previous run wrote there."""
+    writer = df.write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+
+
+def write_scores(spark: SparkSession, tables_dir: str, target: str) -> DataFrame:
+    """Write the as-of scores to ``target`` (a rerun replaces them) and read them back."""
+    write_table(score_asof(spark, tables_dir), target)
+    return spark.read.parquet(target)
+
+
+def write_rejections(spark: SparkSession, tables_dir: str, target: str) -> DataFrame:
+    """Write the reject table of the model topic to ``target`` and read it back."""
+    write_table(model_rejections(spark, tables_dir), target)
+    return spark.read.parquet(target)
+
+
+def live_vs_replay_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records a live stream scores with another model than a replay by timestamps does.
+
+    Live, a message is seen when it arrives: no earlier than the latest
+    timestamp already delivered in its topic partition (the running maximum in
+    offset order).  The live model of a record is the valid update that arrived
+    last before it (the service keeps no history, so a late update still
+    replaces the model and a late record gets whatever is current); the replay
+    model is the as-of model by timestamps.  One row per record where the two
+    differ, including records only one of them scores, with both models and the
+    record's and its live model's lateness.
+    """
+    from decanter.plans.reports import prior_max_timestamps
+
+    recs = records(spark, tables_dir)
+    val = validated(spark, tables_dir)
+
+    def arrival(raw: DataFrame) -> DataFrame:
+        scanned = prior_max_timestamps(raw)
+        return scanned.select("partition", "offset",
+                              F.greatest("timestamp", F.coalesce("max_prior_ts", "timestamp")).alias("arrival_ts"))
+
+    rec_arr = recs.join(arrival(raw_records(spark, tables_dir)), ["partition", "offset"])
+    mod_arr = registry.valid_updates(val).join(arrival(raw_models(spark, tables_dir)), ["partition", "offset"])
+    live_versions = mod_arr.select(
+        "data_type",
+        F.col("partition").alias("live_partition"), F.col("offset").alias("live_offset"),
+        F.col("arrival_ts").alias("live_arrival"), F.col("ts").alias("live_model_ts"))
+    live = asof_join(rec_arr.select("partition", "offset", "ts", "data_type", "arrival_ts"), live_versions,
+                     by="data_type", left_time="arrival_ts", right_time="live_arrival",
+                     right_order=["live_partition", "live_offset"], how="left")
+    replay = assign_asof(recs.select("partition", "offset", "ts", "data_type"), val, how="left").select(
+        "partition", "offset", F.col("model_partition").alias("replay_partition"),
+        F.col("model_offset").alias("replay_offset"))
+    both = live.join(replay, ["partition", "offset"])
+    differs = ~((F.col("live_partition").eqNullSafe(F.col("replay_partition")))
+                & (F.col("live_offset").eqNullSafe(F.col("replay_offset"))))
+    return both.filter(differs).select(
+        "partition", "offset", "ts", "data_type", "arrival_ts",
+        "live_partition", "live_offset", "replay_partition", "replay_offset",
+        ((F.unix_micros("arrival_ts") - F.unix_micros("ts")) / 1000).cast("long").alias("record_delay_ms"),
+        ((F.unix_micros("live_arrival") - F.unix_micros("live_model_ts")) / 1000).cast("long").alias("model_delay_ms"))
+
+
+def score_custom(spark: SparkSession, tables_dir: str, formats: dict | None = None) -> DataFrame:
+    """Score records with a user's own model format plugged in beside PMML and graphs.
+
+    ``formats`` maps format numbers to loaders (by default the bounded quality
+    regression of ``decanter.functions.custom`` as format 7).  Updates in those
+    formats are admitted through their loader, may become a key's current model,
+    and score that key's records.  Output as ``score_by_model``, for the records
+    whose current model is in a plugged-in format.
+    """
+    from decanter.functions.custom import EXAMPLE_FORMATS
+    formats = formats or EXAMPLE_FORMATS
+    val = registry.validate_models(updates(spark, tables_dir), formats).cache()
+    assigned = assign_current(records(spark, tables_dir), val).filter(F.col("model_type").isin(*formats))
+    scored = score_with_models(assigned, registry.model_payloads(val), formats=formats)
+    return scored.select("partition", "offset", "data_type", "model_partition", "model_offset", "family", "score")

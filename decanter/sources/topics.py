@@ -42,6 +42,7 @@ def read_topic_stream(
     bootstrap_servers: str | None = None,
     max_files_per_trigger: int | None = None,
     max_offsets_per_trigger: int | None = None,
+    file_glob: str | None = None,
     options: dict | None = None,
 ) -> DataFrame:
     """Subscribe to a topic as a stream, from the earliest offset when no position is stored.
@@ -49,7 +50,8 @@ def read_topic_stream(
     ``fmt="kafka"`` subscribes to ``topic`` on ``bootstrap_servers``; the read
     position is kept in the query's own checkpoint, so each query (and each
     topic) has its own consumer position.  ``fmt="parquet"`` streams a folder of
-    topic-dump files; files are taken in arrival order, each once.
+    topic-dump files (``file_glob`` picks some file names of the folder); files
+    are taken in arrival order, each once.
     """
     if fmt == "kafka":
         reader = (spark.readStream.format("kafka")
@@ -65,6 +67,8 @@ def read_topic_stream(
     reader = spark.readStream.schema(RAW_SCHEMA).format(fmt)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    if file_glob:
+        reader = reader.option("pathGlobFilter", file_glob)
     for k, v in (options or {}).items():
         reader = reader.option(k, v)
     return reader.load(source).select(*RAW_COLUMNS)
