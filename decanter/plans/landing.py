@@ -97,12 +97,12 @@ def rescore_messages(spark: SparkSession, tables_dir: str, target_path: str, top
 
 
 # DuckDB SQL stating which landing lines are records, and which model files are updates.
-_LINE_PARSE_SQL = """
+_LINE_PARSE_SQL = r"""
 WITH s AS (SELECT path, line_no, line, string_split(line, ';') AS parts FROM record_lines),
-t AS (SELECT *, list_transform(parts[1:11], x -> regexp_replace(x, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g')) AS f
+t AS (SELECT *, list_transform(parts[1:11], lambda x: regexp_replace(x, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g')) AS f
       FROM s),
 c AS (SELECT *, len(parts) >= 11 AS enough,
-             list_position(list_transform(f, x -> regexp_full_match(x, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?')), false) AS bad
+             list_position(list_transform(f, lambda x: regexp_full_match(x, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?')), false) AS bad
       FROM t)
 """
 
