@@ -143,16 +143,57 @@ def _utf8(raw: bytes, what: str) -> str:
         raise WireError(f"invalid UTF-8 in {what}") from exc
 
 
+_UNPACK_DOUBLE = _DOUBLE.unpack_from
+
+
 def decode_record(buf: bytes) -> tuple[str, list[float]]:
-    """Decode a ``WineRecord`` into ``(data_type, [11 features])``."""
+    """Decode a ``WineRecord`` into ``(data_type, [11 features])``.
+
+    A single pass without per-field allocations: this runs once per record.
+    """
     feats = [0.0] * 11
     data_type = ""
-    for field, wt, value in iter_fields(buf):
-        if 1 <= field <= 11:
-            if wt == FIXED64:
-                feats[field - 1] = _DOUBLE.unpack(value)[0]
-        elif field == 12 and wt == LEN:
-            data_type = _utf8(value, "dataType")
+    pos = 0
+    end = len(buf)
+    while pos < end:
+        key = buf[pos]
+        if key < 0x80:
+            pos += 1
+        else:
+            key, pos = read_varint(buf, pos)
+        field = key >> 3
+        wt = key & 7
+        if field == 0:
+            raise WireError("field number 0")
+        if wt == FIXED64:
+            if pos + 8 > end:
+                raise WireError("truncated fixed64")
+            if field <= 11:
+                feats[field - 1] = _UNPACK_DOUBLE(buf, pos)[0]
+            pos += 8
+        elif wt == LEN:
+            if pos < end and buf[pos] < 0x80:
+                n = buf[pos]
+                pos += 1
+            else:
+                n, pos = read_varint(buf, pos)
+            if pos + n > end:
+                raise WireError("truncated length-delimited field")
+            if field == 12:
+                data_type = _utf8(buf[pos:pos + n], "dataType")
+            pos += n
+        elif wt == VARINT:
+            pos = read_varint(buf, pos)[1]
+        elif wt == FIXED32:
+            if pos + 4 > end:
+                raise WireError("truncated fixed32")
+            pos += 4
+        elif wt == SGROUP:
+            pos = _skip_group(buf, pos, field)
+        elif wt == EGROUP:
+            raise WireError("unexpected end group")
+        else:
+            raise WireError(f"invalid wire type {wt}")
     return data_type, feats
 
 

@@ -65,8 +65,11 @@ def payload_verdicts(updates: DataFrame, formats: dict | None = None) -> DataFra
                 .filter(F.col("data").isNotNull() & F.col("model_type").isin(*known_types(formats)))
                 .select("model_type", F.sha2("data", 256).alias("model_sha256"), "data")
                 .dropDuplicates(["model_type", "model_sha256"]))
-    # Model parsing is CPU heavy per row: spread the distinct payloads evenly.
-    payloads = payloads.repartition(F.col("model_sha256"))
+    # Parsing a model is CPU heavy: spread the distinct payloads over all cores.
+    # A fixed partition count keeps adaptive execution from merging them into
+    # one task just because the payload table is small in bytes.
+    cores = updates.sparkSession.sparkContext.defaultParallelism
+    payloads = payloads.repartition(cores, F.col("model_sha256"))
     return payloads.mapInPandas(_judge(formats), _VERDICT)
 
 

@@ -47,12 +47,13 @@ def _score_rows(x, shas, types, lookup, with_proba, formats=None):
     n = x.shape[0]
     score = np.full(n, np.nan)
     proba = [None] * n if with_proba else None
-    present = np.array([s is not None for s in shas], dtype=bool)
-    if not present.any():
+    codes, uniques = pd.factorize(pd.Series(shas, dtype=object), use_na_sentinel=True)
+    if len(uniques) == 0:
         return score, proba
-    keys = np.asarray(shas, dtype=object)
-    for sha in pd.unique(keys[present]):
-        rows = np.nonzero(keys == sha)[0]
+    order = np.argsort(codes, kind="stable")
+    bounds = np.searchsorted(codes[order], np.arange(len(uniques) + 1))
+    for k, sha in enumerate(uniques):
+        rows = order[bounds[k]:bounds[k + 1]]
         model = WORKER_CACHE.get(sha, int(types[rows[0]]), lambda s=sha: lookup(s), formats)
         s, _, p = score_matrix(model, x[rows], with_proba and is_classifier(model))
         score[rows] = s

@@ -9,6 +9,7 @@ columns.
 
 from __future__ import annotations
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -53,26 +54,27 @@ _MODEL_OUT = T.StructType([
 
 
 def _decode_record_batches(batches):
+    zeros = [0.0] * len(FEATURES)
     for batch in batches:
         values = batch.column("value").to_pylist()
         n = len(values)
         data_type = [None] * n
         errors = [None] * n
         keep = [None] * n
-        cols = [[None] * n for _ in FEATURES]
+        rows = [zeros] * n
+        bad = np.zeros(n, dtype=bool)
         for i, raw in enumerate(values):
             if raw is None:
                 errors[i] = "null value"
+                bad[i] = True
                 continue
             try:
-                dt, feats = decode_record(raw)
+                data_type[i], rows[i] = decode_record(raw)
             except WireError as exc:
                 errors[i] = str(exc)
                 keep[i] = raw
-                continue
-            data_type[i] = dt
-            for j, v in enumerate(feats):
-                cols[j][i] = v
+                bad[i] = True
+        mat = np.array(rows, dtype=np.float64).reshape(n, len(FEATURES))
         arrays = [
             batch.column("partition"),
             batch.column("offset"),
@@ -80,7 +82,7 @@ def _decode_record_batches(batches):
             batch.column("key"),
             pa.array(data_type, pa.string()),
         ]
-        arrays += [pa.array(c, pa.float64()) for c in cols]
+        arrays += [pa.array(mat[:, j], pa.float64(), mask=bad) for j in range(len(FEATURES))]
         arrays += [pa.array(keep, pa.binary()), pa.array(errors, pa.string())]
         yield pa.RecordBatch.from_arrays(arrays, names=_RECORD_OUT.fieldNames())
 
@@ -116,13 +118,26 @@ def _decode_model_batches(batches):
         yield pa.RecordBatch.from_arrays(arrays, names=_MODEL_OUT.fieldNames())
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Split input that arrives in fewer partitions than the cluster has cores.
+
+    Decoding is CPU work per message; a topic dump in a few large row groups
+    would otherwise decode in a few tasks.  Input already split at least that
+    finely (the normal case for large inputs) is left as it is, unshuffled.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def decode_record_messages(raw: DataFrame) -> DataFrame:
     """Every record message, decoded or carrying ``error`` and its raw ``value``.
 
     Copies of a message (same partition and offset) are kept; see
     ``decode_records`` and ``malformed_records`` for one row per message.
     """
-    src = raw.select("key", "value", "partition", "offset", "timestamp")
+    src = spread(raw.select("key", "value", "partition", "offset", "timestamp"))
     return src.mapInArrow(_decode_record_batches, _RECORD_OUT)
 
 

@@ -31,7 +31,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
@@ -171,7 +171,12 @@ def score_batch(spark: SparkSession, batch: DataFrame, batch_id: int, folders: S
         dr = messages.decode_record_messages(raw_r).persist()
         bad_r = dr.filter(F.col("error").isNotNull()).select(
             F.lit("records").alias("stream"), "partition", "offset", "ts", "value", F.col("error").alias("reason"))
-        _write_batch(bad_m.unionByName(bad_r), folders.quarantine, batch_id)
+        quarantined = Observation(f"quarantine-{batch_id}")
+        bad = bad_m.unionByName(bad_r).observe(
+            quarantined,
+            F.count(F.when(F.col("stream") == "records", 1)).alias("records"),
+            F.count(F.when(F.col("stream") == "models", 1)).alias("models"))
+        _write_batch(bad, folders.quarantine, batch_id)
         recs = dr.filter(F.col("error").isNull()).select(*messages.RECORD_COLUMNS)
         versions = history.select(
             "data_type", F.col("partition").alias("model_partition"), F.col("offset").alias("model_offset"),
@@ -179,17 +184,19 @@ def score_batch(spark: SparkSession, batch: DataFrame, batch_id: int, folders: S
         assigned = asof_join(recs, versions, by="data_type", left_time="ts", right_time="model_ts",
                              right_order=["model_partition", "model_offset"])
         scored = score_with_models(assigned, payloads.dropDuplicates(["model_sha256", "model_type"]))
-        _write_batch(scored.select(*SCORE_COLUMNS), folders.scores, batch_id)
-
-        n_records = raw_r.count()
-        n_bad_r = dr.filter(F.col("error").isNotNull()).count()
-        n_scored = spark.read.parquet(f"{folders.scores}/batch_id={batch_id}").count()
-        n_updates = raw_m.count()
-        n_bad_m = dm.filter(F.col("error").isNotNull()).count()
-        n_ok = val.filter(F.col("status") == "ok").count()
-        n_val = val.count()
+        scored_obs = Observation(f"scored-{batch_id}")
+        _write_batch(scored.select(*SCORE_COLUMNS).observe(scored_obs, F.count(F.lit(1)).alias("scored")),
+                     folders.scores, batch_id)
+
+        kinds = {r["kind"]: r["n"] for r in batch.groupBy("kind").agg(F.count(F.lit(1)).alias("n")).collect()}
+        statuses = {r["status"]: r["n"] for r in val.groupBy("status").agg(F.count(F.lit(1)).alias("n")).collect()}
+        n_records, n_updates = kinds.get(1, 0), kinds.get(0, 0)
+        n_bad_r = quarantined.get.get("records", 0)
+        n_bad_m = quarantined.get.get("models", 0)
+        n_scored = scored_obs.get.get("scored", 0)
+        n_ok = statuses.get("ok", 0)
         row = [(n_records, n_bad_r, n_scored, n_records - n_bad_r - n_scored, n_updates, n_bad_m, n_ok,
-                n_val - n_ok, int((time.time() - started) * 1000))]
+                sum(statuses.values()) - n_ok, int((time.time() - started) * 1000))]
         metrics = spark.createDataFrame(row, "records long, malformed_records long, scored long, unscored long, "
                                              "updates long, malformed_updates long, accepted long, rejected long, "
                                              "duration_ms long")
