@@ -201,15 +201,17 @@ def duplicate_model_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
         .filter(F.col("messages") >= 2))
 
 
-def distinct_keys_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+def distinct_keys_approx(spark: SparkSession, tables_dir: str, rsd: float = 0.005) -> DataFrame:
     """Estimated distinct routing keys per UTC day of record time.
 
-    A mergeable HLL sketch per day (exact while a day's keys are few, within a
-    few percent beyond), combined across tasks without collecting keys.
+    A mergeable HyperLogLog++ sketch per day, combined across tasks without
+    collecting keys.  At this precision small counts are exact (linear
+    counting) and large ones are within about 1%.  The empty routing key counts
+    as a key of its own.
     """
     recs = S.records(spark, tables_dir)
     return (recs.groupBy(F.date_trunc("day", "ts").alias("day"))
-            .agg(F.hll_sketch_estimate(F.hll_sketch_agg(F.encode("data_type", "UTF-8"), 12)).alias("keys")))
+            .agg(F.approx_count_distinct("data_type", rsd).alias("keys")))
 
 
 def score_quantiles(spark: SparkSession, tables_dir: str, accuracy: int = 10_000) -> DataFrame:

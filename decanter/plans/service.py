@@ -279,14 +279,15 @@ def score_landed_lines(spark: SparkSession, tables_dir: str, data_type: str = "w
 def evaluate_models(spark: SparkSession, tables_dir: str, data_type: str = "wine") -> DataFrame:
     """How well the current model of ``data_type`` predicts graded quality on labeled lines."""
     scored = score_lines(record_lines(spark, tables_dir), validated(spark, tables_dir), data_type)
-    labeled = scored.filter(F.col("quality").isNotNull() & F.col("score").isNotNull())
+    labeled = scored.filter(F.col("quality").isNotNull())
     err = F.col("score") - F.col("quality")
+    exact = F.when(F.col("score").isNotNull(), (F.col("score") == F.col("quality")).cast("double"))
     return (labeled.groupBy("data_type", F.col("model_partition").alias("partition"),
                             F.col("model_offset").alias("offset"), "family")
-            .agg(F.count(F.lit(1)).alias("n"),
+            .agg(F.count("score").alias("n"),
                  F.sqrt(F.avg(err * err)).alias("rmse"),
                  F.avg(F.abs(err)).alias("mae"),
-                 F.avg(F.when(F.col("score") == F.col("quality"), 1.0).otherwise(0.0)).alias("exact_share")))
+                 F.avg(exact).alias("exact_share")))
 
 
 def model_rejections(spark: SparkSession, tables_dir: str) -> DataFrame:
