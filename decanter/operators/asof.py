@@ -58,7 +58,6 @@ def plan_buckets(right: DataFrame, by: list[str], right_time: str,
                         F.min("t0").alias("t0"), F.max("t1").alias("t1")).first()
     rows = stats["rows"] or 0
     n_keys = stats["keys"] or 0
-    keys = stats
     if rows == 0:
         return BucketPlan(3600 * _MICROS, 0, 0, True, 0)
     t0, t1 = stats["t0"], stats["t1"]
@@ -67,7 +66,7 @@ def plan_buckets(right: DataFrame, by: list[str], right_time: str,
         width = max(1, int(bucket_seconds * _MICROS))
     else:
         # About one version of the hottest key per bucket, within the broadcast budget.
-        buckets = max(1, min(keys["hot"] or 1, max(1, (broadcast_rows - rows) // max(n_keys, 1))))
+        buckets = max(1, min(stats["hot"] or 1, max(1, (broadcast_rows - rows) // max(n_keys, 1))))
         width = max(_MICROS, math.ceil(width_span / buckets))
     lo = (t0 // width) - 1
     hi = (t1 // width) + 1
@@ -86,6 +85,7 @@ def asof_join(
     how: str = "inner",
     plan: BucketPlan | None = None,
     bucket_seconds: float | None = None,
+    broadcast_rows: int = BROADCAST_ROWS,
 ) -> DataFrame:
     """Join each left row to the right row with the greatest ``(right_time, *right_order)``
     at or before ``left_time`` and the same ``by`` values.
@@ -97,7 +97,7 @@ def asof_join(
     by = [by] if isinstance(by, str) else list(by)
     right_order = list(right_order or [])
     if plan is None:
-        plan = plan_buckets(right, by, right_time, bucket_seconds)
+        plan = plan_buckets(right, by, right_time, bucket_seconds, broadcast_rows)
     width, lo, hi = plan.width_us, plan.lo, plan.hi
 
     def clamp(b):

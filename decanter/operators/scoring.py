@@ -28,7 +28,7 @@ from decanter.functions.models import WORKER_CACHE, is_classifier, score_matrix
 from decanter.functions.wire import RECORD_FEATURES
 
 FEATURES = list(RECORD_FEATURES)
-BROADCAST_BYTES = 256 * 1024 * 1024
+BROADCAST_BYTES = 128 * 1024 * 1024  # distinct model bytes we accept to broadcast
 ROWS_PER_GROUP = 500_000
 
 # Class probabilities in the order of the model's declared labels.
