@@ -1,8 +1,8 @@
 """Train quality models on the labeled landing lines and publish them as PMML updates.
 
-Linear and gamma models are fitted from sufficient statistics: one distributed
-aggregate pass gives the (weighted) cross-product matrix, and only that 12 x 12
-system reaches the driver.  Trees, forests and networks are trained with Spark
+Linear and gamma models are fitted from sufficient statistics: each pass sums
+per-partition (weighted) cross-product matrices, and only that 12 x 12 system
+reaches the driver.  Trees, forests and networks are trained with Spark
 ML and exported to PMML.  Every exported model is checked by scoring the lines
 with the service's own scorer: the PMML must reproduce Spark ML's predictions.
 """
@@ -13,6 +13,7 @@ import hashlib
 from xml.sax.saxutils import quoteattr
 
 import numpy as np
+import pyarrow as pa
 from pyspark.ml.classification import (
     DecisionTreeClassifier,
     MultilayerPerceptronClassifier,
@@ -52,25 +53,58 @@ def _means(df: DataFrame, cols: list[str]) -> tuple[np.ndarray, int]:
     return np.array([row[c] for c in cols], dtype=np.float64), int(row["n"])
 
 
-def _weighted_system(df: DataFrame, shift: np.ndarray, weight) -> tuple[np.ndarray, np.ndarray, float]:
-    """``X'WX`` and ``X'Wy`` for X = [1, features - shift], in one aggregate pass."""
-    xs = [F.lit(1.0)] + [F.col(c) - F.lit(float(m)) for c, m in zip(FEATURES, shift)]
-    y = F.col(TARGET)
-    p = len(xs)
-    aggs = []
-    for i in range(p):
-        for j in range(i, p):
-            aggs.append(F.sum(weight * xs[i] * xs[j]).alias(f"a{i}_{j}"))
-        aggs.append(F.sum(weight * xs[i] * y).alias(f"b{i}"))
-    aggs.append(F.sum(weight * y * y).alias("yy"))
-    row = df.agg(*aggs).first()
-    a = np.zeros((p, p))
-    b = np.zeros(p)
-    for i in range(p):
-        for j in range(i, p):
-            a[i, j] = a[j, i] = row[f"a{i}_{j}"]
-        b[i] = row[f"b{i}"]
-    return a, b, row["yy"]
+def _partial_sums(shift: np.ndarray, coef: np.ndarray | None):
+    """Per-partition ``X'WX``, ``X'Wy`` and smallest fitted mean, as one flat array.
+
+    ``W`` is 1 for least squares (``coef`` None), else ``1 / mu^2`` with
+    ``mu = X coef`` (the gamma weights).  Runs vectorised per Arrow batch.
+    """
+    p = len(shift) + 1
+
+    def run(batches):
+        xtx = np.zeros((p, p))
+        xty = np.zeros(p)
+        lowest = np.inf
+        for batch in batches:
+            n = batch.num_rows
+            if n == 0:
+                continue
+            cols = [batch.column(c).to_numpy(zero_copy_only=False).astype(np.float64) - m
+                    for c, m in zip(FEATURES, shift)]
+            x = np.column_stack([np.ones(n)] + cols)
+            y = batch.column(TARGET).to_numpy(zero_copy_only=False).astype(np.float64)
+            if coef is None:
+                xw = x
+            else:
+                mu = x @ coef
+                lowest = min(lowest, float(mu.min()))
+                with np.errstate(divide="ignore"):
+                    xw = x / (mu * mu)[:, None]
+            xtx += xw.T @ x
+            xty += xw.T @ y
+        yield pa.RecordBatch.from_arrays(
+            [pa.array([np.concatenate([xtx.ravel(), xty]).tolist()], type=pa.list_(pa.float64())),
+             pa.array([lowest], type=pa.float64())], names=["v", "m"])
+    return run
+
+
+def _weighted_system(df: DataFrame, shift: np.ndarray, coef: np.ndarray | None = None):
+    """``(X'WX, X'Wy, min mu)`` for X = [1, features - shift] in one distributed pass.
+
+    Partitions produce partial sums; Spark adds them position by position, so
+    only the (p x p + p) entries reach the driver, whatever the partition count.
+    """
+    p = len(shift) + 1
+    parts = df.select(*FEATURES, TARGET).mapInArrow(_partial_sums(shift, coef), "v array<double>, m double")
+    rows = (parts.select(F.posexplode("v").alias("i", "x"), "m").groupBy("i")
+            .agg(F.sum("x").alias("x"), F.min("m").alias("m")).collect())
+    flat = np.zeros(p * p + p)
+    lowest = np.inf
+    for r in rows:
+        flat[r["i"]] = r["x"]
+        if r["m"] is not None:
+            lowest = min(lowest, r["m"])
+    return flat[: p * p].reshape(p, p), flat[p * p:], lowest
 
 
 def _to_raw(beta: np.ndarray, shift: np.ndarray) -> np.ndarray:
@@ -82,41 +116,36 @@ def _to_raw(beta: np.ndarray, shift: np.ndarray) -> np.ndarray:
 def fit_ols(df: DataFrame) -> np.ndarray:
     """Least-squares coefficients ``[intercept, b_1 .. b_11]`` of quality on the features."""
     shift, _ = _means(df, FEATURES)
-    a, b, _ = _weighted_system(df, shift, F.lit(1.0))
+    a, b, _ = _weighted_system(df, shift)
     beta = np.linalg.lstsq(a, b, rcond=None)[0]
     return _to_raw(beta, shift)
 
 
-def fit_gamma_identity(df: DataFrame, max_iter: int = 100, tol: float = 1e-13) -> np.ndarray:
+def fit_gamma_identity(df: DataFrame, max_iter: int = 100, tol: float = 1e-12) -> np.ndarray:
     """Gamma GLM with identity link by iteratively reweighted least squares.
 
     With the identity link the working response is quality itself and the
-    weights are ``1 / mu^2``; each iteration is one aggregate pass.  Steps that
-    would make a fitted mean non-positive are halved.
+    weights are ``1 / mu^2``.  Each iteration is one distributed pass that yields
+    the weighted system and the smallest fitted mean; a step that would make a
+    fitted mean non-positive is halved and the pass repeated.
     """
     shift, _ = _means(df, FEATURES)
-    a, b, _ = _weighted_system(df, shift, F.lit(1.0))
+    a, b, _ = _weighted_system(df, shift)
     beta = np.linalg.lstsq(a, b, rcond=None)[0]
-
-    def mu_expr(coef):
-        expr = F.lit(float(coef[0]))
-        for c, m, k in zip(FEATURES, shift, coef[1:]):
-            expr = expr + F.lit(float(k)) * (F.col(c) - F.lit(float(m)))
-        return expr
-
-    if df.agg(F.min(mu_expr(beta))).first()[0] <= 0:
+    a, b, min_mu = _weighted_system(df, shift, beta)
+    if min_mu <= 0:
         beta = np.zeros(len(FEATURES) + 1)
         beta[0] = df.agg(F.avg(TARGET)).first()[0]
+        a, b, min_mu = _weighted_system(df, shift, beta)
     for _ in range(max_iter):
-        mu = mu_expr(beta)
-        a, b, _ = _weighted_system(df, shift, F.lit(1.0) / (mu * mu))
-        new = np.linalg.lstsq(a, b, rcond=None)[0]
-        step = new - beta
-        for _ in range(30):
-            if df.agg(F.min(mu_expr(beta + step))).first()[0] > 0:
+        step = np.linalg.lstsq(a, b, rcond=None)[0] - beta
+        for _ in range(40):
+            cand = beta + step
+            na, nb, min_mu = _weighted_system(df, shift, cand)
+            if min_mu > 0:
                 break
             step = step / 2
-        beta = beta + step
+        beta, a, b = cand, na, nb
         if np.max(np.abs(step)) <= tol * (1 + np.max(np.abs(beta))):
             break
     return _to_raw(beta, shift)

@@ -111,3 +111,15 @@ def test_exported_classifiers_reproduce_spark_ml(spark, small):
     for job in (fit_tree_quality, fit_forest_quality):
         row = job(spark, small).first()
         assert row["agreement"] == 1.0
+
+
+def test_gamma_fit_solves_score_equations(spark, small):
+    from decanter.plans.training import fit_glm_quality, labeled_lines
+    lines = labeled_lines(service.record_lines(spark, small)).select(*messages.FEATURES, "quality").toPandas()
+    x = np.column_stack([np.ones(len(lines))] + [lines[c].to_numpy() for c in messages.FEATURES])
+    y = lines["quality"].to_numpy()
+    coef = [r["coefficient"] for r in fit_glm_quality(spark, small).collect()]
+    mu = x @ np.array(coef)
+    assert mu.min() > 0
+    score = ((y - mu) / mu ** 2) @ x
+    assert np.abs(score).max() < 1e-6 * len(y)
