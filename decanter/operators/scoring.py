@@ -17,6 +17,8 @@ Model bytes reach the executors in one of two ways:
 
 from __future__ import annotations
 
+from collections import OrderedDict
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -104,13 +106,36 @@ def score_with_models(
     out_schema = T.StructType(list(df.schema.fields) + extra)
     size = payloads.agg(F.count(F.lit(1)).alias("n"), F.sum(F.length("data")).alias("bytes")).first()
     if (size["bytes"] or 0) <= broadcast_bytes:
-        rows = payloads.select("model_sha256", "data").collect()
-        table = {r["model_sha256"]: bytes(r["data"]) for r in rows}
-        bc = df.sparkSession.sparkContext.broadcast(table)
+        bc = _model_broadcast(df.sparkSession, payloads)
         return df.mapInArrow(_broadcast_scorer(bc, features, sha_col, type_col, with_proba, formats), out_schema)
     return _score_cogrouped(df, payloads, features, sha_col, type_col, with_proba, out_schema, formats)
 
 
+_BROADCASTS: OrderedDict = OrderedDict()
+_KEEP_BROADCASTS = 4
+
+
+def _model_broadcast(spark, payloads: DataFrame):
+    """A broadcast of ``{model_sha256: bytes}``, shared by calls with the same models.
+
+    The set of hashes is read first (small); the bytes are collected only when no
+    broadcast of that set exists.  Older broadcasts are released from the
+    executors, so a long-running stream does not pile them up.
+    """
+    shas = frozenset(r[0] for r in payloads.select("model_sha256").collect())
+    bc = _BROADCASTS.get(shas)
+    if bc is None:
+        table = {r["model_sha256"]: bytes(r["data"]) for r in payloads.select("model_sha256", "data").collect()}
+        bc = spark.sparkContext.broadcast(table)
+        _BROADCASTS[shas] = bc
+        while len(_BROADCASTS) > _KEEP_BROADCASTS:
+            _, old = _BROADCASTS.popitem(last=False)
+            old.unpersist()
+    else:
+        _BROADCASTS.move_to_end(shas)
+    return bc
+
+
 def _score_cogrouped(df, payloads, features, sha_col, type_col, with_proba, out_schema, formats=None):
     counts = (df.groupBy(sha_col).agg(F.count(F.lit(1)).alias("_n"))
               .withColumn("_salts", F.greatest(F.lit(1), F.ceil(F.col("_n") / F.lit(ROWS_PER_GROUP))).cast("int")))

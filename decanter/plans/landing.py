@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from decanter.operators import registry
 from decanter.plans.service import raw_models, raw_records, record_lines, table_path
 from decanter.sources import landing, messages
-from decanter.sources.topics import write_messages
+from decanter.session import fresh_dir
+from decanter.sources.topics import header, headers, write_messages
 
 # Where the service's model files are dropped, one folder per drop.
 DEFAULT_DROP_ROOT = "file:/srv/model-drop"
@@ -49,8 +50,15 @@ def publish_records_messages(lines: DataFrame, data_type: str = "wine") -> DataF
 
 
 def publish_records(spark: SparkSession, tables_dir: str, data_type: str = "wine") -> DataFrame:
-    """Canonical record messages for the accepted landing lines, unkeyed."""
-    return publish_records_messages(record_lines(spark, tables_dir), data_type).select("path", "line_no", "value")
+    """Publish the accepted landing lines to a record-topic folder and read back what was sent.
+
+    Each message is unkeyed; its ``path`` and ``line_no`` headers say which line
+    it came from.  Rejected lines are counted, not sent.
+    """
+    target = fresh_dir(spark, "record-topic")
+    publish_records_job(spark, record_lines(spark, tables_dir), "wine-records", target, data_type)
+    return spark.read.parquet(target).select(
+        header("path").alias("path"), header("line_no").cast("long").alias("line_no"), "value")
 
 
 def publish_records_job(spark: SparkSession, lines: DataFrame, target: str, path: str,
@@ -64,17 +72,30 @@ def publish_records_job(spark: SparkSession, lines: DataFrame, target: str, path
     obs = Observation("landing")
     parsed = landing.parse_lines(lines).observe(obs, F.count(F.when(~F.col("_ok"), 1)).alias("rejected"))
     recs = landing.read_records_csv(parsed.drop("_parts", "_fields", "_ok", "reason", "field"), data_type)
-    msgs = messages.encode_records(recs, keep=["path", "line_no"]).withColumn("key", F.lit(None).cast("binary"))
+    msgs = (messages.encode_records(recs, keep=["path", "line_no"])
+            .withColumn("key", F.lit(None).cast("binary"))
+            .withColumn("headers", headers(path="path", line_no="line_no")))
     write_messages(msgs, target, fmt=fmt, path=path, bootstrap_servers=bootstrap_servers)
     return int(obs.get.get("rejected", 0))
 
 
+def publish_models_messages(files: DataFrame, drop_root: str, data_type: str = "wine",
+                            description: str = "") -> DataFrame:
+    """Model descriptor messages (``path, key, value, headers``) for the files of a drop directory."""
+    ups = landing.model_files_updates(files, drop_root, data_type)
+    ups = ups.withColumn("description", F.lit(description)).withColumn("location", F.lit(None).cast("string"))
+    return (messages.encode_models(ups, keep=["path"])
+            .withColumn("key", F.lit(None).cast("binary"))
+            .withColumn("headers", headers(path="path")))
+
+
 def publish_models(spark: SparkSession, tables_dir: str, data_type: str = "wine", description: str = "",
                    drop_root: str = DEFAULT_DROP_ROOT) -> DataFrame:
-    """Canonical model descriptor messages for the model files of a drop directory."""
-    ups = landing.model_files_updates(model_files(spark, tables_dir), drop_root, data_type)
-    ups = ups.withColumn("description", F.lit(description)).withColumn("location", F.lit(None).cast("string"))
-    return messages.encode_models(ups, keep=["path"])
+    """Publish the drop directory's model files to a model-topic folder and read back what was sent."""
+    target = fresh_dir(spark, "model-topic")
+    msgs = publish_models_messages(model_files(spark, tables_dir), drop_root, data_type, description)
+    write_messages(msgs, "wine-models", path=target)
+    return spark.read.parquet(target).select(header("path").alias("path"), "value")
 
 
 def encode_records(spark: SparkSession, tables_dir: str) -> DataFrame:

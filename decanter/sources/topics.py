@@ -74,6 +74,18 @@ def read_topic_stream(
     return reader.load(source).select(*RAW_COLUMNS)
 
 
+def headers(**columns) -> "F.Column":
+    """Kafka message headers (``array<struct<key, value binary>>``) from named columns."""
+    return F.array(*[F.struct(F.lit(k).alias("key"), F.encode(F.col(c).cast("string"), "UTF-8").alias("value"))
+                     for k, c in columns.items()])
+
+
+def header(name: str) -> "F.Column":
+    """The text of one header of a message, or null."""
+    found = F.filter(F.col("headers"), lambda h: h["key"] == F.lit(name))
+    return F.decode(F.get(found, 0)["value"], "UTF-8")
+
+
 def write_messages(
     messages: DataFrame,
     target: str,
@@ -82,7 +94,7 @@ def write_messages(
     path: str | None = None,
     bootstrap_servers: str | None = None,
 ) -> None:
-    """Publish ``key, value`` messages to a topic named ``target``.
+    """Publish ``key, value`` (and ``headers`` when present) messages to a topic named ``target``.
 
     To Kafka, each write waits for acknowledgement by all in-sync replicas
     (``acks=all``) and retries.  To a folder, the topic's columns are written with
@@ -90,15 +102,17 @@ def write_messages(
     the write commits atomically, so a failed job leaves nothing half written.
     Empty values are written as empty, never dropped.
     """
+    cols = ["key", "value"] + (["headers"] if "headers" in messages.columns else [])
     if fmt == "kafka":
-        (messages.select("key", "value").withColumn("topic", F.lit(target))
+        (messages.select(*cols).withColumn("topic", F.lit(target))
          .write.format("kafka")
          .option("kafka.bootstrap.servers", bootstrap_servers)
          .option("kafka.acks", "all")
          .option("kafka.retries", "3")
+         .option("includeHeaders", "true")
          .save())
         return
-    out = (messages.select("key", "value")
+    out = (messages.select(*cols)
            .withColumn("topic", F.lit(target))
            .withColumn("partition", F.spark_partition_id())
            .withColumn("offset", F.monotonically_increasing_id())
