@@ -48,7 +48,8 @@ def validated(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def version_table(validated_updates: DataFrame) -> DataFrame:
-    """Valid updates as the right side of the as-of join (no model bytes on it)."""
+    """Valid updates as the right side of the as-of join: only what scoring needs
+    (no model bytes, labels or field lists), so the broadcast bucket table stays narrow."""
     return registry.valid_updates(validated_updates).select(
         "data_type",
         F.col("partition").alias("model_partition"),
@@ -58,12 +59,16 @@ def version_table(validated_updates: DataFrame) -> DataFrame:
         "model_type",
         "family",
         "model_sha256",
-        "classifier",
-        "labels",
-        "fields",
     )
 
 
+def model_info(validated_updates: DataFrame) -> DataFrame:
+    """Labels and read fields of each valid update, keyed by its message position."""
+    return registry.valid_updates(validated_updates).select(
+        F.col("partition").alias("model_partition"), F.col("offset").alias("model_offset"),
+        "classifier", "labels", "fields")
+
+
 def assign_asof(recs: DataFrame, validated_updates: DataFrame, how: str = "inner") -> DataFrame:
     """Each record with the valid update in force for its key at its ts."""
     return asof_join(
@@ -120,7 +125,7 @@ def score_records_asof(recs: DataFrame, model_updates: DataFrame, *, order: list
 
 def scored_asof(spark: SparkSession, tables_dir: str, with_proba: bool = False) -> DataFrame:
     val = validated(spark, tables_dir)
-    assigned = assign_asof(records(spark, tables_dir), val)
+    assigned = assign_asof(records(spark, tables_dir), val).drop("model_ts", "valid_to", "family")
     return score_with_models(assigned, registry.model_payloads(val), with_proba=with_proba)
 
 
@@ -241,7 +246,8 @@ def bind_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For each record scored by a PMML model, the fields the model reads bound to values."""
     fields, names = _feature_map()
     val = validated(spark, tables_dir)
-    assigned = assign_asof(records(spark, tables_dir), val).filter(F.col("model_type") == 1)
+    assigned = (assign_asof(records(spark, tables_dir), val).filter(F.col("model_type") == 1)
+                .join(model_info(val), ["model_partition", "model_offset"]))
     by_field = F.create_map(*[x for f in fields for x in (F.lit(f), F.col(names[f]))])
     col_of = F.create_map(*[x for f in fields for x in (F.lit(f), F.lit(names[f]))])
     return (assigned.select("partition", "offset", by_field.alias("_v"), F.explode("fields").alias("field"))

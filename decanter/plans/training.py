@@ -343,7 +343,7 @@ def _classifier_job(spark: SparkSession, tables_dir: str, family: str, seed: int
     name = f"{family}-quality"
     publish_update(spark, name, pmml, fresh_dir(spark, "model-topic"))
     # Round trip: the published PMML, scored by the service, against Spark ML's predictions.
-    sha = "trained"
+    sha = hashlib.sha256(pmml).hexdigest()
     payload = spark.createDataFrame([(sha, 1, bytearray(pmml))], "model_sha256 string, model_type int, data binary")
     predicted = model.transform(data).select(*FEATURES, TARGET, "_holdout", "prediction")
     predicted = predicted.withColumn("model_sha256", F.lit(sha)).withColumn("model_type", F.lit(1))
