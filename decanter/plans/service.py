@@ -78,12 +78,12 @@ def assign_asof(recs: DataFrame, validated_updates: DataFrame, how: str = "inner
     )
 
 
-def current_table(validated_updates: DataFrame) -> DataFrame:
+CURRENT_BROADCAST_ROWS = 1_000_000  # routing keys we accept to broadcast with their current model
+
+
+def current_table(validated_updates: DataFrame, with_info: bool = False) -> DataFrame:
     """One row per routing key: its current model, named as the as-of side is."""
-    cur = registry.current_models(validated_updates)
-    info = registry.valid_updates(validated_updates).select(
-        "partition", "offset", "labels", "fields")
-    return cur.join(info, ["partition", "offset"]).select(
+    cur = registry.current_models(validated_updates).select(
         "data_type",
         F.col("partition").alias("model_partition"),
         F.col("offset").alias("model_offset"),
@@ -92,18 +92,23 @@ def current_table(validated_updates: DataFrame) -> DataFrame:
         "family",
         "model_sha256",
         "classifier",
-        "labels",
-        "fields",
     )
+    if with_info:
+        cur = cur.join(model_info(validated_updates).drop("classifier"), ["model_partition", "model_offset"])
+    return cur
 
 
-def assign_current(recs: DataFrame, validated_updates: DataFrame) -> DataFrame:
+def assign_current(recs: DataFrame, validated_updates: DataFrame, with_info: bool = False) -> DataFrame:
     """Each record of a key that has a current model, with that model.
 
-    The current-model table has one row per key; it is joined without a hint so
-    that adaptive execution broadcasts it when small and shuffles otherwise.
+    The current-model table has one row per key.  It is counted first (from the
+    cached registry) and broadcast when within ``CURRENT_BROADCAST_ROWS``, so the
+    records are not shuffled; beyond that, a shuffle join on the key.
     """
-    return recs.join(current_table(validated_updates), "data_type")
+    cur = current_table(validated_updates, with_info)
+    if cur.count() <= CURRENT_BROADCAST_ROWS:
+        cur = F.broadcast(cur)
+    return recs.join(cur, "data_type")
 
 
 def score_records_asof(recs: DataFrame, model_updates: DataFrame, *, order: list[str]) -> DataFrame:
@@ -229,7 +234,7 @@ def class_probabilities(spark: SparkSession, tables_dir: str) -> DataFrame:
     Probabilities are null when a feature the model reads is NaN or infinite.
     """
     val = validated(spark, tables_dir)
-    assigned = assign_current(records(spark, tables_dir), val).filter(F.col("classifier"))
+    assigned = assign_current(records(spark, tables_dir), val, with_info=True).filter(F.col("classifier"))
     scored = score_with_models(assigned, registry.model_payloads(val), with_proba=True)
     probs = F.coalesce(F.col("probabilities"), F.array_repeat(F.lit(None).cast("double"), F.size("labels")))
     return (scored.select("partition", "offset", F.posexplode(F.col("labels")).alias("i", "label"), probs.alias("p"))

@@ -153,17 +153,23 @@ MALFORMED_COLUMNS = ["partition", "offset", "ts", "value", "reason"]
 
 
 def decode_records(raw: DataFrame, with_key: bool = False) -> DataFrame:
-    """Decodable record messages, one row per (partition, offset)."""
-    cols = RECORD_COLUMNS + (["key"] if with_key else [])
-    return (decode_record_messages(raw).filter(F.col("error").isNull())
-            .select(*cols).dropDuplicates(["partition", "offset"]))
+    """Decodable record messages, one row per (partition, offset).
+
+    Copies of a message are identical in every column, so they are merged by a
+    hash aggregate keyed on the message id and the columns copies share, with
+    the features taken from any copy (NaN and signed zeros kept as sent).
+    """
+    keys = ["partition", "offset", "ts", "data_type"] + (["key"] if with_key else [])
+    decoded = decode_record_messages(raw).filter(F.col("error").isNull())
+    return (decoded.groupBy(*keys).agg(*[F.first(c).alias(c) for c in FEATURES])
+            .select(*RECORD_COLUMNS, *(["key"] if with_key else [])))
 
 
 def malformed_records(raw: DataFrame) -> DataFrame:
     """Record messages that cannot be parsed, with raw bytes and the reason."""
     return (decode_record_messages(raw).filter(F.col("error").isNotNull())
             .withColumnRenamed("error", "reason")
-            .select(*MALFORMED_COLUMNS).dropDuplicates(["partition", "offset"]))
+            .select(*MALFORMED_COLUMNS).distinct())
 
 
 def decode_models(raw: DataFrame) -> DataFrame:
