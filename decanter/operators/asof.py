@@ -74,6 +74,27 @@ def plan_buckets(right: DataFrame, by: list[str], right_time: str,
     return BucketPlan(width, lo, hi, bound <= broadcast_rows, bound)
 
 
+def with_next_time(right: DataFrame, by: list[str], right_time: str, right_order: list[str],
+                   width_us: int, out: str = "valid_to") -> DataFrame:
+    """Add ``out``: the time of the next row of the same key in (time, order) order.
+
+    A window over a whole key would put a hot key's rows in one task.  Rows are
+    grouped by key and time bucket instead: the next row inside the bucket comes
+    from a window over that bucket, and the last row of a bucket takes the first
+    time of the key's next non-empty bucket, found on a table with one row per
+    key and bucket.
+    """
+    bucketed = right.withColumn("_nb", _floor_div(F.unix_micros(right_time), width_us))
+    inner = Window.partitionBy(*by, "_nb").orderBy(right_time, *right_order)
+    bucketed = bucketed.withColumn("_next_in", F.lead(right_time).over(inner))
+    firsts = bucketed.groupBy(*by, "_nb").agg(F.min(right_time).alias("_first"))
+    following = Window.partitionBy(*by).orderBy("_nb")
+    firsts = firsts.withColumn("_next_bucket", F.lead("_first").over(following)).drop("_first")
+    return (bucketed.join(firsts, [*by, "_nb"], "left")
+            .withColumn(out, F.coalesce(F.col("_next_in"), F.col("_next_bucket")))
+            .drop("_nb", "_next_in", "_next_bucket"))
+
+
 def asof_join(
     left: DataFrame,
     right: DataFrame,
@@ -103,9 +124,7 @@ def asof_join(
     def clamp(b):
         return F.least(F.greatest(b, F.lit(lo)), F.lit(hi))
 
-    w = Window.partitionBy(*by).orderBy(right_time, *right_order)
-    versions = (right
-                .withColumn("valid_to", F.lead(right_time).over(w))
+    versions = (with_next_time(right, by, right_time, right_order, width)
                 .withColumn("_from_us", F.unix_micros(right_time))
                 .withColumn("_to_us", F.unix_micros("valid_to")))
     own = versions.withColumn("_b", clamp(_floor_div(F.col("_from_us"), width)))

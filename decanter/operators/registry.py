@@ -10,7 +10,7 @@ one row per update, or per routing key.
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -116,11 +116,16 @@ def current_models(validated: DataFrame) -> DataFrame:
 
 
 def model_versions(validated: DataFrame) -> DataFrame:
-    """Each valid update with ``valid_from`` (its ts) and ``valid_to`` (next valid ts of its key)."""
-    w = Window.partitionBy("data_type").orderBy("ts", "partition", "offset")
-    return (valid_updates(validated)
-            .withColumn("valid_from", F.col("ts"))
-            .withColumn("valid_to", F.lead("ts").over(w)))
+    """Each valid update with ``valid_from`` (its ts) and ``valid_to`` (next valid ts of its key).
+
+    The next update is found per key and time bucket, so a routing key with a
+    large share of all updates is still spread over many tasks.
+    """
+    from decanter.operators.asof import plan_buckets, with_next_time
+    valid = valid_updates(validated)
+    plan = plan_buckets(valid, ["data_type"], "ts")
+    return (with_next_time(valid, ["data_type"], "ts", ["partition", "offset"], plan.width_us)
+            .withColumn("valid_from", F.col("ts")))
 
 
 def model_payloads(validated: DataFrame) -> DataFrame:

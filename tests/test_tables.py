@@ -123,3 +123,17 @@ def test_gamma_fit_solves_score_equations(spark, small):
     assert mu.min() > 0
     score = ((y - mu) / mu ** 2) @ x
     assert np.abs(score).max() < 1e-6 * len(y)
+
+
+def test_model_versions_against_sorted_keys(spark, small):
+    rows = [r.asDict() for r in queries.validate_models(spark, small).filter("status = 'ok'").collect()]
+    want = {}
+    by_key = {}
+    for r in rows:
+        by_key.setdefault(r["data_type"], []).append(r)
+    for key, vs in by_key.items():
+        vs.sort(key=lambda r: (r["ts"], r["partition"], r["offset"]))
+        for i, r in enumerate(vs):
+            want[(r["partition"], r["offset"])] = vs[i + 1]["ts"] if i + 1 < len(vs) else None
+    got = {(r["partition"], r["offset"]): r["valid_to"] for r in queries.model_versions(spark, small).collect()}
+    assert got == want
