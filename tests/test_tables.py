@@ -6,7 +6,6 @@ import numpy as np
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
-from decanter.operators import registry
 from decanter.plans import landing as landing_jobs
 from decanter.plans import queries, reports, service
 from decanter.sources import messages

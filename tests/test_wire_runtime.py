@@ -7,14 +7,15 @@ import pytest
 
 from decanter.functions.wire import WireError, decode_model, decode_record
 
-pb = pytest.importorskip("google.protobuf")
-from google.protobuf import descriptor_pb2, descriptor_pool, message_factory  # noqa: E402
+pytest.importorskip("google.protobuf")
 
 NAMES = ["fixed_acidity", "volatile_acidity", "citric_acid", "residual_sugar", "chlorides", "free_sulfur_dioxide",
          "total_sulfur_dioxide", "density", "pH", "sulphates", "alcohol"]
 
 
 def _classes():
+    from google.protobuf import descriptor_pb2, descriptor_pool, message_factory
+
     fdp = descriptor_pb2.FileDescriptorProto(name="wine.proto", package="wine", syntax="proto3")
     rec = fdp.message_type.add(name="WineRecord")
     for i, n in enumerate(NAMES, 1):
