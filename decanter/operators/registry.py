@@ -1,7 +1,7 @@
 """Model registry: which updates are admitted, and which model is in force.
 
 Validation parses each *distinct payload* once (by SHA-256 and format), in a
-distributed ``mapInPandas`` over the payload table, and joins the verdict back
+distributed ``mapInPandas`` over the payload table, and joins the decision back
 to every update that carried those bytes.  Republished models therefore cost
 nothing extra.  The registry views are small relative to the record stream:
 one row per update, or per routing key.
@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from decanter.functions.models import admit
 
-_VERDICT = T.StructType([
+_ADMISSION = T.StructType([
     T.StructField("model_type", T.IntegerType()),
     T.StructField("model_sha256", T.StringType()),
     T.StructField("status", T.StringType()),
@@ -28,22 +28,22 @@ _VERDICT = T.StructType([
 ])
 
 
-def _judge(formats):
+def _admit_payloads(formats):
     def run(frames):
         for pdf in frames:
-            yield _verdict_frame(pdf, formats)
+            yield _admission_frame(pdf, formats)
     return run
 
 
-def _verdict_frame(pdf, formats):
-    verdicts = [admit(int(mt), bytes(data), formats) for mt, data in zip(pdf["model_type"], pdf["data"])]
-    info = [v[3] or {} for v in verdicts]
+def _admission_frame(pdf, formats):
+    decisions = [admit(int(mt), bytes(data), formats) for mt, data in zip(pdf["model_type"], pdf["data"])]
+    info = [v[3] or {} for v in decisions]
     return pd.DataFrame({
         "model_type": pdf["model_type"].astype("int32"),
         "model_sha256": pdf["model_sha256"],
-        "status": [v[0] for v in verdicts],
-        "family": [v[1] for v in verdicts],
-        "reason": [v[2] for v in verdicts],
+        "status": [v[0] for v in decisions],
+        "family": [v[1] for v in decisions],
+        "reason": [v[2] for v in decisions],
         "classifier": [i.get("classifier") for i in info],
         "labels": [i.get("labels") for i in info],
         "fields": [i.get("fields") for i in info],
@@ -59,7 +59,7 @@ def known_types(formats: dict | None = None) -> list[int]:
     return sorted({0, 1} | set(formats or {}))
 
 
-def payload_verdicts(updates: DataFrame, formats: dict | None = None) -> DataFrame:
+def payload_admissions(updates: DataFrame, formats: dict | None = None) -> DataFrame:
     """Status of each distinct (format, payload) among inline updates of known format."""
     payloads = (updates
                 .filter(F.col("data").isNotNull() & F.col("model_type").isin(*known_types(formats)))
@@ -70,7 +70,7 @@ def payload_verdicts(updates: DataFrame, formats: dict | None = None) -> DataFra
     # one task just because the payload table is small in bytes.
     cores = updates.sparkSession.sparkContext.defaultParallelism
     payloads = payloads.repartition(cores, F.col("model_sha256"))
-    return payloads.mapInPandas(_judge(formats), _VERDICT)
+    return payloads.mapInPandas(_admit_payloads(formats), _ADMISSION)
 
 
 def validate_models(updates: DataFrame, formats: dict | None = None) -> DataFrame:
@@ -80,12 +80,12 @@ def validate_models(updates: DataFrame, formats: dict | None = None) -> DataFram
     neither 0 (graph) nor 1 (PMML) nor a plugged-in format, else ``ok`` or
     ``load_failed`` from loading.
     """
-    verdicts = payload_verdicts(updates, formats)
+    decisions = payload_admissions(updates, formats)
     known = known_types(formats)
     tagged = updates.withColumn(
         "model_sha256", F.when(F.col("data").isNotNull(), F.sha2("data", 256))
     )
-    joined = tagged.join(verdicts, ["model_type", "model_sha256"], "left")
+    joined = tagged.join(decisions, ["model_type", "model_sha256"], "left")
     status = (F.when(F.col("data").isNull(), F.lit("not_inline"))
               .when(~F.col("model_type").isin(*known), F.lit("unknown_type"))
               .otherwise(F.col("status")))

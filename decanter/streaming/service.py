@@ -253,7 +253,7 @@ _ENVELOPE = T.StructType(
         T.StructField("error", T.StringType()),
     ]
 )
-_VERDICTS: dict = {}
+_ADMITTED: dict = {}
 
 
 def _decode_envelopes(frames):
@@ -277,9 +277,9 @@ def _decode_envelopes(frames):
                     out["data_type"][i], out["name"][i], out["model_type"][i] = dt, name, mt
                     sha = sha256_hex(data) if data is not None else None
                     key = (mt, sha)
-                    if key not in _VERDICTS:
-                        _VERDICTS[key] = admit(mt, data)[0]
-                    out["status"][i] = _VERDICTS[key]
+                    if key not in _ADMITTED:
+                        _ADMITTED[key] = admit(mt, data)[0]
+                    out["status"][i] = _ADMITTED[key]
                     if out["status"][i] == "ok":
                         out["model_sha256"][i], out["data"][i] = sha, data
             except WireError as exc:
