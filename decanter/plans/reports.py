@@ -252,3 +252,28 @@ SELECT "partition", "offset", "timestamp" AS ts, max_prior_ts,
        CAST((epoch_us(max_prior_ts) - epoch_us("timestamp")) / 1000 AS BIGINT) AS lateness_ms
 FROM p WHERE max_prior_ts > "timestamp"
 """
+
+
+def score_drift_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per routing key and UTC day: the scores' mean and spread, and the shift from the day before.
+
+    A bad model swap shows as a jump in ``mean_shift`` on the day a new version
+    took over (``swaps`` counts valid updates of the key that day).  The day-to-day
+    comparison is a window over one row per key and day, so its size is bounded
+    by the number of days, not by the records.
+    """
+    val = S.validated(spark, tables_dir)
+    scored = S.score_asof(spark, tables_dir)
+    daily = scored.groupBy("data_type", F.date_trunc("day", "ts").alias("day")).agg(
+        F.count(F.lit(1)).alias("scored"),
+        F.avg("score").alias("mean_score"),
+        F.stddev_samp("score").alias("stddev_score"),
+        F.count_distinct("model_partition", "model_offset").alias("models"))
+    swaps = (registry.valid_updates(val)
+             .groupBy("data_type", F.date_trunc("day", "ts").alias("day"))
+             .agg(F.count(F.lit(1)).alias("swaps")))
+    prev = Window.partitionBy("data_type").orderBy("day")
+    return (daily.join(swaps, ["data_type", "day"], "left")
+            .withColumn("swaps", F.coalesce("swaps", F.lit(0)).cast("long"))
+            .withColumn("mean_shift", F.col("mean_score") - F.lag("mean_score").over(prev))
+            .select("data_type", "day", "scored", "mean_score", "stddev_score", "mean_shift", "models", "swaps"))

@@ -134,3 +134,17 @@ def test_key_mismatch(spark, small):
             want.add((r["partition"], r["offset"]))
     got = {(r["partition"], r["offset"]) for r in reports.key_mismatch_messages(spark, small).collect()}
     assert got == want
+
+
+def test_score_drift_daily(spark, small, scored):
+    got = _pdf(reports.score_drift_daily(spark, small)).set_index(["data_type", "day"]).sort_index()
+    s = scored.assign(day=scored["ts"].dt.floor("D"))
+    daily = s.groupby(["data_type", "day"])["score"].agg(["size", "mean"])
+    assert len(got) == len(daily)
+    for key, row in daily.iterrows():
+        assert got.loc[key, "scored"] == row["size"] and _close(row["mean"], got.loc[key, "mean_score"])
+    for dt_key, grp in daily.groupby(level=0):
+        means = grp["mean"].to_numpy()
+        shifts = got.loc[dt_key]["mean_shift"].to_numpy()
+        assert math.isnan(shifts[0])
+        assert np.allclose(shifts[1:], np.diff(means), equal_nan=True)
