@@ -27,6 +27,7 @@ streaming de-duplication whose state holds the message ids seen; with
 from __future__ import annotations
 
 import time
+from collections import OrderedDict
 from dataclasses import dataclass
 
 import numpy as np
@@ -135,18 +136,48 @@ class ServiceFolders:
         return f"{self.base}/checkpoint"
 
 
-def _history(spark, path, batch_id, current: DataFrame) -> DataFrame:
+COMPACT_EVERY = 50  # batches between consolidated registry snapshots
+
+
+def _list_dirs(spark: SparkSession, path: str) -> list[str]:
     if not path_exists(spark, path):
+        return []
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return [st.getPath().getName() for st in p.getFileSystem(conf).listStatus(p) if st.isDirectory()]
+
+
+def _history(spark: SparkSession, path: str, batch_id: int, current: DataFrame) -> DataFrame:
+    """Rows written by all batches before ``batch_id``, plus ``current``.
+
+    Reads the newest consolidated snapshot ``<path>-upto/upto=<k>`` with
+    ``k <= batch_id`` and the batch folders from ``k`` on, by explicit path, so a
+    long-running stream never lists or scans all of its past batches.
+    """
+    snaps = [int(d.split("=", 1)[1]) for d in _list_dirs(spark, f"{path}-upto") if d.startswith("upto=")]
+    start = max([k for k in snaps if k <= batch_id], default=0)
+    parts = [f"{path}-upto/upto={start}"] if start else []
+    parts += [f"{path}/batch_id={i}" for i in range(start, batch_id) if path_exists(spark, f"{path}/batch_id={i}")]
+    if not parts:
         return current
-    before = spark.read.parquet(path).filter(F.col("batch_id") < batch_id).drop("batch_id")
-    return before.unionByName(current)
+    return spark.read.schema(current.schema).parquet(*parts).unionByName(current)
+
+
+def _compact(spark: SparkSession, path: str, batch_id: int, every: int) -> None:
+    """After batch ``batch_id``, consolidate everything up to it every ``every`` batches."""
+    upto = batch_id + 1
+    if every and upto % every == 0:
+        current = spark.read.parquet(f"{path}/batch_id={batch_id}")
+        _history(spark, path, batch_id, current).write.mode("overwrite").parquet(f"{path}-upto/upto={upto}")
 
 
 def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
 
 
-def score_batch(spark: SparkSession, batch: DataFrame, batch_id: int, folders: ServiceFolders) -> None:
+def score_batch(spark: SparkSession, batch: DataFrame, batch_id: int, folders: ServiceFolders,
+                compact_every: int = COMPACT_EVERY) -> None:
     """Handle one micro-batch of envelopes (see the module notes)."""
     started = time.time()
     batch = batch.persist()
@@ -167,6 +198,8 @@ def score_batch(spark: SparkSession, batch: DataFrame, batch_id: int, folders: S
         _write_batch(registry.model_payloads(val), folders.payloads, batch_id)
         history = _history(spark, folders.versions, batch_id, spark.read.parquet(f"{folders.versions}/batch_id={batch_id}"))
         payloads = _history(spark, folders.payloads, batch_id, spark.read.parquet(f"{folders.payloads}/batch_id={batch_id}"))
+        _compact(spark, folders.versions, batch_id, compact_every)
+        _compact(spark, folders.payloads, batch_id, compact_every)
 
         dr = messages.decode_record_messages(raw_r).persist()
         bad_r = dr.filter(F.col("error").isNotNull()).select(
@@ -209,7 +242,7 @@ def score_batch(spark: SparkSession, batch: DataFrame, batch_id: int, folders: S
 
 
 def score_stream(spark: SparkSession, records: TopicSource, models: TopicSource, base: str,
-                 dedup_watermark: str | None = None) -> ServiceFolders:
+                 dedup_watermark: str | None = None, compact_every: int = COMPACT_EVERY) -> ServiceFolders:
     """Run the scoring service over both topics until the available input is consumed.
 
     Restarting on the same ``base`` resumes from the stored read positions with
@@ -217,7 +250,7 @@ def score_stream(spark: SparkSession, records: TopicSource, models: TopicSource,
     """
     folders = ServiceFolders(base)
     stream = envelopes(spark, records, models, dedup_watermark)
-    writer = stream.writeStream.foreachBatch(lambda df, n: score_batch(spark, df, n, folders))
+    writer = stream.writeStream.foreachBatch(lambda df, n: score_batch(spark, df, n, folders, compact_every))
     run_to_end(writer, folders.checkpoint)
     return folders
 
@@ -253,7 +286,21 @@ _ENVELOPE = T.StructType(
         T.StructField("error", T.StringType()),
     ]
 )
-_ADMITTED: dict = {}
+_ADMITTED: OrderedDict = OrderedDict()  # (format, sha) -> status, per Python worker
+_ADMITTED_KEEP = 4096
+
+
+def _admitted(model_type, sha, data) -> str:
+    key = (model_type, sha)
+    status = _ADMITTED.get(key)
+    if status is None:
+        status = admit(model_type, data)[0]
+        _ADMITTED[key] = status
+        if len(_ADMITTED) > _ADMITTED_KEEP:
+            _ADMITTED.popitem(last=False)
+    else:
+        _ADMITTED.move_to_end(key)
+    return status
 
 
 def _decode_envelopes(frames):
@@ -276,10 +323,7 @@ def _decode_envelopes(frames):
                     name, _, dt, mt, data, _ = decode_model(raw)
                     out["data_type"][i], out["name"][i], out["model_type"][i] = dt, name, mt
                     sha = sha256_hex(data) if data is not None else None
-                    key = (mt, sha)
-                    if key not in _ADMITTED:
-                        _ADMITTED[key] = admit(mt, data)[0]
-                    out["status"][i] = _ADMITTED[key]
+                    out["status"][i] = _admitted(mt, sha, data)
                     if out["status"][i] == "ok":
                         out["model_sha256"][i], out["data"][i] = sha, data
             except WireError as exc:

@@ -54,9 +54,9 @@ def run(spark, tmp_path_factory):
         [("C", 4), ("r8", 9)],
     ]
     for n, items in enumerate(batches):
-        score_batch(spark, _batch(spark, items), n, folders)
+        score_batch(spark, _batch(spark, items), n, folders, compact_every=2)
     # batch 3 runs again, as after a failure before its commit
-    score_batch(spark, _batch(spark, batches[3]), 3, folders)
+    score_batch(spark, _batch(spark, batches[3]), 3, folders, compact_every=2)
     return {r["offset"]: (chr(r["model_offset"] - 100), r["score"]) for r in read_scores(spark, folders).collect()}
 
 
