@@ -19,6 +19,8 @@ from __future__ import annotations
 
 import struct
 
+import numpy as np
+
 # Wire types of the protobuf encoding.
 VARINT, FIXED64, LEN, SGROUP, EGROUP, FIXED32 = 0, 1, 2, 3, 4, 5
 
@@ -268,3 +270,105 @@ def encode_model(name, description, data_type, model_type, data, location) -> by
     elif location is not None:
         parts.append(_len_field(6, location.encode("utf-8")))
     return b"".join(parts)
+
+
+# Tags of fields 1-11 sent as fixed64, and of field 12 sent length-delimited.
+_DOUBLE_TAGS = np.array([(f << 3) | FIXED64 for f in range(1, 12)], dtype=np.uint8)
+_DATA_TYPE_TAG = (12 << 3) | LEN
+_EIGHT = np.arange(1, 9)
+
+
+def decode_record_array(values) -> tuple[list, np.ndarray, list, np.ndarray]:
+    """Decode an Arrow binary array of ``WineRecord`` messages at once.
+
+    Returns ``(data_types, features (n x 11), errors, bad)``.  All messages of the
+    batch advance field by field together with NumPy; a message whose layout
+    leaves the common form (a varint, group or unknown field, a long string, a
+    truncation) is decoded by ``decode_record`` instead, so results and errors
+    are exactly the scalar decoder's.
+    """
+    import pyarrow as pa
+
+    n = len(values)
+    feats = np.zeros((n, 11), dtype=np.float64)
+    data_types: list = [None] * n
+    errors: list = [None] * n
+    bad = np.zeros(n, dtype=bool)
+    if n == 0:
+        return data_types, feats, errors, bad
+    if values.type != pa.binary():
+        values = values.cast(pa.binary())
+    nulls = values.is_null().to_numpy(zero_copy_only=False)
+    _, off_buf, data_buf = values.buffers()
+    offsets = np.frombuffer(off_buf, dtype=np.int32)[values.offset: values.offset + n + 1].astype(np.int64)
+    data = np.frombuffer(data_buf, dtype=np.uint8) if data_buf is not None else np.zeros(0, dtype=np.uint8)
+    pos = offsets[:-1].copy()
+    end = offsets[1:]
+    slow = np.zeros(n, dtype=bool)
+    dt_start = np.full(n, -1, dtype=np.int64)
+    dt_len = np.zeros(n, dtype=np.int64)
+    active = (pos < end) & ~nulls
+    for _ in range(64):
+        idx = np.nonzero(active)[0]
+        if len(idx) == 0:
+            break
+        p = pos[idx]
+        tag = data[p]
+        is_double = np.isin(tag, _DOUBLE_TAGS) & (p + 9 <= end[idx])
+        is_text = (tag == _DATA_TYPE_TAG) & (p + 2 <= end[idx])
+        if is_text.any():
+            t_idx = idx[is_text]
+            length = data[pos[t_idx] + 1].astype(np.int64)
+            fits = (length < 0x80) & (pos[t_idx] + 2 + length <= end[t_idx])
+            is_text[np.nonzero(is_text)[0][~fits]] = False
+        other = ~(is_double | is_text)
+        slow[idx[other]] = True
+        d_idx = idx[is_double]
+        if len(d_idx):
+            raw = data[pos[d_idx][:, None] + _EIGHT]
+            feats[d_idx, (data[pos[d_idx]] >> 3).astype(np.int64) - 1] = np.ascontiguousarray(raw).view("<f8")[:, 0]
+            pos[d_idx] += 9
+        t_idx = idx[is_text]
+        if len(t_idx):
+            length = data[pos[t_idx] + 1].astype(np.int64)
+            dt_start[t_idx] = pos[t_idx] + 2
+            dt_len[t_idx] = length
+            pos[t_idx] += 2 + length
+        active = (pos < end) & ~nulls & ~slow
+    slow |= active
+    # Routing keys repeat: gather their bytes into one Arrow array, dictionary-encode
+    # it, and decode each distinct key once.
+    lengths = np.where(dt_start >= 0, dt_len, 0)
+    key_offsets = np.zeros(n + 1, dtype=np.int32)
+    np.cumsum(lengths, out=key_offsets[1:])
+    total = int(key_offsets[-1])
+    gather = np.repeat(dt_start - key_offsets[:-1], lengths) + np.arange(total)
+    keys = pa.BinaryArray.from_buffers(
+        pa.binary(), n, [None, pa.py_buffer(key_offsets.tobytes()), pa.py_buffer(data[gather].tobytes())])
+    encoded = keys.dictionary_encode()
+    texts = []
+    for raw in encoded.dictionary.to_pylist():
+        try:
+            texts.append(raw.decode("utf-8"))
+        except UnicodeDecodeError:
+            texts.append(None)
+    codes = encoded.indices.to_numpy(zero_copy_only=False)
+    names = np.array(texts + [None], dtype=object)[codes] if texts else np.full(n, "", dtype=object)
+    good = ~slow & ~nulls
+    slow |= good & np.equal(names, None)
+    data_types = names.tolist()
+    for i in np.nonzero(slow | nulls)[0]:
+        data_types[i] = None
+    for i in np.nonzero(slow)[0]:
+        raw = values[int(i)].as_py()
+        try:
+            data_types[i], row = decode_record(raw)
+            feats[i] = row
+        except WireError as exc:
+            errors[i] = str(exc)
+            bad[i] = True
+    for i in np.nonzero(nulls)[0]:
+        errors[i] = "null value"
+        bad[i] = True
+    feats[bad] = 0.0
+    return data_types, feats, errors, bad

@@ -19,7 +19,7 @@ from decanter.functions.wire import (
     RECORD_FEATURES,
     WireError,
     decode_model,
-    decode_record,
+    decode_record_array,
     encode_model,
     encode_record,
 )
@@ -54,36 +54,22 @@ _MODEL_OUT = T.StructType([
 
 
 def _decode_record_batches(batches):
-    zeros = [0.0] * len(FEATURES)
     for batch in batches:
-        values = batch.column("value").to_pylist()
-        n = len(values)
-        data_type = [None] * n
-        errors = [None] * n
-        keep = [None] * n
-        rows = [zeros] * n
-        bad = np.zeros(n, dtype=bool)
-        for i, raw in enumerate(values):
-            if raw is None:
-                errors[i] = "null value"
-                bad[i] = True
-                continue
-            try:
-                data_type[i], rows[i] = decode_record(raw)
-            except WireError as exc:
-                errors[i] = str(exc)
-                keep[i] = raw
-                bad[i] = True
-        mat = np.array(rows, dtype=np.float64).reshape(n, len(FEATURES))
+        values = batch.column("value")
+        data_types, mat, errors, bad = decode_record_array(values)
+        raw = [None] * len(values)
+        for i in np.nonzero(bad)[0]:  # malformed messages keep their bytes (null stays null)
+            raw[i] = values[int(i)].as_py()
+        keep = pa.array(raw, pa.binary())
         arrays = [
             batch.column("partition"),
             batch.column("offset"),
             batch.column("timestamp"),
             batch.column("key"),
-            pa.array(data_type, pa.string()),
+            pa.array(data_types, pa.string()),
         ]
         arrays += [pa.array(mat[:, j], pa.float64(), mask=bad) for j in range(len(FEATURES))]
-        arrays += [pa.array(keep, pa.binary()), pa.array(errors, pa.string())]
+        arrays += [keep, pa.array(errors, pa.string())]
         yield pa.RecordBatch.from_arrays(arrays, names=_RECORD_OUT.fieldNames())
 
 

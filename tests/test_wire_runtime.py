@@ -76,3 +76,23 @@ def test_decoders_agree_with_runtime(request, which):
         except WireError:
             mine = None
         assert ref == mine
+
+
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_batch_decoder_equals_scalar(request, which):
+    from decanter.functions.wire import decode_record_array
+    values = pq.read_table(f"{request.getfixturevalue(which)}/record_messages.parquet",
+                           columns=["value"]).column("value").combine_chunks()
+    for chunk in (values, values.slice(7, 3001)):
+        data_types, feats, errors, bad = decode_record_array(chunk)
+        for i, raw in enumerate(chunk.to_pylist()):
+            if raw is None:
+                assert bad[i] and errors[i] == "null value"
+                continue
+            try:
+                dt, row = decode_record(raw)
+            except WireError as exc:
+                assert bad[i] and errors[i] == str(exc) and data_types[i] is None
+                continue
+            assert not bad[i] and data_types[i] == dt
+            assert all(_same(a, b) and math.copysign(1, a) == math.copysign(1, b) for a, b in zip(row, feats[i]))
