@@ -32,13 +32,14 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from decanter.functions.models import WORKER_CACHE, admit, score_matrix, sha256_hex
-from decanter.functions.wire import WireError, decode_model, decode_record
+from decanter.functions.wire import WireError, decode_model, decode_record_array
 from decanter.operators import registry
 from decanter.operators.asof import asof_join
 from decanter.operators.scoring import score_with_models
@@ -303,36 +304,45 @@ def _admitted(model_type, sha, data) -> str:
     return status
 
 
-def _decode_envelopes(frames):
-    for pdf in frames:
-        n = len(pdf)
-        out = {f.name: [None] * n for f in _ENVELOPE.fields}
-        for i, (kind, raw) in enumerate(zip(pdf["kind"], pdf["value"])):
-            out["kind"][i] = kind
+def _decode_envelopes(batches):
+    """Decode an Arrow batch of envelopes: records in one vectorised pass, updates one by one."""
+    for batch in batches:
+        n = batch.num_rows
+        kinds = batch.column("kind").to_numpy(zero_copy_only=False)
+        values = batch.column("value")
+        rec_idx = np.nonzero(kinds == 1)[0]
+        data_types = [None] * n
+        errors = [None] * n
+        feats = np.zeros((n, len(FEATURES)))
+        names, model_types, shas, datas, statuses = ([None] * n for _ in range(5))
+        if len(rec_idx):
+            dts, mat, errs, _ = decode_record_array(values.take(pa.array(rec_idx)))
+            feats[rec_idx] = mat
+            for j, i in enumerate(rec_idx):
+                data_types[i], errors[i] = dts[j], errs[j]
+        for i in np.nonzero(kinds != 1)[0]:
+            raw = values[int(i)].as_py()
             if raw is None:
-                out["error"][i] = "null value"
+                errors[i] = "null value"
                 continue
-            raw = bytes(raw)
             try:
-                if kind == 1:
-                    dt, feats = decode_record(raw)
-                    out["data_type"][i] = dt
-                    for c, v in zip(FEATURES, feats):
-                        out[c][i] = v
-                else:
-                    name, _, dt, mt, data, _ = decode_model(raw)
-                    out["data_type"][i], out["name"][i], out["model_type"][i] = dt, name, mt
-                    sha = sha256_hex(data) if data is not None else None
-                    out["status"][i] = _admitted(mt, sha, data)
-                    if out["status"][i] == "ok":
-                        out["model_sha256"][i], out["data"][i] = sha, data
+                name, _, dt, mt, data, _ = decode_model(raw)
             except WireError as exc:
-                out["error"][i] = str(exc)
-        res = pd.DataFrame(out)
-        res["partition"] = pdf["partition"].values
-        res["offset"] = pdf["offset"].values
-        res["ts"] = pdf["timestamp"].values
-        yield res
+                errors[i] = str(exc)
+                continue
+            data_types[i], names[i], model_types[i] = dt, name, mt
+            sha = sha256_hex(data) if data is not None else None
+            statuses[i] = _admitted(mt, sha, data)
+            if statuses[i] == "ok":
+                shas[i], datas[i] = sha, data
+        is_rec = kinds == 1
+        bad_rec = ~is_rec | np.array([e is not None for e in errors], dtype=bool)
+        arrays = [batch.column("kind"), batch.column("partition"), batch.column("offset"),
+                  batch.column("timestamp"), pa.array(data_types, pa.string())]
+        arrays += [pa.array(feats[:, j], pa.float64(), mask=bad_rec) for j in range(len(FEATURES))]
+        arrays += [pa.array(names, pa.string()), pa.array(model_types, pa.int32()), pa.array(shas, pa.string()),
+                   pa.array(datas, pa.binary()), pa.array(statuses, pa.string()), pa.array(errors, pa.string())]
+        yield pa.RecordBatch.from_arrays(arrays, names=_ENVELOPE.fieldNames())
 
 
 _STATE = T.StructType([
@@ -419,7 +429,7 @@ def keyed_scores(spark: SparkSession, records: TopicSource, models: TopicSource,
     query's state layout and must stay the same across restarts.
     """
     env = envelopes(spark, records, models, dedup_watermark).select("kind", "partition", "offset", "timestamp", "value")
-    decoded = env.mapInPandas(_decode_envelopes, _ENVELOPE)
+    decoded = env.mapInArrow(_decode_envelopes, _ENVELOPE)
     quarantine = decoded.filter(F.col("error").isNotNull()).select("kind", "partition", "offset", "ts", "error")
     good = decoded.filter(F.col("error").isNull() & ((F.col("kind") == 1) | (F.col("status") == "ok")))
     salt = F.when(F.col("kind") == 1, F.array(F.pmod(F.xxhash64("partition", "offset"), F.lit(salts)).cast("int"))
