@@ -372,3 +372,62 @@ def decode_record_array(values) -> tuple[list, np.ndarray, list, np.ndarray]:
         bad[i] = True
     feats[bad] = 0.0
     return data_types, feats, errors, bad
+
+
+def _varint_lengths(v: np.ndarray) -> np.ndarray:
+    out = np.ones(len(v), dtype=np.int64)
+    x = v >> 7
+    while x.any():
+        out += x > 0
+        x = x >> 7
+    return out
+
+
+def encode_record_array(data_types, feats: np.ndarray):
+    """Canonical ``WineRecord`` bytes for a batch, as an Arrow binary array.
+
+    The same bytes as ``encode_record`` row by row: fields 1-11 in order, each
+    omitted when it is +0.0 (bitwise; -0.0 is written), then the routing string
+    when it is not empty.  Built with NumPy scatters into one buffer.
+    """
+    import pyarrow as pa
+
+    n = feats.shape[0]
+    bits = np.ascontiguousarray(feats, dtype="<f8").view("<u8")
+    present = bits != 0
+    text = pa.array(data_types, pa.string()) if not isinstance(data_types, pa.Array) else data_types
+    text = text.cast(pa.large_string()).fill_null("")
+    _, t_off_buf, t_data_buf = text.buffers()
+    t_off = np.frombuffer(t_off_buf, dtype=np.int64)[text.offset: text.offset + n + 1]
+    t_data = np.frombuffer(t_data_buf, dtype=np.uint8) if t_data_buf is not None else np.zeros(0, np.uint8)
+    tlen = np.diff(t_off)
+    has_text = tlen > 0
+    head = np.where(has_text, 1 + _varint_lengths(tlen), 0)
+    sizes = present.sum(axis=1) * 9 + head + tlen
+    offsets = np.zeros(n + 1, dtype=np.int64)
+    np.cumsum(sizes, out=offsets[1:])
+    buf = np.zeros(int(offsets[-1]), dtype=np.uint8)
+    pos = offsets[:-1].copy()
+    raw = np.ascontiguousarray(feats, dtype="<f8").view(np.uint8).reshape(n, 11, 8)
+    for j in range(11):
+        rows = np.nonzero(present[:, j])[0]
+        if len(rows) == 0:
+            continue
+        p = pos[rows]
+        buf[p] = ((j + 1) << 3) | FIXED64
+        buf[p[:, None] + _EIGHT] = raw[rows, j, :]
+        pos[rows] += 9
+    rows = np.nonzero(has_text)[0]
+    buf[pos[rows]] = _DATA_TYPE_TAG
+    short = rows[tlen[rows] < 0x80]
+    buf[pos[short] + 1] = tlen[short]
+    for i in rows[tlen[rows] >= 0x80]:
+        length = _varint_bytes(int(tlen[i]))
+        buf[pos[i] + 1: pos[i] + 1 + len(length)] = np.frombuffer(length, dtype=np.uint8)
+    starts = pos + head
+    total = int(tlen.sum())
+    dest = np.repeat(starts - np.concatenate([[0], np.cumsum(tlen)[:-1]]), tlen) + np.arange(total)
+    src = np.repeat(t_off[:-1] - np.concatenate([[0], np.cumsum(tlen)[:-1]]), tlen) + np.arange(total)
+    buf[dest] = t_data[src]
+    return pa.Array.from_buffers(pa.large_binary(), n, [None, pa.py_buffer(offsets.tobytes()),
+                                                        pa.py_buffer(buf.tobytes())]).cast(pa.binary())

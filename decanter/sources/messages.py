@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -21,7 +22,7 @@ from decanter.functions.wire import (
     decode_model,
     decode_record_array,
     encode_model,
-    encode_record,
+    encode_record_array,
 )
 
 FEATURES = list(RECORD_FEATURES)
@@ -173,13 +174,11 @@ def malformed_models(raw: DataFrame) -> DataFrame:
 
 def _encode_record_batches(batches):
     for batch in batches:
-        d = batch.to_pydict()
-        n = batch.num_rows
-        feats = [d[c] for c in FEATURES]
-        values = [encode_record(d["data_type"][i], [f[i] for f in feats]) for i in range(n)]
-        rest = [batch.column(c) for c in batch.schema.names if c not in FEATURES and c != "data_type"]
+        mat = np.column_stack([
+            pc.fill_null(batch.column(c), 0.0).to_numpy(zero_copy_only=False).astype(np.float64) for c in FEATURES])
+        values = encode_record_array(batch.column("data_type"), mat.reshape(batch.num_rows, len(FEATURES)))
         names = [c for c in batch.schema.names if c not in FEATURES and c != "data_type"]
-        yield pa.RecordBatch.from_arrays(rest + [pa.array(values, pa.binary())], names=names + ["value"])
+        yield pa.RecordBatch.from_arrays([batch.column(c) for c in names] + [values], names=names + ["value"])
 
 
 def encode_records(records: DataFrame, keep: list[str] | None = None) -> DataFrame:
