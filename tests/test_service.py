@@ -66,3 +66,9 @@ def test_rewrite_replaces(spark, small, tmp_path):
     first = service.write_scores(spark, small, target).count()
     again = service.write_scores(spark, small, target).count()
     assert first == again == service.score_asof(spark, small).count()
+
+
+def test_stream_equals_batch_on_odd_tables(spark, odd):
+    batch = _rows(service.score_asof(spark, odd))
+    assert _rows(jobs.score_stream(spark, odd)) == batch
+    assert _rows(jobs.score_stream_keyed(spark, odd, salts=2)) == batch
