@@ -122,17 +122,19 @@ def _model_broadcast(spark, payloads: DataFrame):
     broadcast of that set exists.  Older broadcasts are released from the
     executors, so a long-running stream does not pile them up.
     """
-    shas = frozenset(r[0] for r in payloads.select("model_sha256").collect())
-    bc = _BROADCASTS.get(shas)
+    app = spark.sparkContext.applicationId
+    key = (app, frozenset(r[0] for r in payloads.select("model_sha256").collect()))
+    bc = _BROADCASTS.get(key)
     if bc is None:
         table = {r["model_sha256"]: bytes(r["data"]) for r in payloads.select("model_sha256", "data").collect()}
         bc = spark.sparkContext.broadcast(table)
-        _BROADCASTS[shas] = bc
+        _BROADCASTS[key] = bc
         while len(_BROADCASTS) > _KEEP_BROADCASTS:
-            _, old = _BROADCASTS.popitem(last=False)
-            old.unpersist()
+            (old_app, _), old = _BROADCASTS.popitem(last=False)
+            if old_app == app:
+                old.unpersist()
     else:
-        _BROADCASTS.move_to_end(shas)
+        _BROADCASTS.move_to_end(key)
     return bc
 
 
