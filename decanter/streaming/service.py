@@ -157,9 +157,9 @@ def _history(spark: SparkSession, path: str, batch_id: int, current: DataFrame)
     long-running stream never lists or scans all of its past batches.
     """
     snaps = [int(d.split("=", 1)[1]) for d in _list_dirs(spark, f"{path}-upto") if d.startswith("upto=")]
-    start = max([k for k in snaps if k <= batch_id], default=0)
-    parts = [f"{path}-upto/upto={start}"] if start else []
-    parts += [f"{path}/batch_id={i}" for i in range(start, batch_id) if path_exists(spark, f"{path}/batch_id={i}")]
+    start = max([k for k in snaps if k <= batch_id], default=None)
+    parts = [f"{path}-upto/upto={start}"] if start is not None else []
+    parts += [f"{path}/batch_id={i}" for i in range(start or 0, batch_id) if path_exists(spark, f"{path}/batch_id={i}")]
     if not parts:
         return current
     return spark.read.schema(current.schema).parquet(*parts).unionByName(current)
@@ -177,6 +177,23 @@ def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
 
 
+VERSION_COLUMNS = ["data_type", "partition", "offset", "ts", "name", "model_type", "family", "model_sha256",
+                   "classifier", "labels", "fields"]
+
+
+def seed_registry(spark: SparkSession, folders: ServiceFolders, updates: DataFrame) -> None:
+    """Start the service with models already known, as the history before batch 0.
+
+    ``updates`` are decoded model updates (for example the model topic replayed
+    in batch).  Records of the first micro-batches then find their models even
+    when the record stream is ahead of the model stream.
+    """
+    val = registry.validate_models(updates)
+    registry.valid_updates(val).select(*VERSION_COLUMNS).write.mode("overwrite").parquet(
+        f"{folders.versions}-upto/upto=0")
+    registry.model_payloads(val).write.mode("overwrite").parquet(f"{folders.payloads}-upto/upto=0")
+
+
 def score_batch(spark: SparkSession, batch: DataFrame, batch_id: int, folders: ServiceFolders,
                 compact_every: int = COMPACT_EVERY) -> None:
     """Handle one micro-batch of envelopes (see the module notes)."""
@@ -192,9 +209,7 @@ def score_batch(spark: SparkSession, batch: DataFrame, batch_id: int, folders: S
         val = registry.validate_models(ups).persist()
         _write_batch(val.filter(F.col("status") != "ok").select(
             "partition", "offset", "ts", "data_type", "name", "status", "reason"), folders.rejects, batch_id)
-        valid = registry.valid_updates(val).select(
-            "data_type", "partition", "offset", "ts", "name", "model_type", "family", "model_sha256",
-            "classifier", "labels", "fields")
+        valid = registry.valid_updates(val).select(*VERSION_COLUMNS)
         _write_batch(valid, folders.versions, batch_id)
         _write_batch(registry.model_payloads(val), folders.payloads, batch_id)
         history = _history(spark, folders.versions, batch_id, spark.read.parquet(f"{folders.versions}/batch_id={batch_id}"))
@@ -243,13 +258,17 @@ def score_batch(spark: SparkSession, batch: DataFrame, batch_id: int, folders: S
 
 
 def score_stream(spark: SparkSession, records: TopicSource, models: TopicSource, base: str,
-                 dedup_watermark: str | None = None, compact_every: int = COMPACT_EVERY) -> ServiceFolders:
+                 dedup_watermark: str | None = None, compact_every: int = COMPACT_EVERY,
+                 initial_updates: DataFrame | None = None) -> ServiceFolders:
     """Run the scoring service over both topics until the available input is consumed.
 
     Restarting on the same ``base`` resumes from the stored read positions with
-    the models already received.
+    the models already received.  ``initial_updates`` seeds the registry on the
+    first start (see ``seed_registry``).
     """
     folders = ServiceFolders(base)
+    if initial_updates is not None and not path_exists(spark, folders.checkpoint):
+        seed_registry(spark, folders, initial_updates)
     stream = envelopes(spark, records, models, dedup_watermark)
     writer = stream.writeStream.foreachBatch(lambda df, n: score_batch(spark, df, n, folders, compact_every))
     run_to_end(writer, folders.checkpoint)

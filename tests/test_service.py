@@ -72,3 +72,12 @@ def test_stream_equals_batch_on_odd_tables(spark, odd):
     batch = _rows(service.score_asof(spark, odd))
     assert _rows(jobs.score_stream(spark, odd)) == batch
     assert _rows(jobs.score_stream_keyed(spark, odd, salts=2)) == batch
+
+
+def test_stream_with_initial_registry(spark, small, asof_rows, tmp_path):
+    from decanter.streaming.service import TopicSource, read_scores, score_stream
+    empty = tmp_path / "no-models"
+    empty.mkdir()
+    folders = score_stream(spark, TopicSource(small, file_glob="record_messages.parquet"), TopicSource(str(empty)),
+                           str(tmp_path / "service"), initial_updates=service.updates(spark, small))
+    assert _rows(read_scores(spark, folders)) == asof_rows
