@@ -23,9 +23,21 @@ RAW_COLUMNS = [f.name for f in RAW_SCHEMA.fields]
 MESSAGE_ID = ["topic", "partition", "offset"]
 
 
-def read_topic(spark: SparkSession, path: str) -> DataFrame:
-    """A topic dump stored as parquet with the topic's columns."""
-    return spark.read.parquet(path).select(*RAW_COLUMNS)
+def read_topic(spark: SparkSession, path: str, *, fmt: str = "parquet", topic: str | None = None,
+               bootstrap_servers: str | None = None) -> DataFrame:
+    """A topic in batch: a dump stored with the topic's columns, or Kafka itself.
+
+    With ``fmt="kafka"`` the whole retained topic is read, from the earliest to
+    the latest offset of every partition; ``path`` is not used.
+    """
+    if fmt == "kafka":
+        return (spark.read.format("kafka")
+                .option("kafka.bootstrap.servers", bootstrap_servers)
+                .option("subscribe", topic)
+                .option("startingOffsets", "earliest")
+                .option("endingOffsets", "latest")
+                .load().select(*RAW_COLUMNS))
+    return spark.read.format(fmt).load(path).select(*RAW_COLUMNS)
 
 
 def distinct_messages(raw: DataFrame) -> DataFrame:
