@@ -33,6 +33,7 @@ from decanter.sources.topics import write_messages
 FEATURES = messages.FEATURES
 TARGET = "quality"
 HOLDOUT_SHARE = 0.2
+MAX_CLASSES = 100  # distinct graded qualities a classifier is trained for
 
 
 def labeled_lines(lines: DataFrame, data_type: str = "wine") -> DataFrame:
@@ -324,7 +325,10 @@ def fit_glm_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _classifier_job(spark: SparkSession, tables_dir: str, family: str, seed: int = 7) -> DataFrame:
     lines = _split(labeled_lines(record_lines(spark, tables_dir))).cache()
-    classes = sorted(r[0] for r in lines.select(TARGET).distinct().collect())
+    found = lines.select(TARGET).distinct().limit(MAX_CLASSES + 1).collect()
+    if len(found) > MAX_CLASSES:
+        raise ValueError(f"quality takes more than {MAX_CLASSES} values; not a class label")
+    classes = sorted(r[0] for r in found)
     labels = [f"{q:g}" for q in classes]
     index = F.array_position(F.array(*[F.lit(q) for q in classes]), F.col(TARGET)) - 1
     data = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(
