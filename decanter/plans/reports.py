@@ -62,13 +62,14 @@ def prior_max_timestamps(raw: DataFrame, chunk: int = OFFSET_CHUNK) -> DataFrame
     the scan inside a chunk is a window over that chunk only.
     """
     # One shuffle by (topic, partition, chunk) serves the de-duplication (copies are
-    # identical, so their timestamp is the max), the scan inside each chunk and the
-    # chunk maxima; only the small table of chunk maxima moves again.
-    msgs = (raw.select("topic", "partition", "offset", "timestamp")
-            .withColumn("_chunk", F.floor(F.col("offset") / F.lit(chunk)))
-            .repartition("topic", "partition", "_chunk")
+    # identical, so their timestamp is the max) and the scan inside each chunk.
+    ids = (raw.select("topic", "partition", "offset", "timestamp")
+           .withColumn("_chunk", F.floor(F.col("offset") / F.lit(chunk))))
+    msgs = (ids.repartition("topic", "partition", "_chunk")
             .groupBy("topic", "partition", "_chunk", "offset").agg(F.max("timestamp").alias("timestamp")))
-    chunk_max = msgs.groupBy("topic", "partition", "_chunk").agg(F.max("timestamp").alias("_cmax"))
+    # Copies do not change a maximum, so chunk maxima come straight from the scan with
+    # map-side partial aggregation: one row per chunk and task crosses the shuffle.
+    chunk_max = ids.groupBy("topic", "partition", "_chunk").agg(F.max("timestamp").alias("_cmax"))
     prior = Window.partitionBy("topic", "partition").orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
     carry = chunk_max.withColumn("_carry", F.max("_cmax").over(prior)).drop("_cmax")
     inner = (Window.partitionBy("topic", "partition", "_chunk").orderBy("offset")
