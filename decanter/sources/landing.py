@@ -69,7 +69,7 @@ def read_landing_text(spark: SparkSession, path: str) -> DataFrame:
     Each file is read whole by one task (``wholetext``) so line numbers are exact;
     landing files are small compared with a task.
     """
-    files = spark.read.option("wholetext", "true").text(path).withColumn("path", F.input_file_name())
+    files = spark.read.text(path, wholetext=True).withColumn("path", F.input_file_name())
     lines = files.select("path", F.posexplode(F.split(F.col("value"), "\n", -1)).alias("pos", "line"))
     # A final line feed ends the last line; it does not start another one.
     last = F.max("pos").over(Window.partitionBy("path"))
@@ -105,6 +105,23 @@ def model_files_updates(files: DataFrame, drop_root: str, data_type: str = "wine
 
 
 def read_model_drop(spark: SparkSession, drop_dir: str) -> DataFrame:
-    """A model drop directory listed as ``path, modification_time, length, content``."""
-    return (spark.read.format("binaryFile").option("recursiveFileLookup", "false").load(drop_dir)
-            .withColumnRenamed("modificationTime", "modification_time"))
+    """A model drop directory listed as ``path, modification_time, length, content``.
+
+    Spark's file sources never read zero-length files (they have no splits), yet an
+    empty model file is still an update that must be refused; such files are
+    added from the directory listing with empty content.
+    """
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "false").load(drop_dir)
+             .withColumnRenamed("modificationTime", "modification_time")
+             .select("path", "modification_time", "length", "content"))
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(drop_dir)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    empty = [(st.getPath().toString(), st.getModificationTime()) for st in fs.listStatus(root)
+             if st.isFile() and st.getLen() == 0 and not st.getPath().getName().startswith((".", "_"))]
+    if not empty:
+        return files
+    rows = spark.createDataFrame(empty, "path string, mtime long").select(
+        "path", F.timestamp_millis("mtime").alias("modification_time"),
+        F.lit(0).cast("long").alias("length"), F.lit(b"").cast("binary").alias("content"))
+    return files.unionByName(rows)
