@@ -132,6 +132,18 @@ class ServiceFolders:
     def metrics(self):
         return f"{self.base}/metrics"
 
+    @property
+    def records(self):
+        return f"{self.base}/records"
+
+    @property
+    def corrections(self):
+        return f"{self.base}/corrections"
+
+    @property
+    def final(self):
+        return f"{self.base}/final"
+
     @property
     def checkpoint(self):
         return f"{self.base}/checkpoint"
@@ -194,8 +206,45 @@ def seed_registry(spark: SparkSession, folders: ServiceFolders, updates: DataFra
     registry.model_payloads(val).write.mode("overwrite").parquet(f"{folders.payloads}-upto/upto=0")
 
 
+def _correct_earlier(spark: SparkSession, folders: ServiceFolders, batch_id: int, valid: DataFrame,
+                     versions: DataFrame, payloads: DataFrame) -> None:
+    """Re-score earlier records that this batch's updates may now cover.
+
+    An update takes effect at its own time, so only records of the same key at
+    or after the earliest update time of this batch can change model.  They are
+    found by key and time (one row per updated key, broadcast when few), scored
+    as of their time against the whole history, and written as this batch's
+    corrections; the newest row of a record wins when scores are consolidated.
+    """
+    earlier = [f"{folders.records}/batch_id={i}" for i in range(batch_id)
+               if path_exists(spark, f"{folders.records}/batch_id={i}")]
+    if not earlier:
+        return
+    since = valid.groupBy("data_type").agg(F.min("ts").alias("_since"))
+    if since.count() <= 1_000_000:
+        since = F.broadcast(since)
+    candidates = (spark.read.parquet(*earlier).join(since, "data_type")
+                  .filter(F.col("ts") >= F.col("_since")).drop("_since"))
+    assigned = asof_join(candidates, versions, by="data_type", left_time="ts", right_time="model_ts",
+                         right_order=["model_partition", "model_offset"])
+    fixed = score_with_models(assigned, payloads.dropDuplicates(["model_sha256", "model_type"]))
+    _write_batch(fixed.select(*SCORE_COLUMNS), folders.corrections, batch_id)
+
+
+def consolidate(spark: SparkSession, folders: ServiceFolders) -> DataFrame:
+    """Write ``final``: for each record, its newest row among scores and corrections."""
+    rows = spark.read.parquet(folders.scores).withColumn("_rank", F.col("batch_id") * 2)
+    if path_exists(spark, folders.corrections):
+        rows = rows.unionByName(
+            spark.read.parquet(folders.corrections).withColumn("_rank", F.col("batch_id") * 2 + 1))
+    newest = F.max_by(F.struct(*SCORE_COLUMNS), F.col("_rank"))
+    final = rows.groupBy("partition", "offset").agg(newest.alias("r")).select("r.*")
+    final.write.mode("overwrite").parquet(folders.final)
+    return spark.read.parquet(folders.final)
+
+
 def score_batch(spark: SparkSession, batch: DataFrame, batch_id: int, folders: ServiceFolders,
-                compact_every: int = COMPACT_EVERY) -> None:
+                compact_every: int = COMPACT_EVERY, reconcile: bool = True) -> None:
     """Handle one micro-batch of envelopes (see the module notes)."""
     started = time.time()
     batch = batch.persist()
@@ -236,6 +285,9 @@ def score_batch(spark: SparkSession, batch: DataFrame, batch_id: int, folders: S
         scored_obs = Observation(f"scored-{batch_id}")
         _write_batch(scored.select(*SCORE_COLUMNS).observe(scored_obs, F.count(F.lit(1)).alias("scored")),
                      folders.scores, batch_id)
+        if reconcile:
+            _write_batch(recs, folders.records, batch_id)
+            _correct_earlier(spark, folders, batch_id, valid, versions, payloads)
 
         kinds = {r["kind"]: r["n"] for r in batch.groupBy("kind").agg(F.count(F.lit(1)).alias("n")).collect()}
         statuses = {r["status"]: r["n"] for r in val.groupBy("status").agg(F.count(F.lit(1)).alias("n")).collect()}
@@ -259,31 +311,48 @@ def score_batch(spark: SparkSession, batch: DataFrame, batch_id: int, folders: S
 
 def score_stream(spark: SparkSession, records: TopicSource, models: TopicSource, base: str,
                  dedup_watermark: str | None = None, compact_every: int = COMPACT_EVERY,
-                 initial_updates: DataFrame | None = None) -> ServiceFolders:
+                 initial_updates: DataFrame | None = None, reconcile: bool = True) -> ServiceFolders:
     """Run the scoring service over both topics until the available input is consumed.
 
     Restarting on the same ``base`` resumes from the stored read positions with
     the models already received.  ``initial_updates`` seeds the registry on the
-    first start (see ``seed_registry``).
+    first start (see ``seed_registry``).  With ``reconcile`` the service keeps
+    the decoded records, re-scores earlier records that a late model update
+    covers, and writes the consolidated ``final`` table when the run ends, so the
+    final output is the as-of result however the input was cut into batches.
     """
     folders = ServiceFolders(base)
     if initial_updates is not None and not path_exists(spark, folders.checkpoint):
         seed_registry(spark, folders, initial_updates)
     stream = envelopes(spark, records, models, dedup_watermark)
-    writer = stream.writeStream.foreachBatch(lambda df, n: score_batch(spark, df, n, folders, compact_every))
+    writer = stream.writeStream.foreachBatch(
+        lambda df, n: score_batch(spark, df, n, folders, compact_every, reconcile))
     run_to_end(writer, folders.checkpoint)
+    if reconcile and path_exists(spark, folders.scores):
+        consolidate(spark, folders)
     return folders
 
 
 def read_scores(spark: SparkSession, folders: ServiceFolders) -> DataFrame:
+    """The service's scores: the consolidated table when there is one, else the live batches."""
+    if path_exists(spark, folders.final):
+        return spark.read.parquet(folders.final).select(*SCORE_COLUMNS)
     return spark.read.parquet(folders.scores).select(*SCORE_COLUMNS)
 
 
 def read_metrics(spark: SparkSession, folders: ServiceFolders) -> DataFrame:
-    """Totals of the per-batch metrics of a scoring run."""
+    """Totals of the per-batch metrics of a scoring run.
+
+    ``scored`` counts the service's final scores (corrections included) and
+    ``unscored`` the decoded records left without one.
+    """
     cols = ["records", "malformed_records", "scored", "unscored", "updates", "malformed_updates",
             "accepted", "rejected", "duration_ms"]
-    return spark.read.parquet(folders.metrics).agg(*[F.sum(c).cast("long").alias(c) for c in cols])
+    totals = spark.read.parquet(folders.metrics).agg(*[F.sum(c).cast("long").alias(c) for c in cols])
+    final = read_scores(spark, folders).count()
+    return (totals.withColumn("scored", F.lit(final).cast("long"))
+            .withColumn("unscored", F.col("records") - F.col("malformed_records") - F.col("scored"))
+            .select(*cols))
 
 
 # ---------------------------------------------------------------- keyed state

@@ -81,3 +81,18 @@ def test_stream_with_initial_registry(spark, small, asof_rows, tmp_path):
     folders = score_stream(spark, TopicSource(small, file_glob="record_messages.parquet"), TopicSource(str(empty)),
                            str(tmp_path / "service"), initial_updates=service.updates(spark, small))
     assert _rows(read_scores(spark, folders)) == asof_rows
+
+
+def test_reconciled_stream_with_all_models_late(spark, small, asof_rows, tmp_path):
+    from pyspark.sql import functions as F
+
+    from decanter.streaming.service import ServiceFolders, consolidate, read_scores, score_batch
+    recs = spark.read.parquet(f"{small}/record_messages.parquet").withColumn("kind", F.lit(1).cast("tinyint"))
+    mods = spark.read.parquet(f"{small}/model_messages.parquet").withColumn("kind", F.lit(0).cast("tinyint"))
+    folders = ServiceFolders(str(tmp_path / "late"))
+    for n in range(3):
+        score_batch(spark, recs.filter(F.pmod(F.col("offset"), F.lit(3)) == n).dropDuplicates(
+            ["partition", "offset"]), n, folders)
+    score_batch(spark, mods.dropDuplicates(["partition", "offset"]), 3, folders)
+    consolidate(spark, folders)
+    assert _rows(read_scores(spark, folders)) == asof_rows

@@ -9,7 +9,7 @@ import datetime as dt
 import pytest
 
 from decanter.functions.wire import encode_model
-from decanter.streaming.service import ServiceFolders, read_scores, score_batch
+from decanter.streaming.service import ServiceFolders, consolidate, read_scores, score_batch
 from models_for_tests import LIN_A, record_bytes
 
 BASE = dt.datetime(2026, 3, 2)
@@ -42,8 +42,9 @@ def _batch(spark, items):
     return spark.createDataFrame(_rows(items), SCHEMA)
 
 
-@pytest.fixture(scope="module")
-def run(spark, tmp_path_factory):
+@pytest.fixture(scope="module", params=[False, True], ids=["live", "reconciled"])
+def run(request, spark, tmp_path_factory):
+    reconcile = request.param
     folders = ServiceFolders(str(tmp_path_factory.mktemp("service")))
     batches = [
         [("r1", 1)],
@@ -54,21 +55,30 @@ def run(spark, tmp_path_factory):
         [("C", 4), ("r8", 9)],
     ]
     for n, items in enumerate(batches):
-        score_batch(spark, _batch(spark, items), n, folders, compact_every=2)
+        score_batch(spark, _batch(spark, items), n, folders, compact_every=2, reconcile=reconcile)
     # batch 3 runs again, as after a failure before its commit
-    score_batch(spark, _batch(spark, batches[3]), 3, folders, compact_every=2)
-    return {r["offset"]: (chr(r["model_offset"] - 100), r["score"]) for r in read_scores(spark, folders).collect()}
+    score_batch(spark, _batch(spark, batches[3]), 3, folders, compact_every=2, reconcile=reconcile)
+    if reconcile:
+        consolidate(spark, folders)
+    scores = {r["offset"]: (chr(r["model_offset"] - 100), r["score"]) for r in read_scores(spark, folders).collect()}
+    return reconcile, scores
 
 
 def test_scores_by_batch(run):
-    assert run == {
-        3: ("A", 2.0),   # the update of the same batch, with an earlier time, is in force
-        4: ("A", 2.0),   # the broken update X left A in place
-        5: ("A", 2.0),
-        6: ("B", 3.0),   # an update at the record's own time comes first
-        8: ("B", 3.0),   # the late update C (time 4) does not replace B (time 8)
-    }
+    reconciled, scores = run
+    if reconciled:
+        # as of their times: C (time 4, arriving last) covers every record from time 4 until B
+        assert scores == {3: ("C", 4.0), 4: ("C", 4.0), 5: ("C", 4.0), 6: ("B", 3.0), 8: ("B", 3.0)}
+    else:
+        assert scores == {
+            3: ("A", 2.0),   # the update of the same batch, with an earlier time, is in force
+            4: ("A", 2.0),   # the broken update X left A in place
+            5: ("A", 2.0),
+            6: ("B", 3.0),   # an update at the record's own time comes first
+            8: ("B", 3.0),   # the late update C (time 4) does not replace B (time 8)
+        }
 
 
 def test_records_without_model_are_dropped(run):
-    assert 1 not in run and 2 not in run and 7 not in run
+    _, scores = run
+    assert 1 not in scores and 2 not in scores and 7 not in scores
