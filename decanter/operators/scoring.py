@@ -31,6 +31,7 @@ from decanter.functions.wire import RECORD_FEATURES
 
 FEATURES = list(RECORD_FEATURES)
 BROADCAST_BYTES = 128 * 1024 * 1024  # distinct model bytes we accept to broadcast
+BROADCAST_MODELS = 100_000  # distinct models we accept to broadcast
 ROWS_PER_GROUP = 500_000
 
 # Class probabilities in the order of the model's declared labels.
@@ -104,9 +105,10 @@ def score_with_models(
     if with_proba:
         extra.append(T.StructField("probabilities", PROBA_TYPE))
     out_schema = T.StructType(list(df.schema.fields) + extra)
-    size = payloads.agg(F.count(F.lit(1)).alias("n"), F.sum(F.length("data")).alias("bytes")).first()
-    if (size["bytes"] or 0) <= broadcast_bytes:
-        bc = _model_broadcast(df.sparkSession, payloads)
+    # One small job lists the models and their sizes, stopping past the count bound.
+    sizes = payloads.select("model_sha256", F.length("data").alias("n")).limit(BROADCAST_MODELS + 1).collect()
+    if len(sizes) <= BROADCAST_MODELS and sum(r["n"] for r in sizes) <= broadcast_bytes:
+        bc = _model_broadcast(df.sparkSession, payloads, frozenset(r["model_sha256"] for r in sizes))
         return df.mapInArrow(_broadcast_scorer(bc, features, sha_col, type_col, with_proba, formats), out_schema)
     return _score_cogrouped(df, payloads, features, sha_col, type_col, with_proba, out_schema, formats)
 
@@ -115,15 +117,15 @@ _BROADCASTS: OrderedDict = OrderedDict()
 _KEEP_BROADCASTS = 4
 
 
-def _model_broadcast(spark, payloads: DataFrame):
+def _model_broadcast(spark, payloads: DataFrame, shas: frozenset):
     """A broadcast of ``{model_sha256: bytes}``, shared by calls with the same models.
 
-    The set of hashes is read first (small); the bytes are collected only when no
-    broadcast of that set exists.  Older broadcasts are released from the
-    executors, so a long-running stream does not pile them up.
+    The bytes are collected only when no broadcast of that set of hashes exists.
+    Older broadcasts are released from the executors, so a long-running stream
+    does not pile them up.
     """
     app = spark.sparkContext.applicationId
-    key = (app, frozenset(r[0] for r in payloads.select("model_sha256").collect()))
+    key = (app, shas)
     bc = _BROADCASTS.get(key)
     if bc is None:
         table = {r["model_sha256"]: bytes(r["data"]) for r in payloads.select("model_sha256", "data").collect()}
