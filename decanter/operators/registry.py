@@ -64,7 +64,7 @@ def payload_admissions(updates: DataFrame, formats: dict | None = None) -> DataF
     payloads = (updates
                 .filter(F.col("data").isNotNull() & F.col("model_type").isin(*known_types(formats)))
                 .select("model_type", F.sha2("data", 256).alias("model_sha256"), "data")
-                .dropDuplicates(["model_type", "model_sha256"]))
+                .distinct())
     # Parsing a model is CPU heavy: spread the distinct payloads over all cores.
     # A fixed partition count keeps adaptive execution from merging them into
     # one task just because the payload table is small in bytes.
@@ -132,7 +132,7 @@ def model_payloads(validated: DataFrame) -> DataFrame:
     """Distinct valid model payloads: ``model_sha256, model_type, data``."""
     return (valid_updates(validated)
             .select("model_sha256", "model_type", "data")
-            .dropDuplicates(["model_sha256", "model_type"]))
+            .distinct())
 
 
 def union_streams(records: DataFrame, updates: DataFrame) -> DataFrame:

@@ -160,16 +160,20 @@ def malformed_records(raw: DataFrame) -> DataFrame:
 
 
 def decode_models(raw: DataFrame) -> DataFrame:
-    """Decodable model messages, one row per (partition, offset)."""
+    """Decodable model messages, one row per (partition, offset).
+
+    Copies are identical rows, so a hash ``distinct`` merges them without
+    sorting the model bytes.
+    """
     return (decode_model_messages(raw).filter(F.col("error").isNull())
-            .select(*MODEL_COLUMNS).dropDuplicates(["partition", "offset"]))
+            .select(*MODEL_COLUMNS).distinct())
 
 
 def malformed_models(raw: DataFrame) -> DataFrame:
     """Model messages that cannot be parsed, with raw bytes and the reason."""
     return (decode_model_messages(raw).filter(F.col("error").isNotNull())
             .withColumnRenamed("error", "reason")
-            .select(*MALFORMED_COLUMNS).dropDuplicates(["partition", "offset"]))
+            .select(*MALFORMED_COLUMNS).distinct())
 
 
 def _encode_record_batches(batches):
