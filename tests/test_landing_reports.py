@@ -9,6 +9,7 @@ import pytest
 from decanter.plans import landing as landing_jobs
 from decanter.plans import reports
 from decanter.sources import landing
+from decanter.streaming import jobs as streaming_jobs
 
 
 def test_csv_line_cases(spark):
@@ -72,6 +73,10 @@ def _norm(v):
     (landing_jobs.read_records_csv, landing_jobs.READ_RECORDS_CSV_SQL),
     (landing_jobs.csv_rejects, landing_jobs.CSV_REJECTS_SQL),
     (landing_jobs.read_model_files, landing_jobs.READ_MODEL_FILES_SQL),
+    (streaming_jobs.count_messages, streaming_jobs.COUNT_MESSAGES_SQL),
+    (streaming_jobs.messages_per_minute, streaming_jobs.MESSAGES_PER_MINUTE_SQL),
+    (streaming_jobs.read_record_stream, streaming_jobs.READ_RECORD_STREAM_SQL),
+    (streaming_jobs.read_model_stream, streaming_jobs.READ_MODEL_STREAM_SQL),
 ])
 @pytest.mark.parametrize("which", ["small", "odd"])
 def test_jobs_match_their_sql(spark, request, which, job, sql):
