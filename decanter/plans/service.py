@@ -3,9 +3,10 @@
 Every job takes the folder that holds the service's tables
 (``record_messages``, ``model_messages``, ``record_lines``, ``model_files``) and
 returns a lazy DataFrame.  The record stream is the large input: it is read
-once, decoded in Arrow batches and never shuffled on the scoring path.  The
-model stream is small; its decoded and validated form is cached because
-several steps read it.
+once, decoded in Arrow batches and shuffled once, to merge redelivered copies
+by message id; joining it to its models and scoring it add no shuffle while the
+model side fits its checked broadcast bounds.  The model stream is small; its
+decoded and validated form is cached because several steps read it.
 """
 
 from __future__ import annotations
