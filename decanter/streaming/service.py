@@ -171,7 +171,8 @@ def _history(spark: SparkSession, path: str, batch_id: int, current: DataFrame)
     snaps = [int(d.split("=", 1)[1]) for d in _list_dirs(spark, f"{path}-upto") if d.startswith("upto=")]
     start = max([k for k in snaps if k <= batch_id], default=None)
     parts = [f"{path}-upto/upto={start}"] if start is not None else []
-    parts += [f"{path}/batch_id={i}" for i in range(start or 0, batch_id) if path_exists(spark, f"{path}/batch_id={i}")]
+    stored = {d for d in _list_dirs(spark, path) if d.startswith("batch_id=")}
+    parts += [f"{path}/batch_id={i}" for i in range(start or 0, batch_id) if f"batch_id={i}" in stored]
     if not parts:
         return current
     return spark.read.schema(current.schema).parquet(*parts).unionByName(current)
@@ -216,8 +217,8 @@ def _correct_earlier(spark: SparkSession, folders: ServiceFolders, batch_id: int
     as of their time against the whole history, and written as this batch's
     corrections; the newest row of a record wins when scores are consolidated.
     """
-    earlier = [f"{folders.records}/batch_id={i}" for i in range(batch_id)
-               if path_exists(spark, f"{folders.records}/batch_id={i}")]
+    stored = {d for d in _list_dirs(spark, folders.records) if d.startswith("batch_id=")}
+    earlier = [f"{folders.records}/batch_id={i}" for i in range(batch_id) if f"batch_id={i}" in stored]
     if not earlier:
         return
     since = valid.groupBy("data_type").agg(F.min("ts").alias("_since"))
