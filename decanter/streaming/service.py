@@ -207,25 +207,41 @@ def seed_registry(spark: SparkSession, folders: ServiceFolders, updates: DataFra
     registry.model_payloads(val).write.mode("overwrite").parquet(f"{folders.payloads}-upto/upto=0")
 
 
+def _store_records(recs: DataFrame, folders: ServiceFolders, batch_id: int) -> None:
+    """Keep a batch's decoded records, partitioned by event day and batch.
+
+    Dynamic partition overwrite replaces only this batch's partitions, so a
+    replayed batch rewrites the same files; the day lets later corrections read
+    only the days an update can reach.
+    """
+    (recs.withColumn("day", F.to_date("ts")).withColumn("batch_id", F.lit(batch_id))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("day", "batch_id").parquet(folders.records))
+
+
 def _correct_earlier(spark: SparkSession, folders: ServiceFolders, batch_id: int, valid: DataFrame,
                      versions: DataFrame, payloads: DataFrame) -> None:
     """Re-score earlier records that this batch's updates may now cover.
 
     An update takes effect at its own time, so only records of the same key at
     or after the earliest update time of this batch can change model.  They are
-    found by key and time (one row per updated key, broadcast when few), scored
-    as of their time against the whole history, and written as this batch's
+    read from the event days at or after that time only (partition pruning),
+    matched by key (one row per updated key, broadcast when few), scored as of
+    their time against the whole history, and written as this batch's
     corrections; the newest row of a record wins when scores are consolidated.
     """
-    stored = {d for d in _list_dirs(spark, folders.records) if d.startswith("batch_id=")}
-    earlier = [f"{folders.records}/batch_id={i}" for i in range(batch_id) if f"batch_id={i}" in stored]
-    if not earlier:
+    if batch_id == 0 or not path_exists(spark, folders.records):
+        return
+    first = valid.agg(F.min("ts").alias("t")).first()["t"]
+    if first is None:
         return
     since = valid.groupBy("data_type").agg(F.min("ts").alias("_since"))
     if since.count() <= 1_000_000:
         since = F.broadcast(since)
-    candidates = (spark.read.parquet(*earlier).join(since, "data_type")
-                  .filter(F.col("ts") >= F.col("_since")).drop("_since"))
+    stored = (spark.read.parquet(folders.records)
+              .filter((F.col("batch_id") < F.lit(batch_id)) & (F.col("day") >= F.to_date(F.lit(first))))
+              .drop("day", "batch_id"))
+    candidates = stored.join(since, "data_type").filter(F.col("ts") >= F.col("_since")).drop("_since")
     assigned = asof_join(candidates, versions, by="data_type", left_time="ts", right_time="model_ts",
                          right_order=["model_partition", "model_offset"])
     fixed = score_with_models(assigned, payloads.dropDuplicates(["model_sha256", "model_type"]))
@@ -287,7 +303,7 @@ def score_batch(spark: SparkSession, batch: DataFrame, batch_id: int, folders: S
         _write_batch(scored.select(*SCORE_COLUMNS).observe(scored_obs, F.count(F.lit(1)).alias("scored")),
                      folders.scores, batch_id)
         if reconcile:
-            _write_batch(recs, folders.records, batch_id)
+            _store_records(recs, folders, batch_id)
             _correct_earlier(spark, folders, batch_id, valid, versions, payloads)
 
         kinds = {r["kind"]: r["n"] for r in batch.groupBy("kind").agg(F.count(F.lit(1)).alias("n")).collect()}

@@ -82,3 +82,13 @@ def test_scores_by_batch(run):
 def test_records_without_model_are_dropped(run):
     _, scores = run
     assert 1 not in scores and 2 not in scores and 7 not in scores
+
+
+def test_models_before_any_record(spark, tmp_path):
+    folders = ServiceFolders(str(tmp_path / "models-first"))
+    score_batch(spark, _batch(spark, [("A", 3)]), 0, folders)
+    score_batch(spark, _batch(spark, [("B", 8)]), 1, folders)
+    score_batch(spark, _batch(spark, [("r9", 9), ("r5", 5)]), 2, folders)
+    consolidate(spark, folders)
+    got = {r["offset"]: chr(r["model_offset"] - 100) for r in read_scores(spark, folders).collect()}
+    assert got == {9: "B", 5: "A"}
