@@ -207,6 +207,20 @@ def seed_registry(spark: SparkSession, folders: ServiceFolders, updates: DataFra
     registry.model_payloads(val).write.mode("overwrite").parquet(f"{folders.payloads}-upto/upto=0")
 
 
+_SCORES = T.StructType([
+    T.StructField("partition", T.IntegerType()), T.StructField("offset", T.LongType()),
+    T.StructField("ts", T.TimestampType()), T.StructField("data_type", T.StringType()),
+    T.StructField("model_partition", T.IntegerType()), T.StructField("model_offset", T.LongType()),
+    T.StructField("model_name", T.StringType()), T.StructField("score", T.DoubleType()),
+    T.StructField("batch_id", T.IntegerType())])
+
+_STORED_RECORDS = T.StructType(
+    [T.StructField("partition", T.IntegerType()), T.StructField("offset", T.LongType()),
+     T.StructField("ts", T.TimestampType()), T.StructField("data_type", T.StringType())]
+    + [T.StructField(c, T.DoubleType()) for c in FEATURES]
+    + [T.StructField("day", T.DateType()), T.StructField("batch_id", T.IntegerType())])
+
+
 def _store_records(recs: DataFrame, folders: ServiceFolders, batch_id: int) -> None:
     """Keep a batch's decoded records, partitioned by event day and batch.
 
@@ -238,7 +252,7 @@ def _correct_earlier(spark: SparkSession, folders: ServiceFolders, batch_id: int
     since = valid.groupBy("data_type").agg(F.min("ts").alias("_since"))
     if since.count() <= 1_000_000:
         since = F.broadcast(since)
-    stored = (spark.read.parquet(folders.records)
+    stored = (spark.read.schema(_STORED_RECORDS).parquet(folders.records)
               .filter((F.col("batch_id") < F.lit(batch_id)) & (F.col("day") >= F.to_date(F.lit(first))))
               .drop("day", "batch_id"))
     candidates = stored.join(since, "data_type").filter(F.col("ts") >= F.col("_since")).drop("_since")
@@ -250,10 +264,10 @@ def _correct_earlier(spark: SparkSession, folders: ServiceFolders, batch_id: int
 
 def consolidate(spark: SparkSession, folders: ServiceFolders) -> DataFrame:
     """Write ``final``: for each record, its newest row among scores and corrections."""
-    rows = spark.read.parquet(folders.scores).withColumn("_rank", F.col("batch_id") * 2)
+    rows = spark.read.schema(_SCORES).parquet(folders.scores).withColumn("_rank", F.col("batch_id") * 2)
     if path_exists(spark, folders.corrections):
-        rows = rows.unionByName(
-            spark.read.parquet(folders.corrections).withColumn("_rank", F.col("batch_id") * 2 + 1))
+        rows = rows.unionByName(spark.read.schema(_SCORES).parquet(folders.corrections)
+                                .withColumn("_rank", F.col("batch_id") * 2 + 1))
     newest = F.max_by(F.struct(*SCORE_COLUMNS), F.col("_rank"))
     final = rows.groupBy("partition", "offset").agg(newest.alias("r")).select("r.*")
     final.write.mode("overwrite").parquet(folders.final)
@@ -353,8 +367,8 @@ def score_stream(spark: SparkSession, records: TopicSource, models: TopicSource,
 def read_scores(spark: SparkSession, folders: ServiceFolders) -> DataFrame:
     """The service's scores: the consolidated table when there is one, else the live batches."""
     if path_exists(spark, folders.final):
-        return spark.read.parquet(folders.final).select(*SCORE_COLUMNS)
-    return spark.read.parquet(folders.scores).select(*SCORE_COLUMNS)
+        return spark.read.schema(_SCORES).parquet(folders.final).select(*SCORE_COLUMNS)
+    return spark.read.schema(_SCORES).parquet(folders.scores).select(*SCORE_COLUMNS)
 
 
 def read_metrics(spark: SparkSession, folders: ServiceFolders) -> DataFrame:

@@ -92,3 +92,11 @@ def test_models_before_any_record(spark, tmp_path):
     consolidate(spark, folders)
     got = {r["offset"]: chr(r["model_offset"] - 100) for r in read_scores(spark, folders).collect()}
     assert got == {9: "B", 5: "A"}
+
+
+def test_batches_without_records(spark, tmp_path):
+    folders = ServiceFolders(str(tmp_path / "models-only"))
+    score_batch(spark, _batch(spark, [("A", 3)]), 0, folders)
+    score_batch(spark, _batch(spark, [("B", 8)]), 1, folders)
+    consolidate(spark, folders)
+    assert read_scores(spark, folders).count() == 0
