@@ -12,6 +12,9 @@ Two designs, with the same results on the same input:
     reads only history of batches ``< n``, so a replayed batch sees the same
     models and replaces, never duplicates, its output.  Records are never
     shuffled for scoring; models reach the executors by a size-checked broadcast.
+    Decoded records are kept by event day, so when a model update arrives after
+    records it covers, those records are re-scored as corrections, and the run's
+    consolidated ``final`` table is the as-of result whatever the batch split.
 
 ``score_stream_keyed``
     One model per routing key in keyed state (``applyInPandasWithState``).
