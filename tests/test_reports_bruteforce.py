@@ -147,3 +147,38 @@ def test_score_drift_daily(spark, small, scored):
         shifts = got.loc[dt_key]["mean_shift"].to_numpy()
         assert math.isnan(shifts[0])
         assert np.allclose(shifts[1:], np.diff(means), equal_nan=True)
+
+
+def test_score_custom_against_plain_python(spark, small):
+    import pyarrow.parquet as pq
+
+    from decanter.functions.custom import EXAMPLE_FORMATS
+    from decanter.functions.models import admit, load_model, score_matrix
+    from decanter.functions.wire import WireError, decode_model
+    from replay import decoded_records
+
+    current = {}
+    seen = set()
+    for r in pq.read_table(f"{small}/model_messages.parquet").to_pylist():
+        key = (r["partition"], r["offset"])
+        if key in seen or r["value"] is None:
+            continue
+        seen.add(key)
+        try:
+            _, _, dt, mt, data, _ = decode_model(r["value"])
+        except WireError:
+            continue
+        if admit(mt, data, EXAMPLE_FORMATS)[0] != "ok":
+            continue
+        rank = (r["timestamp"], r["partition"], r["offset"])
+        if dt not in current or rank > current[dt][0]:
+            current[dt] = (rank, mt, data)
+    want = {}
+    for key, (dt, _, feats) in decoded_records(f"{small}/record_messages.parquet").items():
+        if dt in current and current[dt][1] in EXAMPLE_FORMATS:
+            _, mt, data = current[dt]
+            s = score_matrix(load_model(mt, data, EXAMPLE_FORMATS), np.array([feats]))[0][0]
+            want[key] = None if np.isnan(s) else round(float(s), 9)
+    got = {(r["partition"], r["offset"]): None if r["score"] is None else round(r["score"], 9)
+           for r in service.score_custom(spark, small).collect()}
+    assert got == want and len(got) > 0
