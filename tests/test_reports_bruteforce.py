@@ -149,17 +149,17 @@ def test_score_drift_daily(spark, small, scored):
         assert np.allclose(shifts[1:], np.diff(means), equal_nan=True)
 
 
-def test_score_custom_against_plain_python(spark, small):
+def _current_scores(folder, formats=None, only_formats=False):
+    """Plain-Python scores of each decoded record by its key's current model."""
     import pyarrow.parquet as pq
 
-    from decanter.functions.custom import EXAMPLE_FORMATS
     from decanter.functions.models import admit, load_model, score_matrix
     from decanter.functions.wire import WireError, decode_model
     from replay import decoded_records
 
     current = {}
     seen = set()
-    for r in pq.read_table(f"{small}/model_messages.parquet").to_pylist():
+    for r in pq.read_table(f"{folder}/model_messages.parquet").to_pylist():
         key = (r["partition"], r["offset"])
         if key in seen or r["value"] is None:
             continue
@@ -168,17 +168,38 @@ def test_score_custom_against_plain_python(spark, small):
             _, _, dt, mt, data, _ = decode_model(r["value"])
         except WireError:
             continue
-        if admit(mt, data, EXAMPLE_FORMATS)[0] != "ok":
+        if admit(mt, data, formats)[0] != "ok":
             continue
         rank = (r["timestamp"], r["partition"], r["offset"])
         if dt not in current or rank > current[dt][0]:
             current[dt] = (rank, mt, data)
     want = {}
-    for key, (dt, _, feats) in decoded_records(f"{small}/record_messages.parquet").items():
-        if dt in current and current[dt][1] in EXAMPLE_FORMATS:
-            _, mt, data = current[dt]
-            s = score_matrix(load_model(mt, data, EXAMPLE_FORMATS), np.array([feats]))[0][0]
-            want[key] = None if np.isnan(s) else round(float(s), 9)
-    got = {(r["partition"], r["offset"]): None if r["score"] is None else round(r["score"], 9)
-           for r in service.score_custom(spark, small).collect()}
+    models = {}
+    for key, (dt, _, feats) in decoded_records(f"{folder}/record_messages.parquet").items():
+        if dt not in current or (only_formats and current[dt][1] not in formats):
+            continue
+        rank, mt, data = current[dt]
+        if rank not in models:
+            models[rank] = load_model(mt, data, formats)
+        s = score_matrix(models[rank], np.array([feats]))[0][0]
+        want[key] = (rank[2], None if np.isnan(s) else round(float(s), 9))
+    return want
+
+
+def _got(df):
+    return {(r["partition"], r["offset"]): (r["model_offset"], None if r["score"] is None else round(r["score"], 9))
+            for r in df.collect()}
+
+
+def test_score_custom_against_plain_python(spark, small):
+    from decanter.functions.custom import EXAMPLE_FORMATS
+    want = _current_scores(small, EXAMPLE_FORMATS, only_formats=True)
+    got = _got(service.score_custom(spark, small))
     assert got == want and len(got) > 0
+
+
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_score_by_model_against_plain_python(spark, request, which):
+    folder = request.getfixturevalue(which)
+    got = _got(service.score_by_model(spark, folder))
+    assert got == _current_scores(folder)
