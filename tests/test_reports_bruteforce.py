@@ -203,3 +203,17 @@ def test_score_by_model_against_plain_python(spark, request, which):
     folder = request.getfixturevalue(which)
     got = _got(service.score_by_model(spark, folder))
     assert got == _current_scores(folder)
+
+
+def test_evaluate_models_metrics(spark, small):
+    lines = service.score_lines(service.record_lines(spark, small), service.validated(spark, small)).toPandas()
+    lines = lines[lines["quality"].notna()]
+    got = service.evaluate_models(spark, small).collect()
+    assert len(got) == 1
+    row = got[0]
+    scored = lines[lines["score"].notna()]
+    err = scored["score"] - scored["quality"]
+    assert row["n"] == len(scored)
+    assert _close(float(np.sqrt((err ** 2).mean())), row["rmse"])
+    assert _close(float(err.abs().mean()), row["mae"])
+    assert _close(float((scored["score"] == scored["quality"]).mean()), row["exact_share"])
