@@ -100,19 +100,28 @@ def key_mismatch_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
             .select("partition", "offset", "key", "data_type"))
 
 
-def hot_data_types(spark: SparkSession, tables_dir: str, top: int = 10) -> DataFrame:
-    """The routing keys with the most records (ties to the smaller key in UTF-8 byte order)."""
-    counts = S.records(spark, tables_dir).groupBy("data_type").agg(F.count(F.lit(1)).alias("records"))
+def rank_keys(recs: DataFrame, top: int = 10) -> DataFrame:
+    """The ``top`` routing keys by record count; ties go to the smaller key in UTF-8 byte order.
+
+    Spark compares strings by their UTF-8 bytes, so ``Wine`` < ``wine`` and
+    the NFC and NFD forms of a key are different keys.
+    """
+    counts = recs.groupBy("data_type").agg(F.count(F.lit(1)).alias("records"))
     total = counts.agg(F.sum("records").alias("total")).withColumn("_k", F.lit(1))
     ranked = counts.orderBy(F.col("records").desc(), F.col("data_type").asc()).limit(top)
     w = Window.orderBy(F.col("records").desc(), F.col("data_type").asc())
-    # The total is one row: attach it by a constant key to the ten ranked rows.
+    # The total is one row: attach it by a constant key to the ranked rows.
     return (ranked.withColumn("_k", F.lit(1)).join(F.broadcast(total), "_k")
             .withColumn("rank", F.row_number().over(w).cast("int"))
             .withColumn("share", F.col("records") / F.col("total"))
             .select("rank", "data_type", "records", "share"))
 
 
+def hot_data_types(spark: SparkSession, tables_dir: str, top: int = 10) -> DataFrame:
+    """The routing keys with the most records (ties to the smaller key in UTF-8 byte order)."""
+    return rank_keys(S.records(spark, tables_dir), top)
+
+
 def feature_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per routing key and feature: zeros, non-finite values, and range and mean of the rest.
 

@@ -100,3 +100,14 @@ def test_hot_keys_and_profile(spark, small):
     assert all(hot[i]["records"] >= hot[i + 1]["records"] for i in range(9))
     prof = reports.feature_profile(spark, small)
     assert prof.select("feature").distinct().count() == 11
+
+
+def test_rank_keys_breaks_ties_by_utf8_bytes(spark):
+    import unicodedata
+    nfc = unicodedata.normalize("NFC", "rosé")
+    nfd = unicodedata.normalize("NFD", "rosé")
+    keys = ["wine", "Wine", "wine ", nfc, nfd, "", "b"] * 2 + ["b"]
+    recs = spark.createDataFrame([(k,) for k in keys], "data_type string")
+    got = [(r["rank"], r["data_type"], r["records"]) for r in reports.rank_keys(recs, top=4).collect()]
+    tied = sorted({k for k in keys if k != "b"}, key=lambda k: k.encode("utf-8"))
+    assert got == [(1, "b", 3)] + [(i + 2, k, 2) for i, k in enumerate(tied[:3])]
