@@ -32,9 +32,9 @@ def durable(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def digest(identity: str, text: str) -> Column:
+def digest(docs: DataFrame, identity: str, text: str) -> Column:
     """Tells rows with the same id but another text apart."""
-    return F.xxhash64(F.col(identity), F.col(text))
+    return F.xxhash64(docs[identity], docs[text])
 
 
 def packed(docs: DataFrame, identity: str, text: str) -> DataFrame:
@@ -42,7 +42,7 @@ def packed(docs: DataFrame, identity: str, text: str) -> DataFrame:
     return docs.select(
         F.struct(*[docs[f"`{name}`"] for name in docs.columns]).alias("row"),
         docs[identity].alias("key"),
-        digest(identity, text).alias("digest"),
+        digest(docs, identity, text).alias("digest"),
         F.coalesce(docs[text], F.lit("")).alias("text"),
     )
 

@@ -62,7 +62,7 @@ def near_pairs(left: np.ndarray, right: np.ndarray, radius: int = RADIUS) -> Ite
     """Index pairs of uint64 fingerprints with at most radius differing bits, in portions."""
     bits = np.unpackbits(right.astype("<u8").view("u1").reshape(-1, 8), axis=1, bitorder="little")
     bits = np.pad(bits, ((0, -len(right) % 64), (0, 0)))
-    planes = np.packbits(bits.T, axis=1, bitorder="little").view("<u8")  # one row for each bit
+    planes = np.ascontiguousarray(np.packbits(bits.T, axis=1, bitorder="little")).view("<u8")  # one row for each bit
     words, size = planes.shape[1], radius.bit_length()
     for at in range(0, len(left), 512):
         some = left[at : at + 512].astype("u8")
