@@ -1,15 +1,15 @@
 """Remove passages that occur earlier in the corpus.
 
-A text is cut into lines: at line breaks, after sentences, and after WRAP words,
-so that a shared passage has the same lines wherever it stands.  Windows of three
-consecutive lines are hashed and counted over all documents.  Of a repeated window
-only the first occurrence, by document id and position, stays; the positions that
-later occurrences cover are merged and cut from the text.
-
-Windows of fewer than MIN_CHARS characters are left alone: a few short common
-words repeat by chance.  Defined results: a null or empty text stays as it is; a
-text of one or two lines is one window; rows that repeat a document's id and text
-count as one occurrence and all get the same text; other columns stay.
+A text is cut into lines where its own words say so: after LINE characters or more, at
+the next word that ends in one of ENDS.  So a shared passage soon has the same lines
+wherever it stands, even in the middle of a sentence.  Windows of three consecutive
+lines are hashed and counted over all documents.  Of a repeated window only the first
+occurrence, by document id and position, stays; the positions that later occurrences
+cover are merged and cut from the text.
+
+Defined results: a text under MIN_CHARS characters, empty or null stays as it is; a text
+of one or two lines is one window; rows that repeat an id count as one document, so what
+the first of them keeps, all keep; other columns stay.
 """
 
 from __future__ import annotations
@@ -17,36 +17,32 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from decanter.llm.shared import durable, packed, same_document, table, with_text
-
-WINDOW, WRAP, MIN_CHARS = 3, 12, 64
-
+from decanter.llm.shared import digest, durable, packed, same_document, table, with_text
 
-def _line(wrap: int) -> str:
-    """Up to wrap words of one physical line, ending early after a sentence."""
-    return r"((?:\S*[^\s.!?][^\S\n]+){0,%d}\S+)\s*" % (wrap - 1)
+WINDOW, LINE, MIN_CHARS = 3, 20, 64
+#: Punctuation, and letters that end about every fifth word in languages with Latin letters.
+ENDS = ".!?,;:dgloxyz"
+_LINE = rf"(?s)(.{{{LINE},}}?[{ENDS}](?!\S)|.+)\s*"
 
 
-def line_windows(docs: DataFrame, identity: str, text: str, min_chars: int = MIN_CHARS) -> DataFrame:
+def line_windows(docs: DataFrame, identity: str, text: str) -> DataFrame:
     """Rows (hash, key, digest, at) for each window of consecutive lines."""
-    lines = F.regexp_extract_all(docs[text], F.lit(_line(WRAP)), F.lit(1))
-    cut = docs.select(docs[identity].alias("key"), F.xxhash64(docs[identity], docs[text]).alias("digest"),
-                      lines.alias("lines"))
-    starts = F.sequence(F.lit(1), F.greatest(F.size("lines") - WINDOW + 1, F.lit(1)))
-    hashes = F.transform(starts, lambda i: F.array_join(F.slice("lines", i, WINDOW), " "))
-    hashes = F.transform(hashes, lambda w: F.when(F.length(w) >= min_chars, F.xxhash64(w)))
-    each = cut.where(F.size("lines") > 0).select("key", "digest", F.posexplode(hashes).alias("at", "hash"))
-    return each.where(F.col("hash").isNotNull())
+    long = docs.select(docs[identity].alias("key"), digest(docs, identity, text).alias("digest"),
+                       docs[text].alias("text")).where(F.length("text") >= MIN_CHARS)
+    hashed = long.select("key", "digest", F.transform(
+        F.regexp_extract_all("text", F.lit(_LINE), F.lit(1)), lambda line: F.xxhash64(line)).alias("lines"))
+    windows = F.transform("lines", lambda line, i: F.xxhash64(line, *(F.get("lines", i + k) for k in range(1, WINDOW))))
+    full = F.slice(windows, 1, F.greatest(F.size("lines") - WINDOW + 1, F.lit(1)))
+    return hashed.select("key", "digest", F.posexplode(full).alias("at", "hash"))
 
 
-def repeated_lines(docs: DataFrame, identity: str = "doc_id", text: str = "text",
-                   min_chars: int = MIN_CHARS) -> DataFrame:
+def repeated_lines(docs: DataFrame, identity: str = "doc_id", text: str = "text") -> DataFrame:
     """Rows (key, digest, covered): the positions of the lines to cut from each document."""
-    windows = line_windows(docs, identity, text, min_chars)
-    place = F.struct("key", "digest", "at")
-    counted = windows.groupBy("hash").agg(F.min(place).alias("first"), F.max(place).alias("last"))
+    windows = line_windows(docs, identity, text)
+    place = F.struct("key", "at")
+    counted = windows.groupBy("hash").agg(F.min(place).alias("first"), F.count("*").alias("n"))
     # Kept apart so that the join below exchanges both sides and can split a frequent window.
-    repeated = durable(counted.where(F.col("first") != F.col("last")).select("hash", "first"))
+    repeated = durable(counted.where("n > 1").select("hash", "first"))
     later = windows.join(repeated, "hash").where(place != F.col("first"))
     return later.groupBy("key", "digest").agg(F.collect_set("at").alias("starts")).select(
         "key", "digest", F.array_distinct(F.flatten(F.transform(
@@ -54,13 +50,13 @@ def repeated_lines(docs: DataFrame, identity: str = "doc_id", text: str = "text"
 
 
 def drop_repeated_lines(docs: DataFrame, identity: str = "doc_id", text: str = "text",
-                        min_chars: int = MIN_CHARS, count: str | None = None) -> DataFrame:
+                        count: str | None = None) -> DataFrame:
     """docs without the lines of earlier passages; count names a column for the lines cut."""
-    covered = repeated_lines(docs, identity, text, min_chars)
+    covered = repeated_lines(docs, identity, text)
     rows = packed(docs, identity, text)
     joined = rows.join(covered, same_document(rows, covered), "left")
     joined = joined.withColumn("lines", F.when(F.col("covered").isNotNull(), F.regexp_extract_all(
-        "text", F.lit(_line(WRAP)), F.lit(0))))
+        "text", F.lit(_LINE), F.lit(0))))
     kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "covered")
     left = F.array_join(F.transform(kept, lambda i: F.get("lines", i)), "")
     columns = with_text(docs.columns, text, F.col("covered").isNotNull(), left)
