@@ -16,7 +16,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from decanter.llm.shared import LOWER, UPPER, packed, same_document, table
+from decanter.llm.shared import LOWER, UPPER, digest, packed, same_document, table, with_text
 
 #: Consecutive words that make a match.
 WINDOW = 10
@@ -66,7 +66,7 @@ def occurrences(docs: DataFrame, benchmark: DataFrame, identity: str = "doc_id",
                 window: int = WINDOW, broadcast_windows: int = BROADCAST_WINDOWS) -> DataFrame:
     """Per document: key, digest, n_words, copies (equal rows), covered (word positions), items."""
     known = windows(benchmark, window).persist()
-    texts = docs.select(docs[identity].alias("key"), F.xxhash64(docs[identity], docs[text]).alias("digest"),
+    texts = docs.select(docs[identity].alias("key"), digest(docs, identity, text).alias("digest"),
                         words(F.coalesce(docs[text], F.lit(""))).alias("words"))
     texts = texts.withColumn("n_words", F.size("words"))
     # One row for each length of window: at most `window` rows.
@@ -109,12 +109,10 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, identity: str = "do
 def remove_spans(docs: DataFrame, benchmark: DataFrame, identity: str = "doc_id", text: str = "text",
                  **options) -> DataFrame:
     """All documents, with the words of benchmark passages cut out of their texts."""
-    from decanter.llm.shared import with_text
-
     found = occurrences(docs, benchmark, identity, text, **options).where(F.size("covered") > 0)
     rows = packed(docs, identity, text)
     joined = rows.join(found, same_document(rows, found), "left")
-    joined = joined.withColumn("parts", F.regexp_extract_all(rows["text"], F.lit(WORD_AND_REST), F.lit(0)))
+    joined = joined.withColumn("parts", F.regexp_extract_all(rows["row"].getField(text), F.lit(WORD_AND_REST), F.lit(0)))
     kept = F.array_except(F.sequence(F.lit(0), F.size("parts") - 1), "covered")
     cut = F.array_join(F.transform(kept, lambda i: F.get("parts", i)), "")
     return joined.select(*with_text(docs.columns, text, F.col("covered").isNotNull(), cut))

@@ -56,7 +56,7 @@ def drop_repeated_lines(docs: DataFrame, identity: str = "doc_id", text: str = "
     rows = packed(docs, identity, text)
     joined = rows.join(covered, same_document(rows, covered), "left")
     joined = joined.withColumn("lines", F.when(F.col("covered").isNotNull(), F.regexp_extract_all(
-        "text", F.lit(_LINE), F.lit(0))))
+        F.col("row").getField(text), F.lit(_LINE), F.lit(0))))
     kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "covered")
     left = F.array_join(F.transform(kept, lambda i: F.get("lines", i)), "")
     columns = with_text(docs.columns, text, F.col("covered").isNotNull(), left)

@@ -38,12 +38,11 @@ def digest(docs: DataFrame, identity: str, text: str) -> Column:
 
 
 def packed(docs: DataFrame, identity: str, text: str) -> DataFrame:
-    """Rows as (row, key, digest, text): whatever columns docs has, no name can clash."""
+    """Rows as (row, key, digest): whatever columns docs has, no name can clash."""
     return docs.select(
         F.struct(*[docs[f"`{name}`"] for name in docs.columns]).alias("row"),
         docs[identity].alias("key"),
         digest(docs, identity, text).alias("digest"),
-        F.coalesce(docs[text], F.lit("")).alias("text"),
     )
 
 
