@@ -4,7 +4,8 @@ The tree is fitted on a bounded sample; every vector then goes to the leaf it re
 A query visits leaves best bin first: a priority queue holds the branches passed by,
 nearest centre on top.  How many leaves it takes is measured: CALIBRATION queries are
 compared with all vectors, and visits widen until RECALL of their true neighbours lie
-in visited leaves.
+in visited leaves.  The sample's own vectors in those leaves tell how far away the last
+neighbour can be at most, so that a leaf returns few candidates that others beat.
 
 Distances are Euclidean, in double precision.  Defined results: vectors that are null,
 all zero, of an unusual length, or hold a null or a number that isn't finite take no
@@ -36,6 +37,8 @@ LEAF = 100
 CALIBRATION, RECALL = 100, 0.97
 #: Neighbouring leaves that are searched in one step, and its number of vectors at most.
 CELL, VECTORS = 8, 50_000
+#: Queries whose visits one task plans.
+QUERIES = 100
 
 
 @dataclass
@@ -125,6 +128,7 @@ def _search_cell(asked: pd.DataFrame, rows: pd.DataFrame, count: int) -> pd.Data
             near = size - 2 * own @ vectors.T
             near[~visited[at : at + 64][:, leaf % CELL] | (ids == query[:, None])] = np.inf
             last = np.partition(near, min(count, len(ids)) - 1, axis=1)[:, min(count, len(ids)) - 1]
+            last = np.minimum(last, asked["bound"].to_numpy()[at : at + 64])
             # The product rounds; what could be among the nearest is measured exactly.
             i, j = np.nonzero((near <= last[:, None] + 1e-9 * size) & np.isfinite(near))
             exact = np.concatenate([np.sqrt(((own[i[k : k + 65536]] - vectors[j[k : k + 65536]]) ** 2).sum(axis=1))
@@ -136,27 +140,45 @@ def _search_cell(asked: pd.DataFrame, rows: pd.DataFrame, count: int) -> pd.Data
     return pd.concat(found) if found else pd.DataFrame({"query": [], "id": [], "leaf": [], "score": []})
 
 
-def search(rows: DataFrame, queries: DataFrame, tree: Tree, visits: int, parts: dict[int, int], count: int) -> DataFrame:
+@dataclass
+class Sample:
+    """The vectors that the tree was fitted on, and their leaves."""
+
+    ids: np.ndarray
+    vectors: np.ndarray
+    leaves: np.ndarray
+
+    def bound(self, query: int, vector: np.ndarray, visited: list[int], count: int) -> float:
+        """A square distance within which count vectors of the visited leaves lie."""
+        own = np.isin(self.leaves, visited) & (self.ids != query)
+        if own.sum() < count:
+            return float("inf")
+        away = ((self.vectors[own] - vector) ** 2).sum(axis=1)
+        return float(np.partition(away, count - 1)[count - 1])
+
+
+def search(rows: DataFrame, queries: DataFrame, tree: Tree, sample: Sample, visits: int, parts: dict[int, int],
+           count: int) -> DataFrame:
     """Rows (query, rank, id, leaf, score): the nearest of each query in its first `visits` leaves.
 
     rows has the columns id, vector, leaf, cell and part; parts says into how many parts
     large cells are cut.
     """
-    shared = queries.sparkSession.sparkContext.broadcast((tree, parts))  # from SAMPLE vectors at most
+    shared = queries.sparkSession.sparkContext.broadcast((tree, sample, parts))  # SAMPLE vectors at most
 
     def send(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tree, parts = shared.value
+        tree, sample, parts = shared.value
         for batch in batches:
-            out = []
             for query, vector in zip(batch["id"], batch["vector"]):
-                cells: dict[int, list[int]] = {}
-                for leaf in islice(tree.visits(np.asarray(vector, "f8")), visits):
+                visited = list(islice(tree.visits(vector), visits))
+                bound, cells = sample.bound(query, vector, visited, count), {}
+                for leaf in visited:
                     cells.setdefault(leaf // CELL, []).append(leaf)
-                out += [(query, vector, leaves, cell, part) for cell, leaves in cells.items() for part in range(parts.get(cell, 0))]
-            yield pd.DataFrame(out, columns=["query", "vector", "leaves", "cell", "part"])
+                out = [(query, vector, bound, own, cell, part) for cell, own in cells.items() for part in range(parts.get(cell, 0))]
+                yield pd.DataFrame(out, columns=["query", "vector", "bound", "leaves", "cell", "part"])
 
     sent = queries.select("id", "vector").mapInPandas(
-        send, "query long, vector array<double>, leaves array<long>, cell long, part long")
+        send, "query long, vector array<double>, bound double, leaves array<long>, cell long, part long")
     near = sent.groupBy("cell", "part").cogroup(rows.groupBy("cell", "part")).applyInPandas(
         lambda asked, own: _search_cell(asked, own, count), "query long, id long, leaf long, score double")
     order = Window.partitionBy("query").orderBy("score", "id")
@@ -175,7 +197,10 @@ def nearest(vectors: DataFrame, queries: Column, identity: str = "vec_id", vecto
     rows, total = rows.where(F.size("vector") == sizes[0]["size"]), sizes[0]["count"]
     place = F.pmod(F.xxhash64("id"), F.lit(1 << 30))
     chosen = rows.where(place <= int((1 << 30) * min(1, sample / total)))
-    tree, leaves = fit(_matrix(chosen.select("vector").toPandas()["vector"])) if not chosen.isEmpty() else (Tree(leaf=0), 1)
+    taken = chosen.select("id", "vector").toPandas()
+    matrix = _matrix(taken["vector"]) if len(taken) else np.zeros((0, sizes[0]["size"]))
+    tree, leaves = fit(matrix)
+    fitted = Sample(taken["id"].to_numpy("int64"), matrix, tree.leaves_of(matrix))
     shared = spark.sparkContext.broadcast(tree)
 
     def place_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -193,14 +218,15 @@ def nearest(vectors: DataFrame, queries: Column, identity: str = "vec_id", vecto
     dealt = placed.join(F.broadcast(known), "cell").select(
         "id", "vector", "leaf", "cell", F.pmod(F.xxhash64("id"), F.col("parts")).alias("part"))
     asked = durable(placed.where("asks").select("id", "vector").dropDuplicates(["id"]))
+    asked = asked.repartition(1 + asked.count() // QUERIES, "id")
     tried = durable(asked.orderBy(F.xxhash64("id"), "id").limit(CALIBRATION))
-    truth = search(dealt, tried, tree, leaves, parts, count).select("query", "leaf").toPandas()
+    truth = search(dealt, tried, tree, fitted, leaves, parts, count).select("query", "leaf").toPandas()
     visits = leaves
     if len(truth):
         ranks = {row["id"]: {leaf: i for i, leaf in enumerate(tree.visits(np.asarray(row["vector"])))} for row in tried.collect()}
         needed = np.sort([ranks[query][leaf] + 1 for query, leaf in zip(truth["query"], truth["leaf"])])
         visits = int(needed[min(len(needed) - 1, int(np.ceil(recall * len(needed))) - 1)])
-    found = search(dealt, asked, tree, visits, parts, count)
+    found = search(dealt, asked, tree, fitted, visits, parts, count)
     return found.select(F.col("query").alias("query_id"), F.col("rank").cast("int").alias("rank"),
                         F.col("id").alias("vec_id"), "score")
 
