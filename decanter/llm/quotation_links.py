@@ -76,14 +76,15 @@ def roots(links: DataFrame) -> DataFrame:
 
     A parent is always earlier than its reply, so there are no cycles.
     """
-    up = durable(links.select("id", F.col("parent").alias("root"), F.lit(1).alias("depth")))
-    while True:
+    up = durable(links.select("id", F.col("parent").alias("root"), F.lit(1).alias("depth"), F.lit(True).alias("moves")))
+    while not up.where("moves").isEmpty():
         above = up.select(F.col("id").alias("root"), F.col("root").alias("next"), F.col("depth").alias("more"))
-        up = durable(up.join(above, "root", "left").select(
+        # Only messages that haven't reached their first one look further.
+        on = up.where("moves").join(above, "root", "left").select(
             "id", F.coalesce("next", "root").alias("root"),
-            (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"), F.col("next").isNotNull().alias("moved")))
-        if not up.where("moved").limit(1).count():
-            return up.select("id", "root", "depth")
+            (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"), F.col("next").isNotNull().alias("moves"))
+        up = durable(up.where("not moves").unionByName(on))
+    return up.select("id", "root", "depth")
 
 
 def conversations(messages: DataFrame, identity: str = "message_id", text: str = "text") -> DataFrame:
