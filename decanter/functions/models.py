@@ -55,7 +55,7 @@ def admit(model_type: int | None, data: bytes | None,
     try:
         model = load_model(model_type, data, formats)
     except ModelLoadError as exc:
-        return "load_failed", None, str(exc)[:500], None
+        return "load_failed", None, str(exc), None
     except RecursionError:
         return "load_failed", None, "model nesting too deep", None
     info = {

@@ -24,10 +24,11 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 BROADCAST_ROWS = 500_000  # bucket-table rows we accept to broadcast (~100 bytes each)
+FEW_VERSIONS = 8  # keys with more get time buckets of their own width when the table isn't broadcast
 _MICROS = 1_000_000
 
 
@@ -38,20 +39,29 @@ class BucketPlan:
     hi: int
     broadcast: bool
     bound_rows: int
+    t0: int = 0
+    t1: int = 0
+    widths: DataFrame | None = None  # beyond the budget: keys with many versions and their bucket width
 
 
 def _floor_div(col, width):
-    return ((col - F.pmod(col, F.lit(width))) / F.lit(width)).cast("long")
+    width = F.lit(width)
+    return ((col - F.pmod(col, width)) / width).cast("long")
 
 
 def _ceil_div(col, width):
-    return _floor_div(col + F.lit(width - 1), width)
+    return _floor_div(col + F.lit(width) - 1, width)
 
 
 def plan_buckets(right: DataFrame, by: list[str], right_time: str,
                  bucket_seconds: float | None = None,
                  broadcast_rows: int = BROADCAST_ROWS) -> BucketPlan:
-    """Choose the bucket width from the right side's statistics (one small aggregate)."""
+    """Choose the bucket width from the right side's statistics (one small aggregate).
+
+    One width serves all keys while every key's buckets fit the broadcast budget.
+    Beyond it, keys with few versions have one bucket, and each other key gets a width
+    of about one version per bucket, so a record still meets only a few of them.
+    """
     t_us = F.unix_micros(right_time)
     per_key = right.groupBy(*by).agg(F.count(F.lit(1)).alias("n"), F.min(t_us).alias("t0"), F.max(t_us).alias("t1"))
     stats = per_key.agg(F.count(F.lit(1)).alias("keys"), F.max("n").alias("hot"), F.sum("n").alias("rows"),
@@ -71,11 +81,16 @@ def plan_buckets(right: DataFrame, by: list[str], right_time: str,
     lo = (t0 // width) - 1
     hi = (t1 // width) + 1
     bound = n_keys * (hi - lo + 1) + rows
-    return BucketPlan(width, lo, hi, bound <= broadcast_rows, bound)
+    if bound <= broadcast_rows or bucket_seconds:
+        return BucketPlan(width, lo, hi, bound <= broadcast_rows, bound, t0, t1)
+    width = width_span + 1
+    widths = per_key.where(F.col("n") > FEW_VERSIONS).select(
+        *by, F.greatest(F.lit(_MICROS), F.ceil(F.lit(width_span) / F.col("n"))).cast("long").alias("_w"))
+    return BucketPlan(width, (t0 // width) - 1, (t1 // width) + 1, False, bound, t0, t1, widths)
 
 
 def with_next_time(right: DataFrame, by: list[str], right_time: str, right_order: list[str],
-                   width_us: int, out: str = "valid_to") -> DataFrame:
+                   width_us: int | Column, out: str = "valid_to") -> DataFrame:
     """Add ``out``: the time of the next row of the same key in (time, order) order.
 
     A window over a whole key would put a hot key's rows in one task.  Rows are
@@ -120,6 +135,10 @@ def asof_join(
     if plan is None:
         plan = plan_buckets(right, by, right_time, bucket_seconds, broadcast_rows)
     width, lo, hi = plan.width_us, plan.lo, plan.hi
+    if plan.widths is not None:
+        left, right = (side.join(plan.widths, by, "left").select(*side.columns, "_w") for side in (left, right))
+        width = F.coalesce(F.col("_w"), F.lit(width))
+        lo, hi = _floor_div(F.lit(plan.t0), width) - 1, _floor_div(F.lit(plan.t1), width) + 1
 
     def clamp(b):
         return F.least(F.greatest(b, F.lit(lo)), F.lit(hi))
@@ -128,7 +147,7 @@ def asof_join(
                 .withColumn("_from_us", F.unix_micros(right_time))
                 .withColumn("_to_us", F.unix_micros("valid_to")))
     own = versions.withColumn("_b", clamp(_floor_div(F.col("_from_us"), width)))
-    first = F.greatest(_floor_div(F.col("_from_us"), width) + 1, F.lit(lo + 1))
+    first = F.greatest(_floor_div(F.col("_from_us"), width) + 1, F.lit(lo) + 1)
     last = F.when(F.col("_to_us").isNull(), F.lit(hi)).otherwise(
         F.least(_ceil_div(F.col("_to_us"), width) - 1, F.lit(hi)))
     carry = (versions
@@ -137,19 +156,21 @@ def asof_join(
              .filter(F.col("_first") <= F.col("_last"))
              .withColumn("_b", F.explode(F.sequence("_first", "_last")))
              .drop("_first", "_last"))
-    table = own.unionByName(carry).drop("_to_us")
+    table = own.unionByName(carry).drop("_to_us", "_w")
 
-    probe = left.withColumn("_lb", clamp(_floor_div(F.unix_micros(left_time), width)))
+    probe = left.withColumn("_lb", clamp(_floor_div(F.unix_micros(left_time), width))).drop("_w")
+    keys = {k: f"_by_{k}" for k in by}
+    table = table.withColumnsRenamed(keys)
     if plan.broadcast:
         table = F.broadcast(table)
-    cond = [probe[k] == table[k] for k in by]
-    cond += [probe["_lb"] == table["_b"],
-             probe[left_time] >= table[right_time],
-             table["valid_to"].isNull() | (probe[left_time] < table["valid_to"])]
+    cond = [F.col(k) == F.col(own) for k, own in keys.items()]
+    cond += [F.col("_lb") == F.col("_b"),
+             F.col(left_time) >= F.col(right_time),
+             F.col("valid_to").isNull() | (F.col(left_time) < F.col("valid_to"))]
     cond_all = cond[0]
     for c in cond[1:]:
         cond_all = cond_all & c
     if how == "left_anti":
         return probe.join(table, cond_all, "left_anti").drop("_lb")
     joined = probe.join(table, cond_all, how)
-    return joined.drop(*[table[k] for k in by]).drop("_lb", "_b", "_from_us")
+    return joined.drop(*keys.values(), "_lb", "_b", "_from_us")

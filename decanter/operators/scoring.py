@@ -142,26 +142,28 @@ def _model_broadcast(spark, payloads: DataFrame, shas: frozenset):
 
 def _score_cogrouped(df, payloads, features, sha_col, type_col, with_proba, out_schema, formats=None):
     counts = (df.groupBy(sha_col).agg(F.count(F.lit(1)).alias("_n"))
-              .withColumn("_salts", F.greatest(F.lit(1), F.ceil(F.col("_n") / F.lit(ROWS_PER_GROUP))).cast("int")))
+              .withColumn("_salts", F.greatest(F.lit(1), F.ceil(F.col("_n") / F.lit(ROWS_PER_GROUP))).cast("long")))
     salted = (df.join(counts.select(sha_col, "_salts"), sha_col, "left")
-              .withColumn("_salt", F.pmod(F.xxhash64(*df.columns), F.coalesce(F.col("_salts"), F.lit(1))))
+              .withColumn("_salt", F.pmod(F.xxhash64(*df.columns), F.coalesce(F.col("_salts"), F.lit(1).cast("long"))))
               .drop("_salts"))
     models = (payloads.withColumnRenamed("model_sha256", sha_col).join(counts.select(sha_col, "_salts"), sha_col)
-              .withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_salts") - 1)))
+              .withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_salts") - 1)))
               .select(sha_col, "_salt", "data"))
     names = [f.name for f in out_schema.fields]
 
     def score_group(recs: pd.DataFrame, mods: pd.DataFrame) -> pd.DataFrame:
         if recs.empty:
-            return pd.DataFrame({c: [] for c in names})
+            return pd.DataFrame({c: pd.Series(dtype=object) for c in names})
         data = bytes(mods["data"].iloc[0]) if len(mods) else None
+        if data is None and recs[sha_col].iloc[0] is not None:
+            raise ValueError(f"no model bytes for {recs[sha_col].iloc[0]}")
         x = recs[features].to_numpy(dtype=np.float64, na_value=np.nan)
         shas = recs[sha_col].tolist()
         types = recs[type_col].tolist()
         score, proba = _score_rows(x, shas if data is not None else [None] * len(shas), types,
                                    lambda s: data, with_proba, formats)
         out = recs.drop(columns=["_salt"]).copy()
-        out["score"] = np.where(np.isnan(score), None, score)
+        out["score"] = score  # NaN becomes null
         if with_proba:
             out["probabilities"] = proba
         return out[names]

@@ -216,17 +216,15 @@ def duplicate_model_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
         .filter(F.col("messages") >= 2))
 
 
-def distinct_keys_approx(spark: SparkSession, tables_dir: str, rsd: float = 0.005) -> DataFrame:
-    """Estimated distinct routing keys per UTC day of record time.
+def distinct_keys_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct routing keys per UTC day of record time.
 
-    A mergeable HyperLogLog++ sketch per day, combined across tasks without
-    collecting keys.  At this precision small counts are exact (linear
-    counting) and large ones are within about 1%.  The empty routing key counts
-    as a key of its own.
+    Records are first reduced to one row per day and key, before and after the
+    exchange, so the count is exact at the price of a sketch.  The empty routing
+    key counts as a key of its own.
     """
-    recs = S.records(spark, tables_dir)
-    return (recs.groupBy(F.date_trunc("day", "ts").alias("day"))
-            .agg(F.approx_count_distinct("data_type", rsd).alias("keys")))
+    pairs = S.records(spark, tables_dir).select(F.date_trunc("day", "ts").alias("day"), "data_type").distinct()
+    return pairs.groupBy("day").agg(F.count("data_type").alias("keys"))
 
 
 def score_quantiles(spark: SparkSession, tables_dir: str, accuracy: int = 10_000) -> DataFrame:

@@ -7,6 +7,7 @@ A topic dump has one row per delivered message with Kafka's own columns
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -61,7 +62,8 @@ def read_topic_stream(
 
     ``fmt="kafka"`` subscribes to ``topic`` on ``bootstrap_servers``; the read
     position is kept in the query's own checkpoint, so each query (and each
-    topic) has its own consumer position.  ``fmt="parquet"`` streams a folder of
+    topic) has its own consumer position.  A query stops if offsets expired before
+    it read them, unless ``options`` has ``failOnDataLoss`` false.  ``fmt="parquet"`` streams a folder of
     topic-dump files (``file_glob`` picks some file names of the folder); files
     are taken in arrival order, each once.
     """
@@ -69,8 +71,7 @@ def read_topic_stream(
         reader = (spark.readStream.format("kafka")
                   .option("kafka.bootstrap.servers", bootstrap_servers)
                   .option("subscribe", topic)
-                  .option("startingOffsets", "earliest")
-                  .option("failOnDataLoss", "false"))
+                  .option("startingOffsets", "earliest"))
         if max_offsets_per_trigger:
             reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
         for k, v in (options or {}).items():
@@ -109,8 +110,8 @@ def write_messages(
     """Publish ``key, value`` (and ``headers`` when present) messages to a topic named ``target``.
 
     To Kafka, each write waits for acknowledgement by all in-sync replicas
-    (``acks=all``) and retries.  To a folder, the topic's columns are written with
-    ``topic`` set to the target name and offsets assigned per Spark partition;
+    (``acks=all``) and retries.  To a folder, the topic's columns are added with
+    ``topic`` set to the target name and offsets after those that the folder holds;
     the write commits atomically, so a failed job leaves nothing half written.
     Empty values are written as empty, never dropped.
     """
@@ -127,6 +128,18 @@ def write_messages(
     out = (messages.select(*cols)
            .withColumn("topic", F.lit(target))
            .withColumn("partition", F.spark_partition_id())
-           .withColumn("offset", F.monotonically_increasing_id())
+           .withColumn("offset", F.monotonically_increasing_id() + F.lit(_next_offset(messages.sparkSession, path, fmt)))
            .withColumn("timestamp", F.current_timestamp()))
-    out.write.mode("overwrite").format(fmt).save(path)
+    out.write.mode("append").format(fmt).save(path)
+
+
+def _next_offset(spark: SparkSession, path: str, fmt: str) -> int:
+    """The first offset after all that a topic folder holds; 0 for a new one."""
+    try:
+        held = spark.read.schema("offset long").format(fmt).load(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return 0
+    last = held.agg(F.max("offset")).first()[0]
+    return 0 if last is None else last + 1

@@ -2,6 +2,8 @@
 
 import math
 
+import pytest
+
 from decanter.operators import registry
 from decanter.operators.asof import asof_join
 from decanter.operators.scoring import score_with_models
@@ -39,6 +41,29 @@ def test_shuffled_asof_and_cogrouped_scoring(spark, odd):
     assert fast == slow and len(fast) > 0
 
 
+def test_cogrouped_scores_over_many_partitions(spark, small):
+    """Records and models of one key meet although nothing merges small partitions."""
+    fast = service.score_asof(spark, small)
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(key, "false")
+    try:
+        val = service.validated(spark, small)
+        assigned = asof_join(service.records(spark, small), service.version_table(val), by="data_type", left_time="ts",
+                             right_time="model_ts", right_order=["model_partition", "model_offset"])
+        slow = _scores(score_with_models(assigned, registry.model_payloads(val), broadcast_bytes=0))
+    finally:
+        spark.conf.unset(key)
+    assert slow == _scores(fast)
+
+
+def test_a_model_without_bytes_is_an_error(spark, small):
+    val = service.validated(spark, small)
+    assigned = service.assign_current(service.records(spark, small), val)
+    none = registry.model_payloads(val).limit(0)
+    with pytest.raises(Exception, match="no model bytes"):
+        score_with_models(assigned, none, broadcast_bytes=-1).collect()
+
+
 def test_cogrouped_probabilities(spark, small):
     val = service.validated(spark, small)
     assigned = service.assign_current(service.records(spark, small), val).filter("classifier")

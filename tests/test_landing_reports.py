@@ -111,3 +111,13 @@ def test_rank_keys_breaks_ties_by_utf8_bytes(spark):
     got = [(r["rank"], r["data_type"], r["records"]) for r in reports.rank_keys(recs, top=4).collect()]
     tied = sorted({k for k in keys if k != "b"}, key=lambda k: k.encode("utf-8"))
     assert got == [(1, "b", 3)] + [(i + 2, k, 2) for i, k in enumerate(tied[:3])]
+
+
+def test_publishing_twice_keeps_both(spark, tmp_path):
+    from decanter.sources.topics import write_messages
+
+    messages = spark.createDataFrame([(b"k", b"1"), (None, b"")], "key binary, value binary")
+    for _ in range(2):
+        write_messages(messages, "topic", path=str(tmp_path / "topic"))
+    rows = spark.read.parquet(str(tmp_path / "topic")).collect()
+    assert len(rows) == 4 and len({r["offset"] for r in rows}) == 4

@@ -162,3 +162,14 @@ def test_pmml_rejects_two_models():
     doc = LIN_A.replace(b"</PMML>", LIN_A[LIN_A.index(b"<RegressionModel"):LIN_A.index(b"</PMML>")] + b"</PMML>")
     with pytest.raises(ModelLoadError):
         load_pmml(doc)
+
+
+def test_document_types_are_refused_in_any_encoding():
+    # Documents made up for the test.
+    plain = LIN_A.decode()
+    declared = '<!DOCTYPE PMML [<!ENTITY e "3">]>' + plain
+    for data in (declared.encode(), ('<?xml version="1.0" encoding="UTF-16"?>' + declared).encode("utf-16")):
+        assert admit(1, data)[0] == "load_failed"
+    described = plain.replace("</MiningSchema>", "</MiningSchema><ModelStats/>").replace(
+        "<DataDictionary>", "<!-- no <!DOCTYPE here --><DataDictionary>")
+    assert admit(1, described.encode())[0] == "ok"
