@@ -20,9 +20,11 @@ from pyspark.sql import functions as F
 from decanter.llm.shared import digest, durable, packed, same_document, table, with_text
 
 WINDOW, LINE, MIN_CHARS = 3, 20, 64
-#: Punctuation, and letters that end about every fifth word in languages with Latin letters.
-ENDS = ".!?,;:dgloxyz"
-_LINE = rf"(?s)(.{{{LINE},}}?[{ENDS}](?!\S)|.+)\s*"
+#: Characters after which a line ends with any word, as in a word said again and again.
+LONGEST = 64
+#: Punctuation and signs, and letters that end about every fifth word in languages with Latin letters.
+ENDS = ".!?,;:%$dgloxyz"
+_LINE = rf"(?s)(.{{{LINE},{LONGEST}}}?[{ENDS}](?!\S)|.{{{LONGEST}}}\S*|.+)\s*"
 
 
 def line_windows(docs: DataFrame, identity: str, text: str) -> DataFrame:
