@@ -33,8 +33,12 @@ def durable(frame: DataFrame) -> DataFrame:
 
 
 def digest(docs: DataFrame, identity: str, text: str) -> Column:
-    """Tells rows with the same id but another text apart."""
-    return F.xxhash64(docs[identity], docs[text])
+    """Tells rows with the same id but another text apart.
+
+    Half a hash is enough beside an id, and exchanges carry it with every passage.
+    """
+    whole = F.xxhash64(docs[text])
+    return F.when(docs[identity].isNull(), whole).otherwise(F.shiftrightunsigned(whole, 32))
 
 
 def packed(docs: DataFrame, identity: str, text: str) -> DataFrame:

@@ -24,7 +24,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from decanter.llm.shared import durable, packed, table
+from decanter.llm.shared import digest, durable, packed, table
 
 SHINGLE, RADIUS, BITS = 3, 3, 64
 #: Fingerprints compared with each other in one task's step.
@@ -53,7 +53,7 @@ def fingerprints(docs: DataFrame, identity: str, text: str, shingle: int = SHING
             prints = np.array([fingerprint(x or "", shingle) for x in batch.pop("text")], "uint64")
             yield batch.assign(print=prints.view("int64"))
 
-    rows = docs.select(docs[identity].alias("key"), F.xxhash64(docs[identity], docs[text]).alias("digest"),
+    rows = docs.select(docs[identity].alias("key"), digest(docs, identity, text).alias("digest"),
                        docs[text].alias("text"))
     return rows.mapInPandas(run, f"key {dict(rows.dtypes)['key']}, digest long, print long")
 
