@@ -22,8 +22,8 @@ from decanter.llm.shared import digest, durable, packed, same_document, table, w
 WINDOW, LINE, MIN_CHARS = 3, 20, 64
 #: Characters after which a line ends with any word, as in a word said again and again.
 LONGEST = 64
-#: Punctuation and signs, and letters that end about every fifth word in languages with Latin letters.
-ENDS = ".!?,;:%$dgloxyz"
+#: Punctuation, and some letters that often end words in languages with Latin letters.
+ENDS = ".!?,;:dgloxyz"
 _LINE = rf"(?s)(.{{{LINE},{LONGEST}}}?[{ENDS}](?!\S)|.{{{LONGEST}}}\S*|.+)\s*"
 
 
