@@ -1,8 +1,9 @@
 """Remove passages that occur earlier in the corpus.
 
-A text is cut into lines where its own words say so: after LINE characters or more, at
-the next word that ends in one of ENDS.  So a shared passage soon has the same lines
-wherever it stands, even in the middle of a sentence.  Windows of three consecutive
+A text is cut into lines where its own words say so: after a word that ends in one of
+ENDS, unless one of the next two words does too.  Scripts without spaces end lines after
+characters in the same way.  Nothing before a line's end has a say in it, so from its
+first line end on, a shared passage has the same lines wherever it stands.  Windows of three consecutive
 lines are hashed and counted over all documents.  Of a repeated window only the first
 occurrence, by document id and position, stays; the positions that later occurrences
 cover are merged and cut from the text.
@@ -14,17 +15,30 @@ the first of them keeps, all keep; other columns stay.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from decanter.llm.shared import digest, durable, packed, same_document, table, with_text
 
-WINDOW, LINE, MIN_CHARS = 3, 20, 64
-#: Characters after which a line ends with any word, as in a word said again and again.
+WINDOW, MIN_CHARS = 3, 64
+#: Bytes after which a line without an end of its own ends with any word, as in a word said again and again.
 LONGEST = 64
-#: Punctuation, and some letters that often end words in languages with Latin letters.
-ENDS = ".!?,;:dgloxyz"
-_LINE = rf"(?s)(.{{{LINE},{LONGEST}}}?[{ENDS}](?!\S)|.{{{LONGEST}}}\S*|.+)\s*"
+#: Punctuation, some letters that often end words in languages with Latin letters, and a
+#: third of the last bytes that other letters have in UTF-8.
+ENDS = r".!?,;:dgloxyz\x80-\x95"
+#: First bytes of characters in scripts without spaces: Chinese, Japanese, Thai, Lao, Tibetan, Burmese, Khmer.
+_LEAD = r"(?:[\xE3-\xE9][\x80-\xBF]|\xE0[\xB8-\xBF]|\xE1[\x80-\x82\x9E\x9F]|\xF0[\xA0-\xAF][\x80-\xBF])"
+#: A sixth of these characters may end a line, unless one of the next five may, or a vowel or tone mark follows.
+_SIGN, _LAST = rf"{_LEAD}[\x80-\xBF]", rf"{_LEAD}[\x80-\x8A]"
+_MARK = r"\xE0(?:[\xB8\xBA][\xB1\xB4-\xBC]|[\xB9\xBB][\x87-\x8E])"
+_WORD_END = rf"[{ENDS}](?!\S)(?!(?:\s++\S++)?\s++\S{{1,40}}+(?<=[{ENDS}])(?!\S))"
+_SIGN_END = rf"(?=[\xE0-\xF0]){_LAST}(?!{_MARK}|(?:{_SIGN}){{0,4}}{_LAST})"
+_LINE = (rf"(?s)(.{{0,{LONGEST}}}?(?:{_WORD_END}|{_SIGN_END})|.{{{LONGEST}}}(?:(?!{_SIGN})\S)*+|.+)\s*")
+
+
+def _bytes(text: Column) -> Column:
+    """The text's UTF-8 bytes as one character each, as _LINE reads them."""
+    return F.decode(text.cast("binary"), "ISO-8859-1")
 
 
 def line_windows(docs: DataFrame, identity: str, text: str) -> DataFrame:
@@ -32,7 +46,7 @@ def line_windows(docs: DataFrame, identity: str, text: str) -> DataFrame:
     long = docs.select(docs[identity].alias("key"), digest(docs, identity, text).alias("digest"),
                        docs[text].alias("text")).where(F.length("text") >= MIN_CHARS)
     hashed = long.select("key", "digest", F.transform(
-        F.regexp_extract_all("text", F.lit(_LINE), F.lit(1)), lambda line: F.xxhash64(line)).alias("lines"))
+        F.regexp_extract_all(_bytes(F.col("text")), F.lit(_LINE), F.lit(1)), lambda line: F.xxhash64(line)).alias("lines"))
     windows = F.transform("lines", lambda line, i: F.xxhash64(line, *(F.get("lines", i + k) for k in range(1, WINDOW))))
     full = F.slice(windows, 1, F.greatest(F.size("lines") - WINDOW + 1, F.lit(1)))
     return hashed.select("key", "digest", F.posexplode(full).alias("at", "hash"))
@@ -58,9 +72,10 @@ def drop_repeated_lines(docs: DataFrame, identity: str = "doc_id", text: str = "
     rows = packed(docs, identity, text)
     joined = rows.join(covered, same_document(rows, covered), "left")
     joined = joined.withColumn("lines", F.when(F.col("covered").isNotNull(), F.regexp_extract_all(
-        F.col("row").getField(text), F.lit(_LINE), F.lit(0))))
+        _bytes(F.col("row").getField(text)), F.lit(_LINE), F.lit(0))))
     kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "covered")
     left = F.array_join(F.transform(kept, lambda i: F.get("lines", i)), "")
+    left = F.encode(left, "ISO-8859-1").cast("string")
     columns = with_text(docs.columns, text, F.col("covered").isNotNull(), left)
     if count:
         columns.append(F.coalesce(F.size("lines") - F.size(kept), F.lit(0)).alias(count))

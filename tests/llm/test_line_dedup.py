@@ -9,7 +9,8 @@ def plainly(docs):
     """Texts without what an earlier document has, by a table of all windows."""
     first, cut = {}, []
     for doc, text in docs:
-        lines = list(re.finditer(line_dedup._LINE, text or "")) if len(text or "") >= line_dedup.MIN_CHARS else []
+        units = (text or "").encode().decode("latin-1")
+        lines = list(re.finditer(line_dedup._LINE, units, re.A)) if len(text or "") >= line_dedup.MIN_CHARS else []
         windows = [tuple(x[1] for x in lines[i : i + 3]) for i in range(max(1, len(lines) - 2))] if lines else []
         for i, window in enumerate(windows):
             first[window] = min(first.get(window, (doc, i)), (doc, i))
@@ -17,7 +18,8 @@ def plainly(docs):
     out = []
     for doc, text, lines, windows in cut:
         gone = {i + k for i, window in enumerate(windows) if first[window] != (doc, i) for k in range(3)}
-        out.append((doc, "".join(x[0] for i, x in enumerate(lines) if i not in gone) if gone else text))
+        left = "".join(x[0] for i, x in enumerate(lines) if i not in gone).encode("latin-1").decode()
+        out.append((doc, left if gone else text))
     return sorted(out, key=str)
 
 
@@ -48,6 +50,26 @@ def test_passages_in_the_middle_of_sentences_are_cut(documents):
     assert sum(cut[i] > 0 for i in range(1, 100, 2)) >= 48
 
 
+def test_passages_are_cut_at_every_offset_and_in_every_script(documents):
+    rng = random.Random(4)
+    # Made-up text: random letters of each script, with and without spaces.
+    def spaced(letters):
+        return lambda n: " ".join("".join(rng.choices(letters, k=rng.randint(2, 9))) for _ in range(n // 6))
+
+    def run_on(first, last):
+        return lambda n: "".join(chr(rng.randint(first, last)) for _ in range(n))
+
+    scripts = [spaced("abcdefghilmnoprstuvwy"), spaced("абвгдежзиклмнопрстуфхцчшыья"), spaced("אבגדהוזחטיכלמנסעפצקרשת"),
+               run_on(0x4E00, 0x9FA5), run_on(0x3042, 0x3093), run_on(0x0E01, 0x0E2E)]
+    for write in scripts:
+        passage, gap = write(330), " " if " " in write(60) else ""
+        rows = [(i, write(200)[:i + 20] + gap + passage + gap + write(150)) for i in range(80)]
+        cut = {r.doc_id: (r.n, r.text) for r in drop_repeated_lines(documents(rows), count="n").collect()}
+        assert cut[0] == (0, rows[0][1])
+        middle = passage[120:200]
+        assert all(n and middle not in text for n, text in list(cut.values()) if text != rows[0][1])
+
+
 def test_repeated_ids_and_empty_tables(documents):
     text = sentence(random.Random(3), 80)
     same = drop_repeated_lines(documents([(1, text), (1, text), (None, text)])).collect()
