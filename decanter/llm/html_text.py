@@ -40,7 +40,10 @@ STOP_DENSITY = 0.15
 #: Share of a block's characters in links from which it is navigation.
 LINK_DENSITY = 0.4
 
-HIDDEN = "script style template noscript iframe object svg math head title select textarea button canvas audio video".split()
+#: Elements that run to the end of the page if nothing closes them.
+RAW = frozenset("script style template iframe title textarea".split())
+#: Elements that hide their content only once they are closed.
+HIDDEN = frozenset("noscript object svg math select button canvas audio video".split())
 BLOCKS = frozenset("""address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption
 figure footer form h1 h2 h3 h4 h5 h6 header hr html li main menu nav ol p pre section summary table tbody td tfoot th
 thead tr ul""".split())
@@ -52,7 +55,8 @@ consent contentinfo cookie cookies disqus footer gdpr header masthead menu modal
 notices overlay pagination popup promo promoted promotion related replies search share sharing sidebar signup skip social
 sponsor sponsored subscribe toolbar widget""".split())
 
-_HIDDEN = re.compile(r"<!--.*?(?:-->|\Z)|<(%s)\b[^>]*>.*?(?:</\1\s*>|\Z)" % "|".join(HIDDEN), re.S | re.I)
+_HIDDEN = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)(%s)\b[^>]*>" % "|".join(sorted(RAW | HIDDEN)), re.S | re.I)
+_RAW_ENDS = {name: re.compile(rf"</{name}\s*>", re.I) for name in RAW}
 _TAG = re.compile(r"""<(/?)([a-z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>|<(/?)([a-z][^\s/>]*)([^>]*)>|<[!?/][^>]*>|<[a-z/!?][^>]*\Z""", re.I)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 _WORD = re.compile(r"[^\W\d_]+")
@@ -67,9 +71,36 @@ def _boilerplate(tag: str, attributes: str, in_article: bool) -> bool:
     return any(name in BOILERPLATE_NAMES for name in re.split(r"[^a-z]+", names))
 
 
+def _visible(page: str) -> str:
+    """The page without comments and hidden elements."""
+    hidden: list[tuple[int, int]] = []
+    opened: dict[str, list[int]] = {name: [] for name in HIDDEN}
+    at = 0
+    while tag := _HIDDEN.search(page, at):
+        start, at, name = tag.start(), tag.end(), (tag[2] or "").lower()
+        # Only drawings and formulas, and what is in them, can close themselves.
+        empty = tag[0].endswith("/>") and (name in ("svg", "math") or opened["svg"] or opened["math"])
+        if name in RAW and not tag[1] and not empty:
+            end = _RAW_ENDS[name].search(page, at)
+            at = end.end() if end else len(page)
+        elif name in HIDDEN and not empty:
+            if not tag[1]:
+                opened[name].append(start)
+            elif opened[name]:
+                start = opened[name].pop()
+                while hidden and hidden[-1][0] >= start:
+                    hidden.pop()
+        hidden.append((start, at))
+    pieces, last = [], 0
+    for start, end in hidden:
+        pieces.append(page[last:start])
+        last = end
+    return " ".join([*pieces, page[last:]])
+
+
 def blocks(page: str) -> list[tuple[str, int, bool, int]]:
     """(text, characters in links, whether markup calls it boilerplate, part of the page) per block."""
-    page = _HIDDEN.sub(" ", page)
+    page = _visible(page)
     found: list[tuple[str, int, bool, int]] = []
     open_tags: list[tuple[str, bool, int]] = []  # tag, boilerplate, part
     parts, part, bad, links, linked, text = 0, 0, False, 0, 0, []
