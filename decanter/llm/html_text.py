@@ -98,17 +98,38 @@ def _visible(page: str) -> str:
     return " ".join([*pieces, page[last:]])
 
 
+def _discarded(found: list[tuple[str, int, tuple[int, int, int, bool]]], marks: list[int]) -> list[bool]:
+    """Whether markup calls each block boilerplate; marks has the next outer boilerplate element of each.
+
+    If no article has text outside boilerplate, the marks are of wrappers: then they don't reach
+    into articles, nor count on an element with most of the page's text.
+    """
+    sizes = [len(text) if linked <= LINK_DENSITY * len(text) else 0 for text, linked, _ in found]
+    if any(size and in_article and not mark for size, (_, _, (_, mark, _, in_article)) in zip(sizes, found)):
+        return [place[1] > 0 for _, _, place in found]
+    held = [0] * len(marks)
+    for size, (_, _, place) in zip(sizes, found):
+        held[place[1]] += size
+    for mark in range(len(marks) - 1, 0, -1):
+        held[marks[mark]] += held[mark]
+    # What is around an element with most of the text has most of it too.
+    reaching = [inner if in_article else mark for _, _, (_, mark, inner, in_article) in found]
+    return [mark > 0 and 2 * held[mark] <= held[0] for mark in reaching]
+
+
 def blocks(page: str) -> list[tuple[str, int, bool, int]]:
     """(text, characters in links, whether markup calls it boilerplate, part of the page) per block."""
     page = _visible(page)
-    found: list[tuple[str, int, bool, int]] = []
-    open_tags: list[tuple[str, bool, int]] = []  # tag, boilerplate, part
-    parts, part, bad, links, linked, text = 0, 0, False, 0, 0, []
+    found: list[tuple[str, int, tuple[int, int, int, bool]]] = []
+    # Part, innermost boilerplate element, the same up to the innermost article, whether in an article.
+    place = outside = (0, 0, 0, False)
+    open_tags: list[tuple[str, tuple[int, int, int, bool]]] = []
+    parts, marks, links, linked, text = 0, [0], 0, 0, []
 
     def close() -> None:
         nonlocal linked
         if plain := " ".join(html.unescape("".join(text)).split()):
-            found.append((plain, linked, bad, part))
+            found.append((plain, linked, place))
         text.clear()
         linked = 0
 
@@ -132,17 +153,21 @@ def blocks(page: str) -> list[tuple[str, int, bool, int]]:
                     while open_tags.pop()[0] != name:
                         pass
             else:
-                own = _boilerplate(name, attributes, any(x[0] in ("article", "main") for x in open_tags))
-                if own or name in ("article", "main"):
+                part, mark, inner, in_article = place
+                own, article = _boilerplate(name, attributes, in_article), name in ("article", "main")
+                if own or article:
                     parts += 1
-                    open_tags.append((name, bad or own, parts))
-                else:
-                    open_tags.append((name, bad, part))
+                    part, inner = parts, 0 if article else inner
+                if own:
+                    marks.append(mark)
+                    mark = inner = len(marks) - 1
+                open_tags.append((name, (part, mark, inner, in_article or article)))
             links = 0
-            _, bad, part = open_tags[-1] if open_tags else ("", False, 0)
+            place = open_tags[-1][1] if open_tags else outside
     text.append(page[at:])
     close()
-    return found
+    bad = _discarded(found, marks)
+    return [(plain, linked, out, place[0]) for (plain, linked, place), out in zip(found, bad)]
 
 
 def main_text(page: str | None) -> str:
