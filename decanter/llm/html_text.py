@@ -1,8 +1,10 @@
 """Extract the main text of web pages with two passes of block rules.
 
 The first pass decides each block on its own: markup that names its purpose, link
-density, length and stop-word density.  The second gives short or doubtful blocks the
-label of the nearest decided block in the same part of the page.
+density, length and stop-word density.  The second gives short blocks the label of the
+nearest decided block in the same part of the page; a long one with few stop words is
+text if either neighbour is.  Where the page's language has no stop words here, long
+blocks are text by their length.
 
 Defined results: a null or empty page has an empty text; broken and unclosed markup
 is read as browsers do, up to the end of the page; rows that repeat a page give a
@@ -174,13 +176,21 @@ def main_text(page: str | None) -> str:
     """The article's blocks, one a line."""
     found = blocks(page or "")
     labels: list[bool | None] = []
+    long, stops, words_seen = [], 0, 0
     for text, linked, bad, _ in found:
         if bad or linked > LINK_DENSITY * len(text):
             labels.append(False)
             continue
         words = _WORD.findall(text.lower())
-        dense = len(text) >= LONG and sum(w in STOP_WORDS for w in words) >= STOP_DENSITY * len(words)
-        labels.append(True if dense else None)
+        stop = sum(w in STOP_WORDS for w in words)
+        if len(text) >= LONG:
+            long.append(len(labels))
+            stops += stop
+            words_seen += len(words)
+        labels.append(True if len(text) >= LONG and stop >= STOP_DENSITY * len(words) else None)
+    if stops < STOP_DENSITY * words_seen:
+        for i in long:
+            labels[i] = True
     # The nearest decided block before and after each block, in its own part of the page.
     before, after = [None] * len(found), [None] * len(found)
     for order, near in ((range(len(found)), before), (range(len(found) - 1, -1, -1), after)):
@@ -194,7 +204,10 @@ def main_text(page: str | None) -> str:
         label = labels[i]
         if label is None:
             near = [(abs(i - j), not labels[j]) for j in (before[i], after[i]) if j is not None]
-            label = not min(near)[1] if near else True
+            if len(text) >= LONG:
+                label = not near or not all(no for _, no in near)
+            else:
+                label = not min(near)[1] if near else True
         if label:
             kept.append(text)
     return "\n".join(kept)
