@@ -1,10 +1,11 @@
 """Build reply-ordered conversations from messages that quote each other.
 
 A quoted line starts with as many ">" as its quote level.  The lines of one level
-that stand together, up to a blank line, form a passage.  The longest passage of the
-outermost quotes tells what a message answers: it is hashed, white space and case
-aside, and looked up among the passages that messages wrote themselves.  Where several messages wrote it, the
-latest one before the reply is meant.  Replies then follow their parents up to the
+that stand together, up to a blank line, form a passage.  All quoted passages are hashed,
+white space and case aside, and looked up among the passages that messages wrote
+themselves.  Of those found, the longest of the outermost quotes tells what a message
+answers, so a trimmed or edited quote doesn't hide the others.  Where several messages
+wrote it, the latest one before the reply is meant.  Replies then follow their parents up to the
 message that started the conversation.
 
 Defined results: a null or empty text has no passages and starts a conversation of
@@ -57,10 +58,10 @@ def parents(found: DataFrame) -> DataFrame:
     ranges before wrote last is carried in from one row for each range.
     """
     wrote = found.where(F.col("level") == 0).select("hash", "id").distinct()
-    quoted = found.where(F.col("level") == 1).groupBy("id").agg(
-        F.max_by("hash", F.struct(F.length("text"), -F.col("at"))).alias("hash"))
+    choice = F.struct("level", (-F.length("text")).alias("shorter"), "at")
+    quoted = found.where(F.col("level") > 0).groupBy("id", "hash").agg(F.min(choice).alias("choice"))
     both = wrote.select("hash", "id", F.col("id").alias("author")).unionByName(
-        quoted.select("hash", "id", F.lit(None).cast("long").alias("author")))
+        quoted.select("hash", "id", "choice"), allowMissingColumns=True)
     both = both.withColumn("range", F.floor(F.col("id") / SPAN))
     before = Window.partitionBy("hash").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
     ranges = both.groupBy("hash", "range").agg(F.max("author").alias("last"))
@@ -68,7 +69,8 @@ def parents(found: DataFrame) -> DataFrame:
     inside = Window.partitionBy("hash", "range").orderBy("id").rangeBetween(Window.unboundedPreceding, -1)
     near = both.withColumn("near", F.max("author").over(inside)).where(F.col("author").isNull())
     near = near.join(ranges, ["hash", "range"])
-    return near.select("id", F.coalesce("near", "carried").alias("parent")).where(F.col("parent").isNotNull())
+    known = near.select("id", "choice", F.coalesce("near", "carried").alias("parent")).where(F.col("parent").isNotNull())
+    return known.groupBy("id").agg(F.min_by("parent", "choice").alias("parent"))
 
 
 def roots(links: DataFrame) -> DataFrame:

@@ -22,6 +22,13 @@ def test_replies_are_linked_and_lose_their_quotes(spark):
         6: (6, 0, None, ""), 7: (7, 0, None, ""), 8: (1, 3, 3, "Good."), 9: (1, 1, 1, "")}
 
 
+def test_other_quotes_link_where_the_longest_was_edited(spark):
+    # Invented messages.
+    rows = [(1, "Shall we meet?"), (2, "Monday is fine for all of us.\n\nWhere?\n> Shall we meet?"),
+            (3, "> Monday is fine [...]\n>\n> Where?\n\nAt the bridge."), (4, "> Where exactly [...]\n>> Shall we meet?\nHere.")]
+    assert {i: x[2] for i, x in found(spark, rows).items()} == {1: None, 2: 1, 3: 2, 4: 1}
+
+
 def test_a_passage_in_many_messages_links_to_the_latest_before(spark):
     rows = [(i, "Thanks!" if i % 2 else "> Thanks!\nyes") for i in range(0, 20_000, 5)]
     got = found(spark, rows)
