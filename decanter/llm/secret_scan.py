@@ -2,8 +2,10 @@
 
 Long runs of key characters are put to a battery of tests for the encoding that their
 characters suggest: chi-squared uniformity over the alphabet, runs above and below its
-middle, and serial correlation.  A run that passes all three gets the probability that
-ordinary text repeats its letters so rarely.  Which of these are reported is decided
+middle, and serial correlation.  A run that passes all three is weighed: how much likelier
+is it as a random string in its encoding than as ordinary words, names and numbers, with
+their letters, digits and changes of case?  Ordinary text reaches a ratio of r with a
+probability of 1 / r at most, so 1 / r serves as its p-value.  Which of these are reported is decided
 for the whole corpus: Benjamini-Hochberg control holds the share of false finds under
 FALSE_SHARE within each class of lengths, as short runs look random more easily.
 
@@ -40,8 +42,12 @@ DIGITS, LOWER = "0123456789", "abcdefghijklmnopqrstuvwxyz"
 ENCODINGS = (DIGITS + "abcdef", DIGITS + "ABCDEF", LOWER.upper() + "234567", DIGITS + LOWER,
              DIGITS + LOWER.upper() + LOWER, LOWER.upper() + LOWER + DIGITS + "+/", LOWER.upper() + LOWER + DIGITS + "-_",
              LOWER.upper() + LOWER + DIGITS + "+/-_")
-#: Chance that two letters of ordinary text are equal; it is higher in most languages.
-COINCIDENCE = 0.065
+#: Letters of ordinary text, in percent; rounded, and none is under a tenth.
+LETTERS = dict(zip(LOWER, (8.2, 1.5, 2.8, 4.3, 12.5, 2.2, 2.0, 6.1, 7.0, 0.2, 0.8, 4.0, 2.4,
+                           6.7, 7.5, 1.9, 0.1, 6.0, 6.3, 9.0, 2.8, 1.0, 2.4, 0.2, 2.0, 0.1)))
+#: How often a lower-case letter, capital, digit or sign follows each of them in names, paths and numbers.
+FOLLOWS = {"a": {"a": 0.88, "A": 0.04, "0": 0.02, "-": 0.06}, "A": {"a": 0.35, "A": 0.55, "0": 0.04, "-": 0.06},
+           "0": {"a": 0.08, "A": 0.05, "0": 0.72, "-": 0.15}, "-": {"a": 0.60, "A": 0.15, "0": 0.15, "-": 0.10}}
 #: Random strings fail a test of the battery this rarely.
 TEST_LEVEL = 0.001
 FALSE_SHARE = 0.01
@@ -74,18 +80,23 @@ def battery(token: str) -> tuple[float, float, float]:
     return uniform, _two_sided((runs - mean) / deviation), _two_sided((serial + 1 / n) * math.sqrt(n))
 
 
+def _kind(c: str) -> str:
+    return "a" if c in LOWER else "0" if c in DIGITS else "A" if c.isalpha() else "-"
+
+
+_SHARES = {c: LETTERS[c.lower()] / sum(LETTERS.values()) if c.isalpha() else 0.1 if c in DIGITS else 0.25
+           for c in ENCODINGS[-1]}
+#: Decades that each pair of characters takes from the likelihood of ordinary text.
+_COSTS = {a + b: -math.log10(FOLLOWS[_kind(a)][_kind(b)] * share) for a in _SHARES for b, share in _SHARES.items()}
+
+
 def rarity(token: str) -> int:
-    """How improbable so few repeated letters are in ordinary text, in steps of a tenth of a decade."""
-    n = len(token)
-    expected = COINCIDENCE * n * (n - 1) / 2
-    seen = sum(c * (c - 1) for c in Counter(token.lower()).values()) // 2
-    # Poisson tail, summed from its largest term down.
-    log_term = seen * math.log(expected) - expected - math.lgamma(seen + 1)
-    share = term = 1.0
-    for i in range(seen, 0, -1):
-        term *= i / expected
-        share += term
-    return max(0, min(STEPS, int(-10 * (log_term + math.log(share)) / math.log(10))))
+    """How much likelier token is as a random string than as ordinary text, in steps of a tenth of a decade."""
+    alphabet = next(a for a in ENCODINGS if not set(token) - set(a))
+    # The first character counts for neither; the encoding was chosen among all of ENCODINGS.
+    ordinary = sum(_COSTS[a + b] for a, b in pairwise(token))
+    random = (len(token) - 1) * math.log10(len(set(alphabet))) + math.log10(len(ENCODINGS))
+    return max(0, min(STEPS, int(10 * (ordinary - random))))
 
 
 def scan(text: str) -> tuple[list[tuple[int, int, int]], list[tuple[int, int, int]]]:

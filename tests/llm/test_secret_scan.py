@@ -50,3 +50,18 @@ def test_random_strings_are_found_and_words_are_not(documents):
     spans = {r.doc_id: r.spans for r in find_secrets(documents(rows)).collect()}
     assert sum(spans[i] == "random:10:50" for i in range(60)) >= 55
     assert not any(spans[i] for i in range(100, 300))
+
+
+def test_upper_case_hex_and_short_keys_are_found(documents):
+    rng = random.Random(2)
+    letters = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789"
+    # All keys are made up for the test.
+    forms = [("0123456789ABCDEF", 32), ("0123456789ABCDEF", 64), (letters, 20), (letters, 24), (letters, 32)]
+    rows = [(1000 * k + i, f"the value {''.join(rng.choices(form, k=n))} is set") for k, (form, n) in enumerate(forms)
+            for i in range(50)]
+    words = "get user Account http Response 2024 list_of settings/ main- Error code v2 DEFAULT_ TIMEOUT_ Path 100 index".split()
+    plain = [(10_000 + i, "see " + "".join(rng.choices(words, k=rng.randint(5, 9)))) for i in range(2000)]
+    spans = {r.doc_id: r.spans for r in find_secrets(documents(rows + plain)).collect()}
+    for k, (_, n) in enumerate(forms):
+        assert sum(spans[1000 * k + i] == f"random:10:{10 + n}" for i in range(50)) >= 42, (k, n)
+    assert sum(bool(spans[i]) for i, _ in plain) <= 5
