@@ -17,6 +17,7 @@ Model bytes reach the executors in one of two ways:
 
 from __future__ import annotations
 
+import time
 from collections import OrderedDict
 
 import numpy as np
@@ -46,7 +47,8 @@ def _feature_matrix(batch, features):
     return np.column_stack(cols) if cols else np.zeros((batch.num_rows, 0))
 
 
-def _score_rows(x, shas, types, lookup, with_proba, formats=None):
+def _score_rows(x, shas, types, lookup, with_proba, formats=None, spent=None):
+    """Scores (and probabilities); ``spent`` takes each row's share of its model's time, in ms."""
     n = x.shape[0]
     score = np.full(n, np.nan)
     proba = [None] * n if with_proba else None
@@ -57,28 +59,35 @@ def _score_rows(x, shas, types, lookup, with_proba, formats=None):
     bounds = np.searchsorted(codes[order], np.arange(len(uniques) + 1))
     for k, sha in enumerate(uniques):
         rows = order[bounds[k]:bounds[k + 1]]
+        began = time.perf_counter()
         model = WORKER_CACHE.get(sha, int(types[rows[0]]), lambda s=sha: lookup(s), formats)
         s, _, p = score_matrix(model, x[rows], with_proba and is_classifier(model))
         score[rows] = s
+        if spent is not None:
+            spent[rows] = (time.perf_counter() - began) * 1000 / len(rows)
         if with_proba and p is not None:
             for r, row in zip(rows, p):
                 proba[r] = None if np.isnan(row).any() else row.tolist()
     return score, proba
 
 
-def _broadcast_scorer(bc, features, sha_col, type_col, with_proba, formats):
+def _broadcast_scorer(bc, features, sha_col, type_col, with_proba, formats, timed):
     def run(batches):
         table = bc.value
         for batch in batches:
             x = _feature_matrix(batch, features)
             shas = batch.column(sha_col).to_pylist()
             types = batch.column(type_col).to_pylist()
-            score, proba = _score_rows(x, shas, types, lambda s: table[s], with_proba, formats)
+            spent = np.zeros(len(x)) if timed else None
+            score, proba = _score_rows(x, shas, types, lambda s: table[s], with_proba, formats, spent)
             cols = list(batch.columns) + [pa.array(score, pa.float64(), mask=np.isnan(score))]
             names = list(batch.schema.names) + ["score"]
             if with_proba:
                 cols.append(pa.array(proba, type=pa.list_(pa.float64())))
                 names.append("probabilities")
+            if timed:
+                cols.append(pa.array(spent))
+                names.append("scoring_ms")
             yield pa.RecordBatch.from_arrays(cols, names=names)
     return run
 
@@ -93,9 +102,12 @@ def score_with_models(
     with_proba: bool = False,
     broadcast_bytes: int = BROADCAST_BYTES,
     formats: dict | None = None,
+    timed: bool = False,
 ) -> DataFrame:
     """Add ``score`` (and ``probabilities`` for classifiers) to each row of ``df``.
 
+    With ``timed``, ``scoring_ms`` is the row's share of the time that its model took.
+
     ``payloads`` holds ``model_sha256, model_type, data`` of the models that
     rows may name (by ``sha_col``).  A row whose model reads a NaN or infinite feature, or whose
     tree reaches no prediction, gets a null score.
@@ -104,13 +116,16 @@ def score_with_models(
     extra = [T.StructField("score", T.DoubleType())]
     if with_proba:
         extra.append(T.StructField("probabilities", PROBA_TYPE))
+    if timed:
+        extra.append(T.StructField("scoring_ms", T.DoubleType()))
     out_schema = T.StructType(list(df.schema.fields) + extra)
     # One small job lists the models and their sizes, stopping past the count bound.
     sizes = payloads.select("model_sha256", F.length("data").alias("n")).limit(BROADCAST_MODELS + 1).collect()
     if len(sizes) <= BROADCAST_MODELS and sum(r["n"] for r in sizes) <= broadcast_bytes:
         bc = _model_broadcast(df.sparkSession, payloads, frozenset(r["model_sha256"] for r in sizes))
-        return df.mapInArrow(_broadcast_scorer(bc, features, sha_col, type_col, with_proba, formats), out_schema)
-    return _score_cogrouped(df, payloads, features, sha_col, type_col, with_proba, out_schema, formats)
+        return df.mapInArrow(_broadcast_scorer(bc, features, sha_col, type_col, with_proba, formats, timed),
+                               out_schema)
+    return _score_cogrouped(df, payloads, features, sha_col, type_col, with_proba, out_schema, formats, timed)
 
 
 _BROADCASTS: OrderedDict = OrderedDict()
@@ -140,7 +155,7 @@ def _model_broadcast(spark, payloads: DataFrame, shas: frozenset):
     return bc
 
 
-def _score_cogrouped(df, payloads, features, sha_col, type_col, with_proba, out_schema, formats=None):
+def _score_cogrouped(df, payloads, features, sha_col, type_col, with_proba, out_schema, formats=None, timed=False):
     counts = (df.groupBy(sha_col).agg(F.count(F.lit(1)).alias("_n"))
               .withColumn("_salts", F.greatest(F.lit(1), F.ceil(F.col("_n") / F.lit(ROWS_PER_GROUP))).cast("long")))
     salted = (df.join(counts.select(sha_col, "_salts"), sha_col, "left")
@@ -160,12 +175,15 @@ def _score_cogrouped(df, payloads, features, sha_col, type_col, with_proba, out_
         x = recs[features].to_numpy(dtype=np.float64, na_value=np.nan)
         shas = recs[sha_col].tolist()
         types = recs[type_col].tolist()
+        spent = np.zeros(len(x))
         score, proba = _score_rows(x, shas if data is not None else [None] * len(shas), types,
-                                   lambda s: data, with_proba, formats)
+                                   lambda s: data, with_proba, formats, spent)
         out = recs.drop(columns=["_salt"]).copy()
         out["score"] = score  # NaN becomes null
         if with_proba:
             out["probabilities"] = proba
+        if timed:
+            out["scoring_ms"] = spent
         return out[names]
 
     return (salted.groupBy(sha_col, "_salt").cogroup(models.groupBy(sha_col, "_salt"))

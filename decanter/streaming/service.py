@@ -1,53 +1,37 @@
-"""The scoring service as Structured Streaming queries.
-
-Two designs, with the same results on the same input:
-
-``score_stream``
-    Both topics feed one query.  Each micro-batch is handled by ``foreachBatch``
-    with the batch code: decode, quarantine malformed messages, validate
-    updates, add the valid ones to a registry history kept in the shared work
-    folder, then score the batch's records *as of their timestamps* against the
-    history of batches before it plus the batch's own updates.  A batch's
-    outputs are written to ``batch_id=<n>`` folders with overwrite, and a batch
-    reads only history of batches ``< n``, so a replayed batch sees the same
-    models and replaces, never duplicates, its output.  Records are never
-    shuffled for scoring; models reach the executors by a size-checked broadcast.
-    Decoded records are kept by event day, so when a model update arrives after
-    records it covers, those records are re-scored as corrections, and the run's
-    consolidated ``final`` table is the as-of result whatever the batch split.
-
-``score_stream_keyed``
-    One model per routing key in keyed state (``applyInPandasWithState``).
-    Updates overwrite the state and emit nothing; records read it.  A hot key is
-    split into salts: records are spread over the salts and every update is
-    copied to each salt, so each salt's state holds the same model.
-
-Copies of a message (same topic partition and offset) are dropped by a
-streaming de-duplication whose state holds the message ids seen; with
-``dedup_watermark`` it is bounded by event time instead.
+"""The scoring service as a Structured Streaming query over both topics.
+
+Each micro-batch is handled by ``foreachBatch`` with the batch code: decode, set
+malformed messages aside, validate updates, add the valid ones to the registry, then
+score the batch's records *as of their timestamps* with every model received so far.
+Records are never shuffled for scoring; models reach the executors by a size-checked
+broadcast.
+
+A model update can arrive after records that it covers.  Decoded records are therefore
+kept by event day, and a batch with such an update scores them again.  The scores at any
+time are the newest row of each record, so they are the as-of result for all messages
+received, however these were cut into batches.
+
+Between batches the service keeps the registry, the records, and which offsets it has
+seen (``batchlog``); a batch that runs again after a failure replaces its own output.
+Its metrics are written last, and readers take only batches that have them.
 """
 
 from __future__ import annotations
 
 import time
-from collections import OrderedDict
 from dataclasses import dataclass
 
-import numpy as np
-import pandas as pd
-import pyarrow as pa
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
-from decanter.functions.models import WORKER_CACHE, admit, score_matrix, sha256_hex
-from decanter.functions.wire import WireError, decode_model, decode_record_array
 from decanter.operators import registry
 from decanter.operators.asof import asof_join
 from decanter.operators.scoring import score_with_models
 from decanter.sources import messages
-from decanter.sources.topics import read_topic_stream
+from decanter.sources.topics import RAW_SCHEMA, read_topic_stream
+from decanter.streaming.batchlog import COMPACT_EVERY, BatchLog, deliveries, folder, numbered_folders, path_exists
+from decanter.streaming.batchlog import undelivered
 
 SCORE_COLUMNS = ["partition", "offset", "ts", "data_type", "model_partition", "model_offset", "model_name", "score"]
 FEATURES = messages.FEATURES
@@ -72,23 +56,11 @@ class TopicSource:
             max_offsets_per_trigger=self.max_offsets_per_trigger, file_glob=self.file_glob)
 
 
-def _dedupe(stream: DataFrame, keys: list[str], watermark: str | None) -> DataFrame:
-    if watermark:
-        return stream.withWatermark("timestamp", watermark).dropDuplicatesWithinWatermark(keys)
-    return stream.dropDuplicates(keys)
-
-
-def distinct_stream(spark: SparkSession, source: TopicSource, dedup_watermark: str | None = None) -> DataFrame:
-    """A topic as a stream, one row per message (partition, offset)."""
-    return _dedupe(source.read(spark), ["topic", "partition", "offset"], dedup_watermark)
-
-
-def envelopes(spark: SparkSession, records: TopicSource, models: TopicSource,
-              dedup_watermark: str | None = None) -> DataFrame:
+def envelopes(spark: SparkSession, records: TopicSource, models: TopicSource) -> DataFrame:
     """Both topics as one stream of raw messages tagged ``kind`` (0 update, 1 record)."""
     recs = records.read(spark).withColumn("kind", F.lit(1).cast("tinyint"))
     mods = models.read(spark).withColumn("kind", F.lit(0).cast("tinyint"))
-    return _dedupe(mods.unionByName(recs), ["kind", "partition", "offset"], dedup_watermark)
+    return mods.unionByName(recs)
 
 
 def run_to_end(writer, checkpoint: str):
@@ -98,103 +70,46 @@ def run_to_end(writer, checkpoint: str):
     return query
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(conf).exists(p)
+VERSIONS = ("data_type string, partition int, offset long, ts timestamp, name string, model_type int, family string, "
+            "model_sha256 string")
+VERSION_COLUMNS = [column.split()[0] for column in VERSIONS.split(", ")]
+PAYLOADS = "model_sha256 string, model_type int, data binary"
+METRICS = ("records long, malformed_records long, scored long, unscored long, updates long, malformed_updates long, "
+           "accepted long, rejected long, duration_ms double")
+
+#: Rows of the scores folder; ``again`` marks records that an earlier batch had received.
+_SCORES = T.StructType([
+    T.StructField("partition", T.IntegerType()), T.StructField("offset", T.LongType()),
+    T.StructField("ts", T.TimestampType()), T.StructField("data_type", T.StringType()),
+    T.StructField("model_partition", T.IntegerType()), T.StructField("model_offset", T.LongType()),
+    T.StructField("model_name", T.StringType()), T.StructField("score", T.DoubleType()),
+    T.StructField("family", T.StringType()), T.StructField("scoring_ms", T.DoubleType()),
+    T.StructField("batch_id", T.LongType()), T.StructField("again", T.BooleanType())])
+
+_STORED_RECORDS = T.StructType(
+    [T.StructField("partition", T.IntegerType()), T.StructField("offset", T.LongType()),
+     T.StructField("ts", T.TimestampType()), T.StructField("data_type", T.StringType())]
+    + [T.StructField(c, T.DoubleType()) for c in FEATURES]
+    + [T.StructField("day", T.DateType()), T.StructField("batch_id", T.IntegerType())])
 
 
 @dataclass
 class ServiceFolders:
-    """Output folders of the scoring service below one base folder."""
+    """Folders of the scoring service below one base folder."""
 
     base: str
 
-    @property
-    def scores(self):
-        return f"{self.base}/scores"
-
-    @property
-    def quarantine(self):
-        return f"{self.base}/quarantine"
-
-    @property
-    def rejects(self):
-        return f"{self.base}/rejects"
-
-    @property
-    def versions(self):
-        return f"{self.base}/registry/versions"
-
-    @property
-    def payloads(self):
-        return f"{self.base}/registry/payloads"
-
-    @property
-    def metrics(self):
-        return f"{self.base}/metrics"
-
-    @property
-    def records(self):
-        return f"{self.base}/records"
-
-    @property
-    def corrections(self):
-        return f"{self.base}/corrections"
-
-    @property
-    def final(self):
-        return f"{self.base}/final"
-
-    @property
-    def checkpoint(self):
-        return f"{self.base}/checkpoint"
-
+    def __post_init__(self) -> None:
+        self.scores, self.records, self.metrics = (f"{self.base}/{x}" for x in ("scores", "records", "metrics"))
+        self.quarantine, self.rejects = f"{self.base}/quarantine", f"{self.base}/rejects"
+        self.deliveries, self.checkpoint = f"{self.base}/deliveries", f"{self.base}/checkpoint"
+        self.versions, self.payloads = f"{self.base}/registry/versions", f"{self.base}/registry/payloads"
 
-COMPACT_EVERY = 50  # batches between consolidated registry snapshots
 
-
-def _list_dirs(spark: SparkSession, path: str) -> list[str]:
-    if not path_exists(spark, path):
-        return []
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return [st.getPath().getName() for st in p.getFileSystem(conf).listStatus(p) if st.isDirectory()]
-
-
-def _history(spark: SparkSession, path: str, batch_id: int, current: DataFrame) -> DataFrame:
-    """Rows written by all batches before ``batch_id``, plus ``current``.
-
-    Reads the newest consolidated snapshot ``<path>-upto/upto=<k>`` with
-    ``k <= batch_id`` and the batch folders from ``k`` on, by explicit path, so a
-    long-running stream never lists or scans all of its past batches.
-    """
-    snaps = [int(d.split("=", 1)[1]) for d in _list_dirs(spark, f"{path}-upto") if d.startswith("upto=")]
-    start = max([k for k in snaps if k <= batch_id], default=None)
-    parts = [f"{path}-upto/upto={start}"] if start is not None else []
-    stored = {d for d in _list_dirs(spark, path) if d.startswith("batch_id=")}
-    parts += [f"{path}/batch_id={i}" for i in range(start or 0, batch_id) if f"batch_id={i}" in stored]
-    if not parts:
-        return current
-    return spark.read.schema(current.schema).parquet(*parts).unionByName(current)
-
-
-def _compact(spark: SparkSession, path: str, batch_id: int, every: int) -> None:
-    """After batch ``batch_id``, consolidate everything up to it every ``every`` batches."""
-    upto = batch_id + 1
-    if every and upto % every == 0:
-        current = spark.read.parquet(f"{path}/batch_id={batch_id}")
-        _history(spark, path, batch_id, current).write.mode("overwrite").parquet(f"{path}-upto/upto={upto}")
-
-
-def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    df.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
-
-
-VERSION_COLUMNS = ["data_type", "partition", "offset", "ts", "name", "model_type", "family", "model_sha256",
-                   "classifier", "labels", "fields"]
+def _registry(spark: SparkSession, folders: ServiceFolders, every: int = COMPACT_EVERY) -> tuple[BatchLog, BatchLog]:
+    """The valid updates received, and the distinct model bytes that they carried."""
+    return (BatchLog(spark, folders.versions, VERSIONS, every),
+            BatchLog(spark, folders.payloads, PAYLOADS, every, lambda rows: rows.dropDuplicates(["model_sha256", "model_type"])))
 
 
 def seed_registry(spark: SparkSession, folders: ServiceFolders, updates: DataFrame) -> None:
@@ -205,416 +120,334 @@ def seed_registry(spark: SparkSession, folders: ServiceFolders, updates: DataFra
     when the record stream is ahead of the model stream.
     """
     val = registry.validate_models(updates)
-    registry.valid_updates(val).select(*VERSION_COLUMNS).write.mode("overwrite").parquet(
-        f"{folders.versions}-upto/upto=0")
-    registry.model_payloads(val).write.mode("overwrite").parquet(f"{folders.payloads}-upto/upto=0")
+    versions, payloads = _registry(spark, folders)
+    versions.seed(registry.valid_updates(val).select(*VERSION_COLUMNS))
+    payloads.seed(registry.model_payloads(val))
 
 
-_SCORES = T.StructType([
-    T.StructField("partition", T.IntegerType()), T.StructField("offset", T.LongType()),
-    T.StructField("ts", T.TimestampType()), T.StructField("data_type", T.StringType()),
-    T.StructField("model_partition", T.IntegerType()), T.StructField("model_offset", T.LongType()),
-    T.StructField("model_name", T.StringType()), T.StructField("score", T.DoubleType()),
-    T.StructField("batch_id", T.IntegerType())])
+def _set_aside(decoded: DataFrame, stream: str, folders: ServiceFolders, batch_id: int) -> None:
+    """Write a batch's malformed messages with the reason."""
+    decoded.filter(F.col("error").isNotNull()).select(
+        "partition", "offset", "ts", "value", F.col("error").alias("reason")).write.mode("overwrite").parquet(
+        f"{folders.quarantine}/stream={stream}/batch_id={batch_id}")
 
-_STORED_RECORDS = T.StructType(
-    [T.StructField("partition", T.IntegerType()), T.StructField("offset", T.LongType()),
-     T.StructField("ts", T.TimestampType()), T.StructField("data_type", T.StringType())]
-    + [T.StructField(c, T.DoubleType()) for c in FEATURES]
-    + [T.StructField("day", T.DateType()), T.StructField("batch_id", T.IntegerType())])
+
+def _take_updates(raw: DataFrame, n: int, batch_id: int, folders: ServiceFolders, versions: BatchLog,
+                  payloads: BatchLog) -> tuple[int, int]:
+    """Validate a batch's n model messages and add the valid ones to the registry; counts accepted and rejected."""
+    decoded = messages.decode_model_messages(raw).persist()
+    val = registry.validate_models(decoded.filter(F.col("error").isNull()).select(*messages.MODEL_COLUMNS)).persist()
+    try:
+        statuses = {r["status"]: r["count"] for r in val.groupBy("status").count().collect()}
+        accepted = statuses.pop("ok", 0)
+        rejected = sum(statuses.values())
+        if accepted + rejected < n:
+            _set_aside(decoded, "models", folders, batch_id)
+        if rejected:
+            val.filter(F.col("status") != "ok").select(
+                "partition", "offset", "ts", "data_type", "name", "status", "reason").write.mode("overwrite").parquet(
+                f"{folders.rejects}/batch_id={batch_id}")
+        if accepted:
+            payloads.write(registry.model_payloads(val), batch_id)
+            versions.write(registry.valid_updates(val).select(*VERSION_COLUMNS), batch_id)
+        return accepted, rejected
+    finally:
+        decoded.unpersist()
+        val.unpersist()
 
 
 def _store_records(recs: DataFrame, folders: ServiceFolders, batch_id: int) -> None:
     """Keep a batch's decoded records, partitioned by event day and batch.
 
     Dynamic partition overwrite replaces only this batch's partitions, so a
-    replayed batch rewrites the same files; the day lets later corrections read
-    only the days an update can reach.
+    replayed batch rewrites the same files; the day lets later updates read
+    only the days that they can reach.
     """
     (recs.withColumn("day", F.to_date("ts")).withColumn("batch_id", F.lit(batch_id))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("day", "batch_id").parquet(folders.records))
 
 
-def _correct_earlier(spark: SparkSession, folders: ServiceFolders, batch_id: int, valid: DataFrame,
-                     versions: DataFrame, payloads: DataFrame) -> None:
-    """Re-score earlier records that this batch's updates may now cover.
+def _covered_earlier(spark: SparkSession, folders: ServiceFolders, batch_id: int) -> DataFrame | None:
+    """Records of earlier batches that this batch's valid updates may cover.
 
     An update takes effect at its own time, so only records of the same key at
-    or after the earliest update time of this batch can change model.  They are
-    read from the event days at or after that time only (partition pruning),
-    matched by key (one row per updated key, broadcast when few), scored as of
-    their time against the whole history, and written as this batch's
-    corrections; the newest row of a record wins when scores are consolidated.
+    or after the key's earliest update of this batch can change model.  They are
+    read from the event days at or after the first of these times only.
     """
-    if batch_id == 0 or not path_exists(spark, folders.records):
-        return
-    first = valid.agg(F.min("ts").alias("t")).first()["t"]
-    if first is None:
-        return
+    if not path_exists(spark, folders.records):
+        return None
+    valid = spark.read.schema(VERSIONS).parquet(f"{folders.versions}/batch_id={batch_id}")
+    first = valid.agg(F.min("ts")).first()[0]
     since = valid.groupBy("data_type").agg(F.min("ts").alias("_since"))
-    if since.count() <= 1_000_000:
-        since = F.broadcast(since)
-    stored = (spark.read.schema(_STORED_RECORDS).parquet(folders.records)
-              .filter((F.col("batch_id") < F.lit(batch_id)) & (F.col("day") >= F.to_date(F.lit(first))))
-              .drop("day", "batch_id"))
-    candidates = stored.join(since, "data_type").filter(F.col("ts") >= F.col("_since")).drop("_since")
-    assigned = asof_join(candidates, versions, by="data_type", left_time="ts", right_time="model_ts",
-                         right_order=["model_partition", "model_offset"])
-    fixed = score_with_models(assigned, payloads.dropDuplicates(["model_sha256", "model_type"]))
-    _write_batch(fixed.select(*SCORE_COLUMNS), folders.corrections, batch_id)
-
-
-def consolidate(spark: SparkSession, folders: ServiceFolders) -> DataFrame:
-    """Write ``final``: for each record, its newest row among scores and corrections."""
-    rows = spark.read.schema(_SCORES).parquet(folders.scores).withColumn("_rank", F.col("batch_id") * 2)
-    if path_exists(spark, folders.corrections):
-        rows = rows.unionByName(spark.read.schema(_SCORES).parquet(folders.corrections)
-                                .withColumn("_rank", F.col("batch_id") * 2 + 1))
-    newest = F.max_by(F.struct(*SCORE_COLUMNS), F.col("_rank"))
-    final = rows.groupBy("partition", "offset").agg(newest.alias("r")).select("r.*")
-    final.write.mode("overwrite").parquet(folders.final)
-    return spark.read.parquet(folders.final)
+    return (spark.read.schema(_STORED_RECORDS).parquet(folders.records)
+            .filter((F.col("batch_id") < F.lit(batch_id)) & (F.col("day") >= F.to_date(F.lit(first))))
+            .drop("day", "batch_id").join(since, "data_type").filter(F.col("ts") >= F.col("_since")).drop("_since"))
 
 
 def score_batch(spark: SparkSession, batch: DataFrame, batch_id: int, folders: ServiceFolders,
                 compact_every: int = COMPACT_EVERY, reconcile: bool = True) -> None:
     """Handle one micro-batch of envelopes (see the module notes)."""
-    started = time.time()
-    batch = batch.persist()
+    started = time.monotonic()
+    versions, payloads = _registry(spark, folders, compact_every)
+    once = batch.dropDuplicates(["kind", "partition", "offset"]).persist()
+    decoded = None
     try:
-        raw_m = batch.filter(F.col("kind") == 0)
-        raw_r = batch.filter(F.col("kind") == 1)
-        dm = messages.decode_model_messages(raw_m).persist()
-        bad_m = dm.filter(F.col("error").isNotNull()).select(
-            F.lit("models").alias("stream"), "partition", "offset", "ts", "value", F.col("error").alias("reason"))
-        ups = dm.filter(F.col("error").isNull()).select(*messages.MODEL_COLUMNS)
-        val = registry.validate_models(ups).persist()
-        _write_batch(val.filter(F.col("status") != "ok").select(
-            "partition", "offset", "ts", "data_type", "name", "status", "reason"), folders.rejects, batch_id)
-        valid = registry.valid_updates(val).select(*VERSION_COLUMNS)
-        _write_batch(valid, folders.versions, batch_id)
-        _write_batch(registry.model_payloads(val), folders.payloads, batch_id)
-        history = _history(spark, folders.versions, batch_id, spark.read.parquet(f"{folders.versions}/batch_id={batch_id}"))
-        payloads = _history(spark, folders.payloads, batch_id, spark.read.parquet(f"{folders.payloads}/batch_id={batch_id}"))
-        _compact(spark, folders.versions, batch_id, compact_every)
-        _compact(spark, folders.payloads, batch_id, compact_every)
-
-        dr = messages.decode_record_messages(raw_r).persist()
-        bad_r = dr.filter(F.col("error").isNotNull()).select(
-            F.lit("records").alias("stream"), "partition", "offset", "ts", "value", F.col("error").alias("reason"))
-        quarantined = Observation(f"quarantine-{batch_id}")
-        bad = bad_m.unionByName(bad_r).observe(
-            quarantined,
-            F.count(F.when(F.col("stream") == "records", 1)).alias("records"),
-            F.count(F.when(F.col("stream") == "models", 1)).alias("models"))
-        _write_batch(bad, folders.quarantine, batch_id)
-        recs = dr.filter(F.col("error").isNull()).select(*messages.RECORD_COLUMNS)
-        versions = history.select(
-            "data_type", F.col("partition").alias("model_partition"), F.col("offset").alias("model_offset"),
-            F.col("ts").alias("model_ts"), F.col("name").alias("model_name"), "model_type", "model_sha256")
-        assigned = asof_join(recs, versions, by="data_type", left_time="ts", right_time="model_ts",
-                             right_order=["model_partition", "model_offset"])
-        scored = score_with_models(assigned, payloads.dropDuplicates(["model_sha256", "model_type"]))
-        scored_obs = Observation(f"scored-{batch_id}")
-        _write_batch(scored.select(*SCORE_COLUMNS).observe(scored_obs, F.count(F.lit(1)).alias("scored")),
-                     folders.scores, batch_id)
-        if reconcile:
-            _store_records(recs, folders, batch_id)
-            _correct_earlier(spark, folders, batch_id, valid, versions, payloads)
-
-        kinds = {r["kind"]: r["n"] for r in batch.groupBy("kind").agg(F.count(F.lit(1)).alias("n")).collect()}
-        statuses = {r["status"]: r["n"] for r in val.groupBy("status").agg(F.count(F.lit(1)).alias("n")).collect()}
-        n_records, n_updates = kinds.get(1, 0), kinds.get(0, 0)
-        n_bad_r = quarantined.get.get("records", 0)
-        n_bad_m = quarantined.get.get("models", 0)
-        n_scored = scored_obs.get.get("scored", 0)
-        n_ok = statuses.get("ok", 0)
-        row = [(n_records, n_bad_r, n_scored, n_records - n_bad_r - n_scored, n_updates, n_bad_m, n_ok,
-                sum(statuses.values()) - n_ok, int((time.time() - started) * 1000))]
-        metrics = spark.createDataFrame(row, "records long, malformed_records long, scored long, unscored long, "
-                                             "updates long, malformed_updates long, accepted long, rejected long, "
-                                             "duration_ms long")
-        _write_batch(metrics, folders.metrics, batch_id)
-        dm.unpersist()
-        dr.unpersist()
-        val.unpersist()
+        fresh = undelivered(once, batch_id, deliveries(spark, folders.deliveries, compact_every))
+        counts = {r["kind"]: r["count"] for r in fresh.groupBy("kind").count().collect()}
+        n_records, n_updates = counts.get(1, 0), counts.get(0, 0)
+        accepted = rejected = malformed = scored = 0
+        if n_updates:
+            accepted, rejected = _take_updates(
+                fresh.filter("kind = 0"), n_updates, batch_id, folders, versions, payloads)
+        rows = None
+        if n_records:
+            decoded = messages.decode_record_messages(fresh.filter("kind = 1")).persist()
+            malformed = decoded.filter(F.col("error").isNotNull()).count()
+            if malformed:
+                _set_aside(decoded, "records", folders, batch_id)
+            recs = decoded.filter(F.col("error").isNull()).select(*messages.RECORD_COLUMNS)
+            rows = recs.withColumn("again", F.lit(False))
+            if reconcile:
+                _store_records(recs, folders, batch_id)
+        if accepted and reconcile and (covered := _covered_earlier(spark, folders, batch_id)) is not None:
+            covered = covered.withColumn("again", F.lit(True))
+            rows = covered if rows is None else rows.unionByName(covered)
+        history = versions.before(batch_id, own=True)
+        if rows is not None and history is not None:
+            scored = _write_scores(rows, history, payloads.before(batch_id, own=True), f"{folders.scores}/batch_id={batch_id}")
+        versions.compact(batch_id)
+        payloads.compact(batch_id)
+        row = (n_records, malformed, scored, n_records - malformed - scored, n_updates, n_updates - accepted - rejected,
+               accepted, rejected, (time.monotonic() - started) * 1000)
+        spark.createDataFrame([row], METRICS).coalesce(1).write.mode("overwrite").parquet(
+            f"{folders.metrics}/batch_id={batch_id}")
     finally:
-        batch.unpersist()
+        once.unpersist()
+        if decoded is not None:
+            decoded.unpersist()
+
+
+def _write_scores(rows: DataFrame, history: DataFrame, payloads: DataFrame, path: str) -> int:
+    """Score rows as of their times and write them; counts those that are new."""
+    held = history.select(
+        "data_type", F.col("partition").alias("model_partition"), F.col("offset").alias("model_offset"),
+        F.col("ts").alias("model_ts"), F.col("name").alias("model_name"), "model_type", "family", "model_sha256")
+    assigned = asof_join(rows, held, by="data_type", left_time="ts", right_time="model_ts",
+                         right_order=["model_partition", "model_offset"])
+    scores = score_with_models(assigned, payloads.dropDuplicates(["model_sha256", "model_type"]), timed=True)
+    seen = Observation()
+    scores.select(*SCORE_COLUMNS, "family", "scoring_ms", "again").observe(
+        seen, F.count_if(~F.col("again")).alias("new")).write.mode("overwrite").partitionBy("again").parquet(path)
+    return seen.get["new"]
+
+
+def _service_writer(spark: SparkSession, records: TopicSource, models: TopicSource, folders: ServiceFolders,
+                    compact_every: int, initial_updates: DataFrame | None, reconcile: bool):
+    if initial_updates is not None and not path_exists(spark, folders.checkpoint):
+        seed_registry(spark, folders, initial_updates)
+    return envelopes(spark, records, models).writeStream.foreachBatch(
+        lambda df, n: score_batch(spark, df, n, folders, compact_every, reconcile))
 
 
 def score_stream(spark: SparkSession, records: TopicSource, models: TopicSource, base: str,
-                 dedup_watermark: str | None = None, compact_every: int = COMPACT_EVERY,
-                 initial_updates: DataFrame | None = None, reconcile: bool = True) -> ServiceFolders:
+                 compact_every: int = COMPACT_EVERY, initial_updates: DataFrame | None = None,
+                 reconcile: bool = True) -> ServiceFolders:
     """Run the scoring service over both topics until the available input is consumed.
 
     Restarting on the same ``base`` resumes from the stored read positions with
     the models already received.  ``initial_updates`` seeds the registry on the
-    first start (see ``seed_registry``).  With ``reconcile`` the service keeps
-    the decoded records, re-scores earlier records that a late model update
-    covers, and writes the consolidated ``final`` table when the run ends, so the
-    final output is the as-of result however the input was cut into batches.
+    first start (see ``seed_registry``).  Without ``reconcile`` records are not kept,
+    and a model update changes no score that was given before it arrived.
     """
     folders = ServiceFolders(base)
-    if initial_updates is not None and not path_exists(spark, folders.checkpoint):
-        seed_registry(spark, folders, initial_updates)
-    stream = envelopes(spark, records, models, dedup_watermark)
-    writer = stream.writeStream.foreachBatch(
-        lambda df, n: score_batch(spark, df, n, folders, compact_every, reconcile))
-    run_to_end(writer, folders.checkpoint)
-    if reconcile and path_exists(spark, folders.scores):
-        consolidate(spark, folders)
+    run_to_end(_service_writer(spark, records, models, folders, compact_every, initial_updates, reconcile),
+               folders.checkpoint)
     return folders
 
 
+class ScoringService:
+    """The scoring service as a lasting job: it scores what arrives until it is told to stop.
+
+    ``start`` returns at once.  ``stop`` ends the service from the program that started
+    it; ``request_stop`` on the same base folder ends it from anywhere else, and ``serve``
+    waits for that.  A service that is started again on its base folder goes on where it
+    stopped, or was interrupted.
+    """
+
+    def __init__(self, spark: SparkSession, records: TopicSource, models: TopicSource, base: str,
+                 every: str = "10 seconds", compact_every: int = COMPACT_EVERY,
+                 initial_updates: DataFrame | None = None, reconcile: bool = True) -> None:
+        self.spark, self.every, self.folders, self.query = spark, every, ServiceFolders(base), None
+        self._writer = lambda: _service_writer(
+            spark, records, models, self.folders, compact_every, initial_updates, reconcile)
+
+    def start(self) -> ScoringService:
+        system, at = _stop_request(self.spark, self.folders.base)
+        system.delete(at, False)
+        self.query = self._writer().option("checkpointLocation", self.folders.checkpoint).trigger(
+            processingTime=self.every).start()
+        return self
+
+    def scores(self) -> DataFrame:
+        """The scores for all messages processed so far."""
+        return read_scores(self.spark, self.folders)
+
+    def catch_up(self) -> None:
+        """Wait until everything that has arrived by now is scored."""
+        self.query.processAllAvailable()
+
+    def stop(self) -> None:
+        """Score what has arrived, then end."""
+        self.query.processAllAvailable()
+        self.query.stop()
+
+    def serve(self, poll_seconds: float = 5) -> None:
+        """Run until a stop is requested; an error in a batch is raised here."""
+        system, at = _stop_request(self.spark, self.folders.base)
+        while not system.exists(at):
+            if self.query.awaitTermination(poll_seconds):
+                return
+        self.stop()
+
+
+def _stop_request(spark: SparkSession, base: str):
+    return folder(spark, f"{base}/stop-requested")
+
+
+def request_stop(spark: SparkSession, base: str) -> None:
+    """Ask the service that runs on a base folder to stop."""
+    system, at = _stop_request(spark, base)
+    system.create(at, True).close()
+
+
+def stored_scores(spark: SparkSession, folders: ServiceFolders, done: set[int] | None = None) -> DataFrame:
+    """Every row that completed batches have written, or the batches of ``done``."""
+    paths = [f"{folders.scores}/batch_id={n}" for n in numbered_folders(spark, folders.scores, "batch_id")
+             if done is None or n in done]
+    if not paths:
+        return spark.createDataFrame([], _SCORES)
+    return spark.read.schema(_SCORES).option("basePath", folders.scores).parquet(*paths)
+
+
+def newest_scores(rows: DataFrame) -> DataFrame:
+    """The newest row of each record.
+
+    Records are scored again only when an update comes late, so the many rows that were
+    written once are kept by an anti-join with the few others.
+    """
+    again = rows.filter("again").groupBy("partition", "offset").agg(
+        F.max_by(F.struct(*rows.columns), "batch_id").alias("newest")).select("newest.*")
+    return rows.filter("not again").join(again, ["partition", "offset"], "left_anti").select(
+        *rows.columns).unionByName(again)
+
+
+def _scored_so_far(spark: SparkSession, folders: ServiceFolders) -> DataFrame:
+    return stored_scores(spark, folders, set(numbered_folders(spark, folders.metrics, "batch_id")))
+
+
 def read_scores(spark: SparkSession, folders: ServiceFolders) -> DataFrame:
-    """The service's scores: the consolidated table when there is one, else the live batches."""
-    if path_exists(spark, folders.final):
-        return spark.read.schema(_SCORES).parquet(folders.final).select(*SCORE_COLUMNS)
-    return spark.read.schema(_SCORES).parquet(folders.scores).select(*SCORE_COLUMNS)
+    """The service's scores for all messages processed so far; also while it runs."""
+    return newest_scores(_scored_so_far(spark, folders)).select(*SCORE_COLUMNS)
 
 
 def read_metrics(spark: SparkSession, folders: ServiceFolders) -> DataFrame:
     """Totals of the per-batch metrics of a scoring run.
 
-    ``scored`` counts the service's final scores (corrections included) and
-    ``unscored`` the decoded records left without one.
+    ``scored`` counts the records that have a score now, and ``unscored`` the
+    decoded records that have none.
     """
     cols = ["records", "malformed_records", "scored", "unscored", "updates", "malformed_updates",
             "accepted", "rejected", "duration_ms"]
-    totals = spark.read.parquet(folders.metrics).agg(*[F.sum(c).cast("long").alias(c) for c in cols])
+    totals = spark.read.schema(METRICS).parquet(folders.metrics).agg(*[F.sum(c).cast("long").alias(c) for c in cols])
     final = read_scores(spark, folders).count()
     return (totals.withColumn("scored", F.lit(final).cast("long"))
             .withColumn("unscored", F.col("records") - F.col("malformed_records") - F.col("scored"))
             .select(*cols))
 
 
-# ---------------------------------------------------------------- keyed state
+def read_latency(spark: SparkSession, folders: ServiceFolders) -> DataFrame:
+    """Per completed micro-batch and model family: records, the time spent scoring them, and the batch's rate.
 
-_ENVELOPE = T.StructType(
-    [
-        T.StructField("kind", T.ByteType()),
-        T.StructField("partition", T.IntegerType()),
-        T.StructField("offset", T.LongType()),
-        T.StructField("ts", T.TimestampType()),
-        T.StructField("data_type", T.StringType()),
-    ]
-    + [T.StructField(c, T.DoubleType()) for c in FEATURES]
-    + [
-        T.StructField("name", T.StringType()),
-        T.StructField("model_type", T.IntegerType()),
-        T.StructField("model_sha256", T.StringType()),
-        T.StructField("data", T.BinaryType()),
-        T.StructField("status", T.StringType()),
-        T.StructField("error", T.StringType()),
-    ]
-)
-_ADMITTED: OrderedDict = OrderedDict()  # (format, sha) -> status, per Python worker
-_ADMITTED_KEEP = 4096
-
-
-def _admitted(model_type, sha, data) -> str:
-    key = (model_type, sha)
-    status = _ADMITTED.get(key)
-    if status is None:
-        status = admit(model_type, data)[0]
-        _ADMITTED[key] = status
-        if len(_ADMITTED) > _ADMITTED_KEEP:
-            _ADMITTED.popitem(last=False)
-    else:
-        _ADMITTED.move_to_end(key)
-    return status
-
-
-def _decode_envelopes(batches):
-    """Decode an Arrow batch of envelopes: records in one vectorised pass, updates one by one."""
-    for batch in batches:
-        n = batch.num_rows
-        kinds = batch.column("kind").to_numpy(zero_copy_only=False)
-        values = batch.column("value")
-        rec_idx = np.nonzero(kinds == 1)[0]
-        data_types = [None] * n
-        errors = [None] * n
-        feats = np.zeros((n, len(FEATURES)))
-        names, model_types, shas, datas, statuses = ([None] * n for _ in range(5))
-        if len(rec_idx):
-            dts, mat, errs, _ = decode_record_array(values.take(pa.array(rec_idx)))
-            feats[rec_idx] = mat
-            for j, i in enumerate(rec_idx):
-                data_types[i], errors[i] = dts[j], errs[j]
-        for i in np.nonzero(kinds != 1)[0]:
-            raw = values[int(i)].as_py()
-            if raw is None:
-                errors[i] = "null value"
-                continue
-            try:
-                name, _, dt, mt, data, _ = decode_model(raw)
-            except WireError as exc:
-                errors[i] = str(exc)
-                continue
-            data_types[i], names[i], model_types[i] = dt, name, mt
-            sha = sha256_hex(data) if data is not None else None
-            statuses[i] = _admitted(mt, sha, data)
-            if statuses[i] == "ok":
-                shas[i], datas[i] = sha, data
-        is_rec = kinds == 1
-        bad_rec = ~is_rec | np.array([e is not None for e in errors], dtype=bool)
-        arrays = [batch.column("kind"), batch.column("partition"), batch.column("offset"),
-                  batch.column("timestamp"), pa.array(data_types, pa.string())]
-        arrays += [pa.array(feats[:, j], pa.float64(), mask=bad_rec) for j in range(len(FEATURES))]
-        arrays += [pa.array(names, pa.string()), pa.array(model_types, pa.int32()), pa.array(shas, pa.string()),
-                   pa.array(datas, pa.binary()), pa.array(statuses, pa.string()), pa.array(errors, pa.string())]
-        yield pa.RecordBatch.from_arrays(arrays, names=_ENVELOPE.fieldNames())
-
-
-_STATE = T.StructType([
-    T.StructField("partition", T.IntegerType()),
-    T.StructField("offset", T.LongType()),
-    T.StructField("ts_us", T.LongType()),
-    T.StructField("name", T.StringType()),
-    T.StructField("model_type", T.IntegerType()),
-    T.StructField("model_sha256", T.StringType()),
-    T.StructField("data", T.BinaryType()),
-])
-_OUT = T.StructType([
-    T.StructField("partition", T.IntegerType()),
-    T.StructField("offset", T.LongType()),
-    T.StructField("ts", T.TimestampType()),
-    T.StructField("data_type", T.StringType()),
-    T.StructField("model_partition", T.IntegerType()),
-    T.StructField("model_offset", T.LongType()),
-    T.StructField("model_name", T.StringType()),
-    T.StructField("score", T.DoubleType()),
-])
-
-
-def _ts_us(series: pd.Series) -> np.ndarray:
-    return pd.to_datetime(series, utc=True).astype("int64").to_numpy() // 1000
-
-
-def keyed_step(key, frames, state):
-    """Apply one key's rows of a micro-batch in (ts, kind, partition, offset) order.
-
-    Updates with a greater (ts, partition, offset) than the model held replace
-    it and emit nothing; records are scored by the model in force at their
-    place in that order (a record older than the held model gets the held one).
+    A record counts in the batch that wrote its newest score.  The time is measured in
+    the workers around each call of a model, and covers all that the batch scored.
     """
-    pdf = pd.concat(list(frames), ignore_index=True)
-    cur = state.get if state.exists else None
-    if pdf.empty:
-        return
-    pdf["_t"] = _ts_us(pdf["ts"])
-    pdf = pdf.sort_values(["_t", "kind", "partition", "offset"], kind="mergesort", ignore_index=True)
-    ups = pdf[pdf["kind"] == 0]
-    if cur is not None and len(ups):
-        held = (cur[2], cur[0], cur[1])
-        newer = [(t, p, o) > held for t, p, o in zip(ups["_t"], ups["partition"], ups["offset"])]
-        ups = ups[np.array(newer, dtype=bool)]
-    # Row index of the update in force at each row (-1: the held model or none).
-    marker = pd.Series(np.where(pdf.index.isin(ups.index), pdf.index, np.nan))
-    in_force = marker.ffill().fillna(-1).astype(int).to_numpy()
-    recs = pdf[pdf["kind"] == 1]
-    if len(recs):
-        idx = in_force[recs.index.to_numpy()]
-        out_parts = []
-        x = recs[FEATURES].to_numpy(dtype=np.float64)
-        for u in np.unique(idx):
-            rows = np.nonzero(idx == u)[0]
-            if u < 0:
-                if cur is None:
-                    continue
-                m_part, m_off, _, m_name, m_type, m_sha, m_data = cur
-            else:
-                up = pdf.loc[u]
-                m_part, m_off, m_name, m_type, m_sha, m_data = (
-                    up["partition"], up["offset"], up["name"], up["model_type"], up["model_sha256"], up["data"])
-            model = WORKER_CACHE.get(m_sha, int(m_type), lambda d=m_data: bytes(d))
-            score, _, _ = score_matrix(model, x[rows])
-            sub = recs.iloc[rows]
-            out_parts.append(pd.DataFrame({
-                "partition": sub["partition"].values, "offset": sub["offset"].values, "ts": sub["ts"].values,
-                "data_type": sub["data_type"].values, "model_partition": int(m_part), "model_offset": int(m_off),
-                "model_name": m_name, "score": np.where(np.isnan(score), None, score)}))
-        if out_parts:
-            yield pd.concat(out_parts, ignore_index=True)
-    if len(ups):
-        last = ups.iloc[-1]
-        state.update((int(last["partition"]), int(last["offset"]), int(last["_t"]), last["name"],
-                      int(last["model_type"]), last["model_sha256"], bytes(last["data"])))
-
-
-def keyed_scores(spark: SparkSession, records: TopicSource, models: TopicSource, salts: int = 8,
-                 dedup_watermark: str | None = None) -> tuple[DataFrame, DataFrame]:
-    """The keyed-state scoring stream and its quarantine stream of malformed messages.
-
-    ``salts`` splits each routing key over that many states; it is part of the
-    query's state layout and must stay the same across restarts.
-    """
-    env = envelopes(spark, records, models, dedup_watermark).select("kind", "partition", "offset", "timestamp", "value")
-    decoded = env.mapInArrow(_decode_envelopes, _ENVELOPE)
-    quarantine = decoded.filter(F.col("error").isNotNull()).select("kind", "partition", "offset", "ts", "error")
-    good = decoded.filter(F.col("error").isNull() & ((F.col("kind") == 1) | (F.col("status") == "ok")))
-    salt = F.when(F.col("kind") == 1, F.array(F.pmod(F.xxhash64("partition", "offset"), F.lit(salts)).cast("int"))
-                  ).otherwise(F.sequence(F.lit(0), F.lit(salts - 1)))
-    salted = good.withColumn("_salt", F.explode(salt)).drop("status", "error")
-    scored = salted.groupBy("data_type", "_salt").applyInPandasWithState(
-        keyed_step, _OUT, _STATE, "append", GroupStateTimeout.NoTimeout)
-    return scored, quarantine
-
-
-def score_stream_keyed(spark: SparkSession, records: TopicSource, models: TopicSource, base: str,
-                       salts: int = 8) -> str:
-    """Run the keyed-state service to the end of the available input; returns the scores folder."""
-    scored, quarantine = keyed_scores(spark, records, models, salts)
-    out = f"{base}/scores"
-    run_to_end(scored.writeStream.format("parquet").option("path", out).outputMode("append"),
-               f"{base}/checkpoint")
-    run_to_end(quarantine.writeStream.format("parquet").option("path", f"{base}/quarantine").outputMode("append"),
-               f"{base}/checkpoint-quarantine")
-    return out
+    rows = _scored_so_far(spark, folders)
+    spent = rows.groupBy("batch_id", "family").agg(F.sum("scoring_ms").alias("scoring_ms"))
+    counted = newest_scores(rows).groupBy("batch_id", "family").agg(F.count(F.lit(1)).alias("records"))
+    whole = counted.groupBy("batch_id").agg(F.sum("records").alias("_all"))
+    batches = spark.read.schema(METRICS + ", batch_id long").parquet(folders.metrics).select(
+        "batch_id", F.col("duration_ms").alias("batch_ms"))
+    return (counted.join(spent, ["batch_id", "family"]).join(whole, "batch_id").join(batches, "batch_id")
+            .select("batch_id", "family", "records", "scoring_ms", "batch_ms",
+                    (F.col("_all") * 1000 / F.col("batch_ms")).alias("records_per_second")))
 
 
 # ---------------------------------------------------------------- monitoring
 
-def _complete_to_folder(agg: DataFrame, path: str, checkpoint: str) -> None:
-    """Run an aggregate in complete mode; each batch replaces the folder with the full result."""
-    def sink(df, batch_id):
-        df.write.mode("overwrite").parquet(path)
-    run_to_end(agg.writeStream.outputMode("complete").foreachBatch(sink), checkpoint)
+def _messages_of(spark: SparkSession, sources: list[TopicSource]) -> DataFrame:
+    """Topics as one stream; ``kind`` numbers them."""
+    streams = [source.read(spark).withColumn("kind", F.lit(i).cast("tinyint")) for i, source in enumerate(sources)]
+    out = streams[0]
+    for stream in streams[1:]:
+        out = out.unionByName(stream)
+    return out
+
+
+def _each_once(spark: SparkSession, sources: list[TopicSource], base: str, sink) -> None:
+    """Run ``sink(messages, batch_id)`` on each micro-batch's messages that were never delivered before."""
+    log = deliveries(spark, f"{base}/deliveries")
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        once = batch.dropDuplicates(["kind", "partition", "offset"]).persist()
+        try:
+            sink(undelivered(once, batch_id, log), batch_id)
+        finally:
+            once.unpersist()
+    run_to_end(_messages_of(spark, sources).writeStream.foreachBatch(handle), f"{base}/checkpoint")
+
+
+def _running_totals(spark: SparkSession, sources: list[TopicSource], base: str, schema: str, keys: list,
+                    totals: dict) -> DataFrame:
+    """Sums per key over a stream: each batch adds its own, and reading adds them up."""
+    names = [key if isinstance(key, str) else key[0] for key in keys]
+    groups = [F.col(key) if isinstance(key, str) else key[1].alias(key[0]) for key in keys]
+
+    def summed(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*names).agg(*[F.sum(name).cast("long").alias(name) for name in totals])
+    log = BatchLog(spark, f"{base}/totals", schema, merge=summed)
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        log.write(batch.groupBy(*groups).agg(*[x.alias(name) for name, x in totals.items()]), batch_id)
+        log.compact(batch_id)
+    _each_once(spark, sources, base, add)
+    rows = log.before(2**31)
+    return summed(spark.createDataFrame([], schema) if rows is None else rows)
 
 
 def count_messages(spark: SparkSession, sources: list[TopicSource], base: str) -> DataFrame:
     """Running count of messages, null values and value bytes per topic; the final totals."""
-    stream = None
-    for src in sources:
-        s = distinct_stream(spark, src)
-        stream = s if stream is None else stream.unionByName(s)
-    agg = stream.groupBy("topic").agg(
-        F.count(F.lit(1)).alias("messages"),
-        F.count(F.when(F.col("value").isNull(), 1)).alias("null_values"),
-        F.coalesce(F.sum(F.length("value")), F.lit(0)).cast("long").alias("value_bytes"))
-    _complete_to_folder(agg, f"{base}/counts", f"{base}/checkpoint")
-    return spark.read.parquet(f"{base}/counts")
+    return _running_totals(
+        spark, sources, base, "topic string, messages long, null_values long, value_bytes long", ["topic"],
+        {"messages": F.count(F.lit(1)), "null_values": F.count(F.when(F.col("value").isNull(), 1)),
+         "value_bytes": F.coalesce(F.sum(F.length("value")), F.lit(0)).cast("long")})
 
 
 def messages_per_minute(spark: SparkSession, sources: list[TopicSource], base: str) -> DataFrame:
     """Messages per topic and minute of message time; late messages count in their own minute."""
-    stream = None
-    for src in sources:
-        s = distinct_stream(spark, src)
-        stream = s if stream is None else stream.unionByName(s)
-    agg = (stream.groupBy("topic", F.date_trunc("minute", "timestamp").alias("minute"))
-           .agg(F.count(F.lit(1)).alias("messages")))
-    _complete_to_folder(agg, f"{base}/per_minute", f"{base}/checkpoint")
-    return spark.read.parquet(f"{base}/per_minute")
+    return _running_totals(
+        spark, sources, base, "topic string, minute timestamp, messages long",
+        ["topic", ("minute", F.date_trunc("minute", "timestamp"))], {"messages": F.count(F.lit(1))})
 
 
 def read_stream_to_folder(spark: SparkSession, source: TopicSource, base: str) -> DataFrame:
     """Subscribe to a topic from the earliest offset and land each message once, unchanged."""
-    stream = distinct_stream(spark, source)
-    run_to_end(stream.writeStream.format("parquet").option("path", f"{base}/messages").outputMode("append"),
-               f"{base}/checkpoint")
-    return spark.read.parquet(f"{base}/messages")
+    landed = f"{base}/messages"
+    _each_once(spark, [source], base, lambda batch, n: batch.drop("kind").write.mode("overwrite").parquet(
+        f"{landed}/batch_id={n}"))
+    if not path_exists(spark, landed):
+        return spark.createDataFrame([], RAW_SCHEMA)
+    return spark.read.schema(RAW_SCHEMA).parquet(landed).select(*RAW_SCHEMA.names)
 
 
 REGISTRY_COLUMNS = ["data_type", "partition", "offset", "ts", "name", "model_type", "family", "model_sha256"]
@@ -644,7 +477,7 @@ def upsert_batch(spark: SparkSession, batch: DataFrame, batch_id: int, base: str
 
 def registry_upsert(spark: SparkSession, models: TopicSource, base: str) -> DataFrame:
     """Maintain the registry table from the model stream; returns its latest snapshot."""
-    stream = distinct_stream(spark, models)
+    stream = models.read(spark)  # a copy of an update changes nothing
     run_to_end(stream.writeStream.foreachBatch(lambda df, n: upsert_batch(spark, df, n, base)),
                f"{base}/checkpoint")
     snaps = spark.read.parquet(f"{base}/snapshots")
