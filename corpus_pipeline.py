@@ -3,6 +3,12 @@
 Toxic documents go, passages that an earlier document has are cut, one document of each
 group of near copies stays, documents with benchmark passages go, and the rest is packed
 into sequences of token ids.  A stage gets what the one before it has written.
+
+Defined results: a null or empty text is never toxic, has no passages, and is a near copy
+of every other such text, so one of them stays; of rows that repeat a document one stays;
+ties go to the smallest id; no documents give no sequences; columns besides those of
+documents stay up to the last stage.  That gives a row for each piece of a document in a
+sequence, with its token ids.
 """
 
 from __future__ import annotations
@@ -35,7 +41,7 @@ def without_benchmark(spark: SparkSession, docs: DataFrame, tables: str) -> Data
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    return pack(docs, word_tokenizer())
+    return pack(docs, word_tokenizer(), with_ids=True)
 
 
 STAGES = [

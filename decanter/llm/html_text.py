@@ -3,8 +3,9 @@
 The first pass decides each block on its own: markup that names its purpose, link
 density, length and stop-word density.  The second gives short blocks the label of the
 nearest decided block in the same part of the page; a long one with few stop words is
-text if either neighbour is.  Where the page's language has no stop words here, long
-blocks are text by their length.
+text if either neighbour is.  Short blocks in a part without a decided one are text only
+if they are headings, or if no other part has any text.  Where the page's language has no
+stop words here, long blocks are text by their length.
 
 Defined results: a null or empty page has an empty text; broken and unclosed markup
 is read as browsers do, up to the end of the page; rows that repeat a page give a
@@ -57,6 +58,13 @@ consent contentinfo cookie cookies disqus footer gdpr header masthead menu modal
 notices overlay pagination popup promo promoted promotion related replies search share sharing sidebar signup skip social
 sponsor sponsored subscribe toolbar widget""".split())
 
+#: Words that say where something is or how it is laid out.  A name of several words marks boilerplate
+#: only if the others are of these: "site-header" and "share-buttons" do, "has-sidebar" and "social-history" don't.
+LAYOUT_NAMES = frozenset("""area aside bar block body bottom box btn button buttons c column container content fixed form
+global group heading icon icons id inner item items js label left letter link links list m main message mobile o outer page
+panel policy posts primary region right row secondary section site slot sticky stories text thread title top u unit widget
+wrap wrapper wp""".split())
+
 _HIDDEN = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)(%s)\b[^>]*>" % "|".join(sorted(RAW | HIDDEN)), re.S | re.I)
 _RAW_ENDS = {name: re.compile(rf"</{name}\s*>", re.I) for name in RAW}
 _TAG = re.compile(r"""<(/?)([a-z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>|<(/?)([a-z][^\s/>]*)([^>]*)>|<[!?/][^>]*>|<[a-z/!?][^>]*\Z""", re.I)
@@ -69,8 +77,12 @@ def _boilerplate(tag: str, attributes: str, in_article: bool) -> bool:
         return True
     if not attributes or tag in ("body", "html"):
         return False
-    names = " ".join("".join(x) for x in _NAMES.findall(attributes)).lower()
-    return any(name in BOILERPLATE_NAMES for name in re.split(r"[^a-z]+", names))
+    for name in " ".join("".join(x) for x in _NAMES.findall(attributes)).lower().split():
+        words = {word for word in re.split(r"[^a-z]+", name) if word}
+        marks = words & BOILERPLATE_NAMES
+        if marks and words <= BOILERPLATE_NAMES | LAYOUT_NAMES and not (in_article and marks == {"header"}):
+            return True
+    return False
 
 
 def _visible(page: str) -> str:
@@ -119,19 +131,21 @@ def _discarded(found: list[tuple[str, int, tuple[int, int, int, bool]]], marks:
     return [mark > 0 and 2 * held[mark] <= held[0] for mark in reaching]
 
 
-def blocks(page: str) -> list[tuple[str, int, bool, int]]:
-    """(text, characters in links, whether markup calls it boilerplate, part of the page) per block."""
+def blocks(page: str) -> list[tuple[str, int, bool, int, bool]]:
+    """(text, characters in links, whether markup calls it boilerplate, part of the page, heading) per block."""
     page = _visible(page)
     found: list[tuple[str, int, tuple[int, int, int, bool]]] = []
     # Part, innermost boilerplate element, the same up to the innermost article, whether in an article.
     place = outside = (0, 0, 0, False)
     open_tags: list[tuple[str, tuple[int, int, int, bool]]] = []
+    headings: list[bool] = []
     parts, marks, links, linked, text = 0, [0], 0, 0, []
 
     def close() -> None:
         nonlocal linked
         if plain := " ".join(html.unescape("".join(text)).split()):
             found.append((plain, linked, place))
+            headings.append(bool(open_tags) and re.fullmatch("h[1-6]", open_tags[-1][0]) is not None)
         text.clear()
         linked = 0
 
@@ -169,7 +183,7 @@ def blocks(page: str) -> list[tuple[str, int, bool, int]]:
     text.append(page[at:])
     close()
     bad = _discarded(found, marks)
-    return [(plain, linked, out, place[0]) for (plain, linked, place), out in zip(found, bad)]
+    return [(plain, linked, out, place[0], heading) for (plain, linked, place), out, heading in zip(found, bad, headings)]
 
 
 def main_text(page: str | None) -> str:
@@ -177,7 +191,7 @@ def main_text(page: str | None) -> str:
     found = blocks(page or "")
     labels: list[bool | None] = []
     long, stops, words_seen = [], 0, 0
-    for text, linked, bad, _ in found:
+    for text, linked, bad, *_ in found:
         if bad or linked > LINK_DENSITY * len(text):
             labels.append(False)
             continue
@@ -199,15 +213,15 @@ def main_text(page: str | None) -> str:
             near[i] = last.get(found[i][3])
             if labels[i] is not None:
                 last[found[i][3]] = i
-    kept = []
-    for i, (text, *_) in enumerate(found):
+    kept, some = [], any(labels)
+    for i, (text, _, _, _, heading) in enumerate(found):
         label = labels[i]
         if label is None:
             near = [(abs(i - j), not labels[j]) for j in (before[i], after[i]) if j is not None]
             if len(text) >= LONG:
                 label = not near or not all(no for _, no in near)
             else:
-                label = not min(near)[1] if near else True
+                label = not min(near)[1] if near else heading or not some
         if label:
             kept.append(text)
     return "\n".join(kept)

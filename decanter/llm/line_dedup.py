@@ -8,8 +8,8 @@ lines are hashed and counted over all documents.  Of a repeated window only the
 occurrence, by document id and position, stays; the positions that later occurrences
 cover are merged and cut from the text.
 
-Defined results: a text under MIN_CHARS characters, empty or null stays as it is; a text
-of one or two lines is one window; rows that repeat an id count as one document, so what
+Defined results: an empty or null text stays as it is; a text of one or two lines is one
+window, so it goes only where an earlier document is the same; rows that repeat an id count as one document, so what
 the first of them keeps, all keep; other columns stay.
 """
 
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from decanter.llm.shared import digest, durable, packed, same_document, table, with_text
 
-WINDOW, MIN_CHARS = 3, 64
+WINDOW = 3
 #: Bytes after which a line without an end of its own ends with any word, as in a word said again and again.
 LONGEST = 64
 #: Punctuation, some letters that often end words in languages with Latin letters, and a
@@ -43,9 +43,9 @@ def _bytes(text: Column) -> Column:
 
 def line_windows(docs: DataFrame, identity: str, text: str) -> DataFrame:
     """Rows (hash, key, digest, at) for each window of consecutive lines."""
-    long = docs.select(docs[identity].alias("key"), digest(docs, identity, text).alias("digest"),
-                       docs[text].alias("text")).where(F.length("text") >= MIN_CHARS)
-    hashed = long.select("key", "digest", F.transform(
+    texts = docs.select(docs[identity].alias("key"), digest(docs, identity, text).alias("digest"),
+                        docs[text].alias("text")).where("text != ''")
+    hashed = texts.select("key", "digest", F.transform(
         F.regexp_extract_all(_bytes(F.col("text")), F.lit(_LINE), F.lit(1)), lambda line: F.xxhash64(line)).alias("lines"))
     windows = F.transform("lines", lambda line, i: F.xxhash64(line, *(F.get("lines", i + k) for k in range(1, WINDOW))))
     full = F.slice(windows, 1, F.greatest(F.size("lines") - WINDOW + 1, F.lit(1)))

@@ -185,15 +185,19 @@ def pack(docs: DataFrame, tokenizer: str, limits: Limits = Limits(), identity: s
         yield rows(packer.last())
 
     def rows(pieces) -> pa.RecordBatch:
-        out = [(key, start, n, zlib.crc32(x[4 * start : 4 * (start + n)]), len(x) // 4, sequence, offset,
-                np.frombuffer(x, "<u4")[start : start + n] if with_ids else None)
-               for (key, x), start, n, sequence, offset in pieces]
-        columns = zip(*out) if out else [[]] * 8
-        return pa.RecordBatch.from_arrays([pa.array(x, kind) for x, kind in zip(columns, kinds)], names)
+        pieces = list(pieces)
+        parts = [x[4 * start : 4 * (start + n)] for (_, x), start, n, _, _ in pieces]
+        out = [(key, start, n, zlib.crc32(part), len(x) // 4, sequence, offset)
+               for ((key, x), start, n, sequence, offset), part in zip(pieces, parts)]
+        arrays = [pa.array(x, kind) for x, kind in zip(zip(*out) if out else [[]] * 7, kinds)]
+        if with_ids:
+            ends = np.cumsum([0, *(len(part) // 4 for part in parts)])
+            arrays.append(pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(parts), "<i4"))))
+        return pa.RecordBatch.from_arrays(arrays, names)
 
     names = "doc_id start length ids_crc32 doc_tokens sequence_id offset".split() + ["ids"] * with_ids
     key_kind = {"int": pa.int32(), "bigint": pa.int64()}.get(dict(docs.dtypes)[identity], pa.string())
-    kinds = [key_kind, *[pa.int64()] * 6] + [pa.list_(pa.int32())] * with_ids
+    kinds = [key_kind, *[pa.int64()] * 6]
     share = F.coalesce(docs[loss].cast("double"), F.lit(1.0)) if loss else F.lit(1.0)
     read = docs.select(docs[identity].alias("doc_id"), docs[text].alias("text"), share.alias("loss"))
     return read.mapInArrow(run, f"""doc_id {dict(read.dtypes)['doc_id']}, start long, length long, ids_crc32 long,

@@ -10,7 +10,7 @@ def plainly(docs):
     first, cut = {}, []
     for doc, text in docs:
         units = (text or "").encode().decode("latin-1")
-        lines = list(re.finditer(line_dedup._LINE, units, re.A)) if len(text or "") >= line_dedup.MIN_CHARS else []
+        lines = list(re.finditer(line_dedup._LINE, units, re.A))
         windows = [tuple(x[1] for x in lines[i : i + 3]) for i in range(max(1, len(lines) - 2))] if lines else []
         for i, window in enumerate(windows):
             first[window] = min(first.get(window, (doc, i)), (doc, i))
@@ -70,6 +70,13 @@ def test_passages_are_cut_at_every_offset_and_in_every_script(documents):
         assert all(n and middle not in text for n, text in list(cut.values()) if text != rows[0][1])
 
 
+def test_short_texts_are_cut_where_they_repeat(documents):
+    rows = [(1, "yes"), (2, "yes"), (3, "yes!"), (4, "yes"), (5, "a line.\nand another."), (6, "a line.\nand another."),
+            (7, "a line."), (8, "and another.")]
+    got = {r.doc_id: r.text for r in drop_repeated_lines(documents(rows)).collect()}
+    assert got == dict(rows) | {2: "", 4: "", 6: ""}
+
+
 def test_repeated_ids_and_empty_tables(documents):
     text = sentence(random.Random(3), 80)
     same = drop_repeated_lines(documents([(1, text), (1, text), (None, text)])).collect()
