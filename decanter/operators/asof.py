@@ -41,7 +41,7 @@ class BucketPlan:
     bound_rows: int
     t0: int = 0
     t1: int = 0
-    widths: DataFrame | None = None  # beyond the budget: keys with many versions and their bucket width
+    widths: DataFrame | None = None  # beyond the budget: keys with many versions, their bucket width and time span
 
 
 def _floor_div(col, width):
@@ -85,7 +85,8 @@ def plan_buckets(right: DataFrame, by: list[str], right_time: str,
         return BucketPlan(width, lo, hi, bound <= broadcast_rows, bound, t0, t1)
     width = width_span + 1
     widths = per_key.where(F.col("n") > FEW_VERSIONS).select(
-        *by, F.greatest(F.lit(_MICROS), F.ceil(F.lit(width_span) / F.col("n"))).cast("long").alias("_w"))
+        *by, F.greatest(F.lit(_MICROS), F.ceil((F.col("t1") - F.col("t0")) / F.col("n"))).cast("long").alias("_w"),
+        F.col("t0").alias("_t0"), F.col("t1").alias("_t1"))
     return BucketPlan(width, (t0 // width) - 1, (t1 // width) + 1, False, bound, t0, t1, widths)
 
 
@@ -136,9 +137,10 @@ def asof_join(
         plan = plan_buckets(right, by, right_time, bucket_seconds, broadcast_rows)
     width, lo, hi = plan.width_us, plan.lo, plan.hi
     if plan.widths is not None:
-        left, right = (side.join(plan.widths, by, "left").select(*side.columns, "_w") for side in (left, right))
+        left, right = (side.join(plan.widths, by, "left").select(*side.columns, "_w", "_t0", "_t1") for side in (left, right))
         width = F.coalesce(F.col("_w"), F.lit(width))
-        lo, hi = _floor_div(F.lit(plan.t0), width) - 1, _floor_div(F.lit(plan.t1), width) + 1
+        lo = _floor_div(F.coalesce(F.col("_t0"), F.lit(plan.t0)), width) - 1
+        hi = _floor_div(F.coalesce(F.col("_t1"), F.lit(plan.t1)), width) + 1
 
     def clamp(b):
         return F.least(F.greatest(b, F.lit(lo)), F.lit(hi))
@@ -156,9 +158,9 @@ def asof_join(
              .filter(F.col("_first") <= F.col("_last"))
              .withColumn("_b", F.explode(F.sequence("_first", "_last")))
              .drop("_first", "_last"))
-    table = own.unionByName(carry).drop("_to_us", "_w")
+    table = own.unionByName(carry).drop("_to_us", "_w", "_t0", "_t1")
 
-    probe = left.withColumn("_lb", clamp(_floor_div(F.unix_micros(left_time), width))).drop("_w")
+    probe = left.withColumn("_lb", clamp(_floor_div(F.unix_micros(left_time), width))).drop("_w", "_t0", "_t1")
     keys = {k: f"_by_{k}" for k in by}
     table = table.withColumnsRenamed(keys)
     if plan.broadcast:

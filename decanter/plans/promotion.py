@@ -12,7 +12,7 @@ from decanter.functions.models import load_model
 from decanter.functions.verification import failed_rows
 from decanter.operators import registry
 from decanter.plans.service import table_path, write_table
-from decanter.session import fresh_dir
+from decanter.session import fresh_dir, model_topic
 from decanter.sources import messages
 from decanter.sources.topics import read_topic, write_messages
 
@@ -61,8 +61,8 @@ def promote(raw: DataFrame, topic: str, quarantine: str, refused: str) -> DataFr
     return marked.select(*columns)
 
 
-def promote_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Promote the candidates of a tables folder into a new topic folder below the work folder."""
+def promote_candidates(spark: SparkSession, tables_dir: str, topic: str | None = None) -> DataFrame:
+    """Promote the candidates of a tables folder to the topic folder ``topic``."""
     target = fresh_dir(spark, "promotion")
     raw = read_topic(spark, table_path(tables_dir, "model_candidates"))
-    return promote(raw, f"{target}/topic", f"{target}/malformed", f"{target}/refused")
+    return promote(raw, topic or model_topic(spark), f"{target}/malformed", f"{target}/refused")

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from decanter.functions.pmml import FEATURE_FIELDS
 from decanter.operators.scoring import score_with_models
 from decanter.plans.service import record_lines
-from decanter.session import fresh_dir
+from decanter.session import model_topic
 from decanter.sources import landing, messages
 from decanter.sources.topics import write_messages
 
@@ -149,6 +149,8 @@ def fit_gamma_identity(df: DataFrame, max_iter: int = 100, tol: float = 1e-12) -
         beta, a, b = cand, na, nb
         if np.max(np.abs(step)) <= tol * (1 + np.max(np.abs(beta))):
             break
+    if np.max(np.abs(step)) > 1e-6 * (1 + np.max(np.abs(beta))):
+        raise RuntimeError(f"the gamma fit has not converged in {max_iter} steps")
     return _to_raw(beta, shift)
 
 
@@ -305,25 +307,25 @@ def publish_update(spark: SparkSession, name: str, data: bytes, target_path: str
     return update
 
 
-def _fit_and_publish_linear(spark, tables_dir, fitter, writer, name) -> DataFrame:
+def _fit_and_publish_linear(spark, tables_dir, fitter, writer, name, topic) -> DataFrame:
     lines = labeled_lines(record_lines(spark, tables_dir)).select(*FEATURES, TARGET).cache()
     coef = fitter(lines)
-    publish_update(spark, name, writer(coef), fresh_dir(spark, "model-topic"))
+    publish_update(spark, name, writer(coef), topic or model_topic(spark))
     lines.unpersist()
     return _terms_frame(spark, coef)
 
 
-def fit_linear_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+def fit_linear_quality(spark: SparkSession, tables_dir: str, topic: str | None = None) -> DataFrame:
     """Least squares of graded quality on the eleven features, published as a regression update."""
-    return _fit_and_publish_linear(spark, tables_dir, fit_ols, regression_pmml, "linear-quality")
+    return _fit_and_publish_linear(spark, tables_dir, fit_ols, regression_pmml, "linear-quality", topic)
 
 
-def fit_glm_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+def fit_glm_quality(spark: SparkSession, tables_dir: str, topic: str | None = None) -> DataFrame:
     """Gamma GLM (identity link) of graded quality, published as a general regression update."""
-    return _fit_and_publish_linear(spark, tables_dir, fit_gamma_identity, gamma_pmml, "glm-gamma-quality")
+    return _fit_and_publish_linear(spark, tables_dir, fit_gamma_identity, gamma_pmml, "glm-gamma-quality", topic)
 
 
-def _classifier_job(spark: SparkSession, tables_dir: str, family: str, seed: int = 7) -> DataFrame:
+def _classifier_job(spark: SparkSession, tables_dir: str, family: str, topic: str | None, seed: int = 7) -> DataFrame:
     lines = _split(labeled_lines(record_lines(spark, tables_dir))).cache()
     found = lines.select(TARGET).distinct().limit(MAX_CLASSES + 1).collect()
     if len(found) > MAX_CLASSES:
@@ -345,7 +347,7 @@ def _classifier_job(spark: SparkSession, tables_dir: str, family: str, seed: int
         model = MultilayerPerceptronClassifier(layers=layers, maxIter=200, seed=seed).fit(train)
         pmml = mlp_pmml(model, layers, labels)
     name = f"{family}-quality"
-    publish_update(spark, name, pmml, fresh_dir(spark, "model-topic"))
+    publish_update(spark, name, pmml, topic or model_topic(spark))
     # Round trip: the published PMML, scored by the service, against Spark ML's predictions.
     sha = hashlib.sha256(pmml).hexdigest()
     payload = spark.createDataFrame([(sha, 1, bytearray(pmml))], "model_sha256 string, model_type int, data binary")
@@ -366,16 +368,16 @@ def _classifier_job(spark: SparkSession, tables_dir: str, family: str, seed: int
         F.lit(hashlib.sha256(pmml).hexdigest()).alias("model_sha256"))
 
 
-def fit_tree_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+def fit_tree_quality(spark: SparkSession, tables_dir: str, topic: str | None = None) -> DataFrame:
     """A depth-5 decision tree classifier of quality, published as a PMML tree update."""
-    return _classifier_job(spark, tables_dir, "tree")
+    return _classifier_job(spark, tables_dir, "tree", topic)
 
 
-def fit_forest_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+def fit_forest_quality(spark: SparkSession, tables_dir: str, topic: str | None = None) -> DataFrame:
     """A random forest of ten depth-5 trees, published as a PMML update averaging its trees."""
-    return _classifier_job(spark, tables_dir, "mining")
+    return _classifier_job(spark, tables_dir, "mining", topic)
 
 
-def fit_mlp_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+def fit_mlp_quality(spark: SparkSession, tables_dir: str, topic: str | None = None) -> DataFrame:
     """An 11-10-20-k perceptron classifier, published as a PMML neural network update."""
-    return _classifier_job(spark, tables_dir, "neural_network")
+    return _classifier_job(spark, tables_dir, "neural_network", topic)

@@ -40,6 +40,11 @@ def work_dir(spark: SparkSession) -> str:
     return path.rstrip("/")
 
 
+def model_topic(spark: SparkSession) -> str:
+    """The topic folder to which jobs publish models if their caller names no other."""
+    return f"{work_dir(spark)}/topics/wine-models"
+
+
 def fresh_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder under the work folder for one run of a job."""
     return f"{work_dir(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"

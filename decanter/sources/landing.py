@@ -114,14 +114,19 @@ def read_model_drop(spark: SparkSession, drop_dir: str) -> DataFrame:
     files = (spark.read.format("binaryFile").option("recursiveFileLookup", "false").load(drop_dir)
              .withColumnRenamed("modificationTime", "modification_time")
              .select("path", "modification_time", "length", "content"))
+    return files.unionByName(empty_files(spark, drop_dir))
+
+
+def empty_files(spark: SparkSession, folder: str, recursive: bool = False) -> DataFrame:
+    """The zero-length files of a folder, as ``path, modification_time, length, content``."""
     jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(drop_dir)
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    empty = [(st.getPath().toString(), st.getModificationTime()) for st in fs.listStatus(root)
-             if st.isFile() and st.getLen() == 0 and not st.getPath().getName().startswith((".", "_"))]
-    if not empty:
-        return files
-    rows = spark.createDataFrame(empty, "path string, mtime long").select(
+    root = jvm.org.apache.hadoop.fs.Path(folder)
+    listed = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listFiles(root, recursive)
+    found = []
+    while listed.hasNext():
+        status = listed.next()
+        if status.getLen() == 0 and not status.getPath().getName().startswith((".", "_")):
+            found.append((status.getPath().toString(), status.getModificationTime()))
+    return spark.createDataFrame(found, "path string, mtime long").select(
         "path", F.timestamp_millis("mtime").alias("modification_time"),
         F.lit(0).cast("long").alias("length"), F.lit(b"").cast("binary").alias("content"))
-    return files.unionByName(rows)

@@ -125,7 +125,7 @@ def seed_registry(spark: SparkSession, folders: ServiceFolders, updates: DataFra
     payloads.seed(registry.model_payloads(val))
 
 
-def _set_aside(decoded: DataFrame, stream: str, folders: ServiceFolders, batch_id: int) -> None:
+def set_aside(decoded: DataFrame, stream: str, folders: ServiceFolders, batch_id: int) -> None:
     """Write a batch's malformed messages with the reason."""
     decoded.filter(F.col("error").isNotNull()).select(
         "partition", "offset", "ts", "value", F.col("error").alias("reason")).write.mode("overwrite").parquet(
@@ -142,7 +142,7 @@ def _take_updates(raw: DataFrame, n: int, batch_id: int, folders: ServiceFolders
         accepted = statuses.pop("ok", 0)
         rejected = sum(statuses.values())
         if accepted + rejected < n:
-            _set_aside(decoded, "models", folders, batch_id)
+            set_aside(decoded, "models", folders, batch_id)
         if rejected:
             val.filter(F.col("status") != "ok").select(
                 "partition", "offset", "ts", "data_type", "name", "status", "reason").write.mode("overwrite").parquet(
@@ -156,7 +156,7 @@ def _take_updates(raw: DataFrame, n: int, batch_id: int, folders: ServiceFolders
         val.unpersist()
 
 
-def _store_records(recs: DataFrame, folders: ServiceFolders, batch_id: int) -> None:
+def store_records(recs: DataFrame, folders: ServiceFolders, batch_id: int) -> None:
     """Keep a batch's decoded records, partitioned by event day and batch.
 
     Dynamic partition overwrite replaces only this batch's partitions, so a
@@ -168,6 +168,12 @@ def _store_records(recs: DataFrame, folders: ServiceFolders, batch_id: int) -> N
      .partitionBy("day", "batch_id").parquet(folders.records))
 
 
+def stored_records(spark: SparkSession, folders: ServiceFolders, batch_id: int, since) -> DataFrame:
+    """Records that earlier batches stored, of the event days from ``since`` on."""
+    return spark.read.schema(_STORED_RECORDS).parquet(folders.records).filter(
+        (F.col("batch_id") < F.lit(batch_id)) & (F.col("day") >= F.to_date(F.lit(since)))).drop("day", "batch_id")
+
+
 def _covered_earlier(spark: SparkSession, folders: ServiceFolders, batch_id: int) -> DataFrame | None:
     """Records of earlier batches that this batch's valid updates may cover.
 
@@ -180,9 +186,8 @@ def _covered_earlier(spark: SparkSession, folders: ServiceFolders, batch_id: int
     valid = spark.read.schema(VERSIONS).parquet(f"{folders.versions}/batch_id={batch_id}")
     first = valid.agg(F.min("ts")).first()[0]
     since = valid.groupBy("data_type").agg(F.min("ts").alias("_since"))
-    return (spark.read.schema(_STORED_RECORDS).parquet(folders.records)
-            .filter((F.col("batch_id") < F.lit(batch_id)) & (F.col("day") >= F.to_date(F.lit(first))))
-            .drop("day", "batch_id").join(since, "data_type").filter(F.col("ts") >= F.col("_since")).drop("_since"))
+    return stored_records(spark, folders, batch_id, first).join(since, "data_type").filter(
+        F.col("ts") >= F.col("_since")).drop("_since")
 
 
 def score_batch(spark: SparkSession, batch: DataFrame, batch_id: int, folders: ServiceFolders,
@@ -205,11 +210,11 @@ def score_batch(spark: SparkSession, batch: DataFrame, batch_id: int, folders: S
             decoded = messages.decode_record_messages(fresh.filter("kind = 1")).persist()
             malformed = decoded.filter(F.col("error").isNotNull()).count()
             if malformed:
-                _set_aside(decoded, "records", folders, batch_id)
+                set_aside(decoded, "records", folders, batch_id)
             recs = decoded.filter(F.col("error").isNull()).select(*messages.RECORD_COLUMNS)
             rows = recs.withColumn("again", F.lit(False))
             if reconcile:
-                _store_records(recs, folders, batch_id)
+                store_records(recs, folders, batch_id)
         if accepted and reconcile and (covered := _covered_earlier(spark, folders, batch_id)) is not None:
             covered = covered.withColumn("again", F.lit(True))
             rows = covered if rows is None else rows.unionByName(covered)

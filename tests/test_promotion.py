@@ -29,6 +29,10 @@ def test_numbers_and_labels():
     assert failures(with_rows(LIN_A, [(4, 4.01), (8, 5), (4, "x")])) == 2
     assert failures(with_rows(LIN_A, [(4, 4.01), (8, 6)], 'precision="1E-02"')) == 1
     assert failures(with_rows(LIN_A, [(-12.004, 0)], 'zeroThreshold="0.01"')) == 0
+    # Verification that names no target, or no usable limits, reproduces nothing and stops nothing.
+    for attributes in ('precision="abc"', 'zeroThreshold=""'):
+        assert failures(with_rows(LIN_A, [(4, 4), (8, 5)], attributes)) == 2
+    assert failures(with_rows(LIN_A, [(4, 4)]).replace(b'VerificationField field="quality"', b'VerificationField field="pH"')) == 1
     trees = forest([(3, 1), (3, 1)])
     assert failures(with_rows(trees, [(9, 5)])) == 0 and failures(with_rows(trees, [(9, 6), (9, 5)])) == 1
 
