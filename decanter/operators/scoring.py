@@ -5,7 +5,10 @@ in Arrow batches: inside a batch, rows are grouped by model and each model
 scores its rows as one NumPy matrix, so the Python cost is per batch and model,
 never per row.  A model is parsed once per Python worker and kept in a cache.
 
-Model bytes reach the executors in one of two ways:
+A few small linear models and trees become Spark expressions instead, chosen by the row's
+model, and then no row leaves the JVM (``EXPRESSION_NODES``).
+
+Otherwise model bytes reach the executors in one of two ways:
 
 * when the distinct payloads fit ``BROADCAST_BYTES`` (checked with an
   aggregate first), as a broadcast variable, so records are never shuffled;
@@ -27,6 +30,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from decanter.functions import columns
 from decanter.functions.models import WORKER_CACHE, is_classifier, score_matrix
 from decanter.functions.wire import RECORD_FEATURES
 
@@ -34,6 +38,7 @@ FEATURES = list(RECORD_FEATURES)
 BROADCAST_BYTES = 128 * 1024 * 1024  # distinct model bytes we accept to broadcast
 BROADCAST_MODELS = 100_000  # distinct models we accept to broadcast
 ROWS_PER_GROUP = 500_000
+EXPRESSION_NODES = 500  # terms and tree nodes that we accept in one expression
 
 # Class probabilities in the order of the model's declared labels.
 PROBA_TYPE = T.ArrayType(T.DoubleType())
@@ -121,6 +126,10 @@ def score_with_models(
     out_schema = T.StructType(list(df.schema.fields) + extra)
     # One small job lists the models and their sizes, stopping past the count bound.
     sizes = payloads.select("model_sha256", F.length("data").alias("n")).limit(BROADCAST_MODELS + 1).collect()
+    if not (with_proba or timed) and features == FEATURES:
+        score = _as_expression(payloads, sizes, sha_col, formats)
+        if score is not None:
+            return df.withColumn("score", score)
     if len(sizes) <= BROADCAST_MODELS and sum(r["n"] for r in sizes) <= broadcast_bytes:
         bc = _model_broadcast(df.sparkSession, payloads, frozenset(r["model_sha256"] for r in sizes))
         return df.mapInArrow(_broadcast_scorer(bc, features, sha_col, type_col, with_proba, formats, timed),
@@ -128,6 +137,21 @@ def score_with_models(
     return _score_cogrouped(df, payloads, features, sha_col, type_col, with_proba, out_schema, formats, timed)
 
 
+def _as_expression(payloads: DataFrame, sizes: list, sha_col: str, formats: dict | None):
+    """The score as an expression over the row's model, if all models together are small enough; else None."""
+    if not sizes or len(sizes) > EXPRESSION_NODES or sum(r["n"] for r in sizes) > EXPRESSION_NODES * 1000:
+        return None
+    models = {r["model_sha256"]: WORKER_CACHE.get(r["model_sha256"], r["model_type"], bytes(r["data"]), formats)
+              for r in payloads.select("model_sha256", "model_type", "data").collect()}
+    nodes = [columns.size(model) for model in models.values()]
+    if None in nodes or sum(nodes) > EXPRESSION_NODES:
+        return None
+    out = F
+    for sha, model in models.items():
+        out = out.when(F.col(sha_col) == sha, columns.score(model))
+    return out.otherwise(F.lit(None).cast("double"))
+
+
 _BROADCASTS: OrderedDict = OrderedDict()
 _KEEP_BROADCASTS = 4
 

@@ -160,9 +160,10 @@ def score_by_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _score_family(spark, tables_dir, predicate) -> DataFrame:
     val = validated(spark, tables_dir)
-    cur_val = val.filter(predicate)
+    in_force = registry.current_models(val).filter(predicate).select("model_sha256", "model_type")
+    payloads = registry.model_payloads(val).join(in_force, ["model_sha256", "model_type"], "left_semi")
     assigned = assign_current(records(spark, tables_dir), val).filter(predicate)
-    return score_with_models(assigned, registry.model_payloads(cur_val)).select(
+    return score_with_models(assigned, payloads).select(
         "partition", "offset", "data_type", "model_partition", "model_offset", "score")
 
 
