@@ -106,10 +106,13 @@ def assign_current(recs: DataFrame, validated_updates: DataFrame, with_info: boo
     cached registry) and broadcast when within ``CURRENT_BROADCAST_ROWS``, so the
     records are not shuffled; beyond that, a shuffle join on the key.
     """
-    cur = current_table(validated_updates, with_info)
-    if cur.count() <= CURRENT_BROADCAST_ROWS:
-        cur = F.broadcast(cur)
-    return recs.join(cur, "data_type")
+    return _join_by_key(recs, current_table(validated_updates, with_info))
+
+
+def _join_by_key(recs: DataFrame, per_key: DataFrame) -> DataFrame:
+    if per_key.count() <= CURRENT_BROADCAST_ROWS:
+        per_key = F.broadcast(per_key)
+    return recs.join(per_key, "data_type")
 
 
 def score_records_asof(recs: DataFrame, model_updates: DataFrame, *, order: list[str]) -> DataFrame:
@@ -221,7 +224,7 @@ def shadow_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("model_sha256").alias("current_sha256"),
         F.col("model_type").alias("current_type"))
     payloads = registry.model_payloads(val)
-    first = score_with_models(asof.join(cur, "data_type"), payloads).withColumnRenamed("score", "asof_score")
+    first = score_with_models(_join_by_key(asof, cur), payloads).withColumnRenamed("score", "asof_score")
     both = score_with_models(first, payloads, sha_col="current_sha256", type_col="current_type")
     same = (F.col("asof_partition") == F.col("current_partition")) & (F.col("asof_offset") == F.col("current_offset"))
     return both.select(
@@ -275,7 +278,8 @@ def score_lines(lines: DataFrame, validated_updates: DataFrame, data_type: str =
     """Accepted landing lines scored with the current model of ``data_type``."""
     from decanter.sources.landing import read_records_csv
     recs = read_records_csv(lines, data_type)
-    assigned = recs.join(current_table(validated_updates), "data_type")
+    # One row at most, as all lines have the same key.
+    assigned = recs.join(F.broadcast(current_table(validated_updates).filter(F.col("data_type") == data_type)), "data_type")
     return score_with_models(assigned, registry.model_payloads(validated_updates))
 
 
@@ -356,19 +360,18 @@ def live_vs_replay_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
         return scanned.select("partition", "offset",
                               F.greatest("timestamp", F.coalesce("max_prior_ts", "timestamp")).alias("arrival_ts"))
 
-    rec_arr = recs.join(arrival(raw_records(spark, tables_dir)), ["partition", "offset"])
+    rec_arr = recs.select("partition", "offset", "ts", "data_type").join(
+        arrival(raw_records(spark, tables_dir)), ["partition", "offset"])
     mod_arr = registry.valid_updates(val).join(arrival(raw_models(spark, tables_dir)), ["partition", "offset"])
     live_versions = mod_arr.select(
         "data_type",
         F.col("partition").alias("live_partition"), F.col("offset").alias("live_offset"),
         F.col("arrival_ts").alias("live_arrival"), F.col("ts").alias("live_model_ts"))
-    live = asof_join(rec_arr.select("partition", "offset", "ts", "data_type", "arrival_ts"), live_versions,
-                     by="data_type", left_time="arrival_ts", right_time="live_arrival",
-                     right_order=["live_partition", "live_offset"], how="left")
-    replay = assign_asof(recs.select("partition", "offset", "ts", "data_type"), val, how="left").select(
-        "partition", "offset", F.col("model_partition").alias("replay_partition"),
-        F.col("model_offset").alias("replay_offset"))
-    both = live.join(replay, ["partition", "offset"])
+    live = asof_join(rec_arr, live_versions, by="data_type", left_time="arrival_ts", right_time="live_arrival",
+                     right_order=["live_partition", "live_offset"], how="left").drop("valid_to")
+    # The same rows meet their replay model next.
+    both = assign_asof(live, val, how="left").withColumnsRenamed(
+        {"model_partition": "replay_partition", "model_offset": "replay_offset"})
     differs = ~((F.col("live_partition").eqNullSafe(F.col("replay_partition")))
                 & (F.col("live_offset").eqNullSafe(F.col("replay_offset"))))
     return both.filter(differs).select(

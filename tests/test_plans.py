@@ -33,3 +33,20 @@ def test_scans_read_only_needed_columns(spark, small):
     from decanter.plans import reports
     plan = reports.partition_offsets(spark, small)._jdf.queryExecution().executedPlan().toString()
     assert "value:binary" not in plan and "key:binary" not in plan
+
+
+def test_shadow_scores_do_not_shuffle_records_by_key(spark, small):
+    plan = _executed(service.shadow_scores(spark, small))
+    assert plan.count("BroadcastHashJoin") >= 2 and "SortMergeJoin" not in plan
+
+
+def test_landed_lines_are_not_shuffled(spark, small):
+    plan = _executed(service.score_landed_lines(spark, small))
+    to_the_lines = plan[:plan.index("record_lines.parquet")]
+    assert "Join" in to_the_lines and "hashpartitioning" not in to_the_lines
+
+
+def test_live_and_replayed_models_are_found_in_one_pass(spark, small):
+    plan = _executed(service.live_vs_replay_diff(spark, small))
+    final = plan[:plan.find("Initial Plan")] if "Initial Plan" in plan else plan
+    assert final.count("_decode_record_batches") <= 1
