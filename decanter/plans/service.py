@@ -106,10 +106,11 @@ def assign_current(recs: DataFrame, validated_updates: DataFrame, with_info: boo
     cached registry) and broadcast when within ``CURRENT_BROADCAST_ROWS``, so the
     records are not shuffled; beyond that, a shuffle join on the key.
     """
-    return _join_by_key(recs, current_table(validated_updates, with_info))
+    return join_by_key(recs, current_table(validated_updates, with_info))
 
 
-def _join_by_key(recs: DataFrame, per_key: DataFrame) -> DataFrame:
+def join_by_key(recs: DataFrame, per_key: DataFrame) -> DataFrame:
+    """Records with the row of their routing key; a table of few keys is broadcast."""
     if per_key.count() <= CURRENT_BROADCAST_ROWS:
         per_key = F.broadcast(per_key)
     return recs.join(per_key, "data_type")
@@ -224,7 +225,7 @@ def shadow_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("model_sha256").alias("current_sha256"),
         F.col("model_type").alias("current_type"))
     payloads = registry.model_payloads(val)
-    first = score_with_models(_join_by_key(asof, cur), payloads).withColumnRenamed("score", "asof_score")
+    first = score_with_models(join_by_key(asof, cur), payloads).withColumnRenamed("score", "asof_score")
     both = score_with_models(first, payloads, sha_col="current_sha256", type_col="current_type")
     same = (F.col("asof_partition") == F.col("current_partition")) & (F.col("asof_offset") == F.col("current_offset"))
     return both.select(
