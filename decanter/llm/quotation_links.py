@@ -11,7 +11,8 @@ message that started the conversation.
 Defined results: a null or empty text has no passages and starts a conversation of
 its own; a quote that nobody wrote, or that was written later, links nothing; a
 message without an id is left out, as nothing can refer to it; rows that repeat an
-id count as one message, with the smallest text; other columns play no part.
+id count as one message, that with the smallest text; other columns play no part, but
+those named in keep stay, such as the role of a chat turn.
 """
 
 from __future__ import annotations
@@ -89,21 +90,24 @@ def roots(links: DataFrame) -> DataFrame:
     return up.select("id", "root", "depth")
 
 
-def conversations(messages: DataFrame, identity: str = "message_id", text: str = "text") -> DataFrame:
-    """Per message: conversation_id (its first message), depth, parent_id, and the text without quotes.
+def conversations(messages: DataFrame, identity: str = "message_id", text: str = "text",
+                  keep: tuple[str, ...] = ()) -> DataFrame:
+    """Per message: conversation_id (its first message), depth, parent_id, the text without quotes, and keep.
 
     Order by conversation_id, depth and message_id to read a conversation.  Ids are
     whole numbers that grow with the time of sending.
     """
+    row = F.struct(F.coalesce(messages[text], F.lit("")).alias("text"), F.struct(
+        F.lit(0).alias("_"), *[messages[name] for name in keep]).alias("kept"))
     plain = messages.where(messages[identity].isNotNull()).groupBy(messages[identity].cast("long").alias("id")).agg(
-        F.coalesce(F.min(messages[text]), F.lit("")).alias("text"))
+        F.min(row).alias("row")).select("id", "row.*")
     found = durable(passages(plain))
     links = durable(parents(found))
     own = found.where(F.col("level") == 0).groupBy("id").agg(
         F.sort_array(F.collect_list(F.struct("at", "text"))).alias("own"))
-    ids = messages.where(messages[identity].isNotNull()).select(messages[identity].cast("long").alias("id")).distinct()
-    placed = ids.join(roots(links), "id", "left").join(links, "id", "left").join(own, "id", "left")
+    placed = plain.select("id", "kept").join(roots(links), "id", "left").join(links, "id", "left").join(own, "id", "left")
     return placed.select(
         F.coalesce("root", "id").alias("conversation_id"), F.coalesce("depth", F.lit(0)).alias("depth"),
         F.col("id").alias("message_id"), F.col("parent").alias("parent_id"),
-        F.coalesce(F.array_join(F.transform("own", lambda x: x["text"]), "\n\n"), F.lit("")).alias("text"))
+        F.coalesce(F.array_join(F.transform("own", lambda x: x["text"]), "\n\n"), F.lit("")).alias("text"),
+        *[F.col("kept").getField(name).alias(name) for name in keep])
