@@ -325,27 +325,49 @@ def fit_glm_quality(spark: SparkSession, tables_dir: str, topic: str | None = No
     return _fit_and_publish_linear(spark, tables_dir, fit_gamma_identity, gamma_pmml, "glm-gamma-quality", topic)
 
 
-def _classifier_job(spark: SparkSession, tables_dir: str, family: str, topic: str | None, seed: int = 7) -> DataFrame:
-    lines = _split(labeled_lines(record_lines(spark, tables_dir))).cache()
+def quality_classes(lines: DataFrame) -> list[float]:
+    """The grades that the lines have; more than MAX_CLASSES are no class labels."""
     found = lines.select(TARGET).distinct().limit(MAX_CLASSES + 1).collect()
     if len(found) > MAX_CLASSES:
         raise ValueError(f"quality takes more than {MAX_CLASSES} values; not a class label")
-    classes = sorted(r[0] for r in found)
-    labels = [f"{q:g}" for q in classes]
+    return sorted(r[0] for r in found)
+
+
+def with_label(lines: DataFrame, classes: list[float]) -> DataFrame:
+    """Lines with ``features`` as a vector and ``label``, the position of their grade."""
     index = F.array_position(F.array(*[F.lit(q) for q in classes]), F.col(TARGET)) - 1
-    data = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(
-        lines.withColumn("label", index.cast("double")))
-    train = data.filter(~F.col("_holdout"))
+    return VectorAssembler(inputCols=FEATURES, outputCol="features").transform(lines.withColumn("label", index.cast("double")))
+
+
+def fit_classifier(train: DataFrame, family: str, classes: list[float], seed: int = 7):
+    """A Spark ML model of labeled lines, and the same as PMML."""
+    labels = [f"{q:g}" for q in classes]
     if family == "tree":
         model = DecisionTreeClassifier(maxDepth=5, seed=seed).fit(train)
-        pmml = tree_pmml(model, labels)
-    elif family == "mining":
+        return model, tree_pmml(model, labels)
+    if family == "mining":
         model = RandomForestClassifier(numTrees=10, maxDepth=5, seed=seed).fit(train)
-        pmml = forest_pmml(model, labels)
-    else:
-        layers = [len(FEATURES), 10, 20, len(classes)]
-        model = MultilayerPerceptronClassifier(layers=layers, maxIter=200, seed=seed).fit(train)
-        pmml = mlp_pmml(model, layers, labels)
+        return model, forest_pmml(model, labels)
+    layers = [len(FEATURES), 10, 20, len(classes)]
+    model = MultilayerPerceptronClassifier(layers=layers, maxIter=200, seed=seed).fit(train)
+    return model, mlp_pmml(model, layers, labels)
+
+
+def quality_model(lines: DataFrame, kind: str) -> bytes:
+    """PMML of a model of graded quality that has learned from all the lines."""
+    if kind == "linear":
+        return regression_pmml(fit_ols(lines))
+    if kind == "glm":
+        return gamma_pmml(fit_gamma_identity(lines))
+    classes = quality_classes(lines)
+    return fit_classifier(with_label(lines, classes), {"forest": "mining", "mlp": "neural_network"}.get(kind, kind), classes)[1]
+
+
+def _classifier_job(spark: SparkSession, tables_dir: str, family: str, topic: str | None, seed: int = 7) -> DataFrame:
+    lines = _split(labeled_lines(record_lines(spark, tables_dir))).cache()
+    classes = quality_classes(lines)
+    data = with_label(lines, classes)
+    model, pmml = fit_classifier(data.filter(~F.col("_holdout")), family, classes, seed)
     name = f"{family}-quality"
     publish_update(spark, name, pmml, topic or model_topic(spark))
     # Round trip: the published PMML, scored by the service, against Spark ML's predictions.
