@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 from decanter.llm.shared import digest, durable, packed, same_document, table, with_text
 
 WINDOW = 3
+#: Bits that tell which documents may have lines to cut, in bitmaps of BITMAP bits: 8 MB at any size of the corpus.
+MARKS, BITMAP = 2**26, 2**15
 #: Bytes after which a line without an end of its own ends with any word, as in a word said again and again.
 LONGEST = 64
 #: Punctuation, some letters that often end words in languages with Latin letters, and a
@@ -65,12 +67,24 @@ def repeated_lines(docs: DataFrame, identity: str = "doc_id", text: str = "text"
             "starts", lambda at: F.sequence(at, at + WINDOW - 1)))).alias("covered"))
 
 
+def _marked(rows: DataFrame, covered: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows that may have covered lines, and those that have none: their texts need no exchange."""
+    mark = F.pmod(F.xxhash64("key", "digest"), F.lit(MARKS))
+    bit = F.pmod(mark, F.lit(BITMAP))
+    marks = covered.groupBy(F.floor(mark / BITMAP).alias("part")).agg(F.bitmap_construct_agg(bit).alias("marks"))
+    found = rows.withColumn("part", F.floor(mark / BITMAP)).join(F.broadcast(marks), "part", "left")
+    byte = F.conv(F.hex(F.substring("marks", F.floor(bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    marked = F.coalesce(F.getbit(byte, F.pmod(bit, F.lit(8)).cast("int")) == 1, F.lit(False))
+    return found.where(marked).select(*rows.columns), found.where(~marked).select(*rows.columns)
+
+
 def drop_repeated_lines(docs: DataFrame, identity: str = "doc_id", text: str = "text",
                         count: str | None = None) -> DataFrame:
     """docs without the lines of earlier passages; count names a column for the lines cut."""
-    covered = repeated_lines(docs, identity, text)
-    rows = packed(docs, identity, text)
-    joined = rows.join(covered, same_document(rows, covered), "left")
+    covered = durable(repeated_lines(docs, identity, text))
+    may_change, same = _marked(packed(docs, identity, text), covered)
+    joined = may_change.join(covered, same_document(may_change, covered), "left").select("row", "covered").unionByName(
+        same.select("row", F.lit(None).cast("array<int>").alias("covered")))
     joined = joined.withColumn("lines", F.when(F.col("covered").isNotNull(), F.regexp_extract_all(
         _bytes(F.col("row").getField(text)), F.lit(_LINE), F.lit(0))))
     kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "covered")
