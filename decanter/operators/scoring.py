@@ -180,12 +180,18 @@ def _model_broadcast(spark, payloads: DataFrame, shas: frozenset):
 
 
 def _score_cogrouped(df, payloads, features, sha_col, type_col, with_proba, out_schema, formats=None, timed=False):
-    counts = (df.groupBy(sha_col).agg(F.count(F.lit(1)).alias("_n"))
-              .withColumn("_salts", F.greatest(F.lit(1), F.ceil(F.col("_n") / F.lit(ROWS_PER_GROUP))).cast("long")))
-    salted = (df.join(counts.select(sha_col, "_salts"), sha_col, "left")
-              .withColumn("_salt", F.pmod(F.xxhash64(*df.columns), F.coalesce(F.col("_salts"), F.lit(1).cast("long"))))
-              .drop("_salts"))
-    models = (payloads.withColumnRenamed("model_sha256", sha_col).join(counts.select(sha_col, "_salts"), sha_col)
+    # Only models with many records need salts.  They are few, so no records are exchanged to find theirs.
+    hot = (df.groupBy(F.col(sha_col).alias("_sha")).agg(F.count(F.lit(1)).alias("_n"))
+           .filter(F.col("_n") > ROWS_PER_GROUP)
+           .select("_sha", F.ceil(F.col("_n") / F.lit(ROWS_PER_GROUP)).cast("long").alias("_salts")))
+
+    def with_salts(rows: DataFrame) -> DataFrame:
+        """``_salts`` per row; rows without a model count as those of one."""
+        found = rows.join(F.broadcast(hot), F.col(sha_col).eqNullSafe(F.col("_sha")), "left").drop("_sha")
+        return found.withColumn("_salts", F.coalesce("_salts", F.lit(1).cast("long")))
+
+    salted = with_salts(df).withColumn("_salt", F.pmod(F.xxhash64(*df.columns), F.col("_salts"))).drop("_salts")
+    models = (with_salts(payloads.withColumnRenamed("model_sha256", sha_col))
               .withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_salts") - 1)))
               .select(sha_col, "_salt", "data"))
     names = [f.name for f in out_schema.fields]

@@ -3,8 +3,9 @@
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
-from decanter.operators import registry
+from decanter.operators import registry, scoring
 from decanter.operators.asof import asof_join
 from decanter.operators.scoring import score_with_models
 from decanter.plans import service
@@ -75,3 +76,21 @@ def test_cogrouped_probabilities(spark, small):
     assert fast.keys() == slow.keys()
     for k in fast:
         assert (fast[k] is None and slow[k] is None) or all(abs(x - y) < 1e-12 for x, y in zip(fast[k], slow[k]))
+
+
+def test_salted_models_without_exchange_of_records(spark, small, monkeypatch):
+    """Models with many records, and rows without a model, are split; no join sorts the records for that."""
+    monkeypatch.setattr(scoring, "ROWS_PER_GROUP", 500)
+    val = service.validated(spark, small)
+    recs = service.records(spark, small).join(F.broadcast(service.current_table(val)), "data_type", "left")
+    payloads = registry.model_payloads(val)
+    key = "spark.sql.autoBroadcastJoinThreshold"
+    saved = spark.conf.get(key)
+    spark.conf.set(key, "-1")  # as for tables of many models
+    try:
+        slow = score_with_models(recs, payloads, broadcast_bytes=0)
+        assert "SortMergeJoin" not in slow._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(key, saved)
+    assert recs.filter("model_sha256 is null").count() > 500
+    assert _scores(slow) == _scores(score_with_models(recs, payloads))
