@@ -10,12 +10,13 @@ model, and then no row leaves the JVM (``EXPRESSION_NODES``).
 
 Otherwise model bytes reach the executors in one of two ways:
 
-* when the distinct payloads fit ``BROADCAST_BYTES`` (checked with an
-  aggregate first), as a broadcast variable, so records are never shuffled;
-* otherwise by a salted co-group: records are hashed into enough salts per
-  model to bound each group, each model's bytes are copied to its salts, and
-  every group is scored with its own model.  No group holds more than
-  ``ROWS_PER_GROUP`` records, however hot the model.
+* when there are no more models than a worker keeps loaded, and their bytes fit
+  ``BROADCAST_BYTES`` (checked first), as a broadcast variable, so records are never
+  shuffled;
+* otherwise records are exchanged and sorted by model, and the model's bytes travel
+  ahead of its records.  Each task then loads one model after the other and holds one
+  batch of records, however many models and records there are.  Models with more than
+  ``ROWS_PER_GROUP`` records are spread over several tasks by a salt.
 """
 
 from __future__ import annotations
@@ -26,17 +27,18 @@ from collections import OrderedDict
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from decanter.functions import columns
-from decanter.functions.models import WORKER_CACHE, is_classifier, score_matrix
+from decanter.functions.models import WORKER_CACHE, ModelCache, is_classifier, score_matrix
 from decanter.functions.wire import RECORD_FEATURES
 
 FEATURES = list(RECORD_FEATURES)
 BROADCAST_BYTES = 128 * 1024 * 1024  # distinct model bytes we accept to broadcast
-BROADCAST_MODELS = 100_000  # distinct models we accept to broadcast
+BROADCAST_MODELS = WORKER_CACHE.capacity  # with more, workers would load models again for every batch
 ROWS_PER_GROUP = 500_000
 EXPRESSION_NODES = 500  # terms and tree nodes that we accept in one expression
 
@@ -52,20 +54,24 @@ def _feature_matrix(batch, features):
     return np.column_stack(cols) if cols else np.zeros((batch.num_rows, 0))
 
 
-def _score_rows(x, shas, types, lookup, with_proba, formats=None, spent=None):
-    """Scores (and probabilities); ``spent`` takes each row's share of its model's time, in ms."""
+def _score_rows(x, shas, types, lookup, with_proba, formats=None, spent=None, cache=WORKER_CACHE, ordinary=None):
+    """Scores, class probabilities, and scores with one feature made ordinary.
+
+    ``spent`` takes each row's share of its model's time, in ms.
+    """
     n = x.shape[0]
     score = np.full(n, np.nan)
     proba = [None] * n if with_proba else None
+    changed = np.full((n, len(ordinary)), np.nan) if ordinary is not None else None
     codes, uniques = pd.factorize(pd.Series(shas, dtype=object), use_na_sentinel=True)
     if len(uniques) == 0:
-        return score, proba
+        return score, proba, changed
     order = np.argsort(codes, kind="stable")
     bounds = np.searchsorted(codes[order], np.arange(len(uniques) + 1))
     for k, sha in enumerate(uniques):
         rows = order[bounds[k]:bounds[k + 1]]
         began = time.perf_counter()
-        model = WORKER_CACHE.get(sha, int(types[rows[0]]), lambda s=sha: lookup(s), formats)
+        model = cache.get(sha, int(types[rows[0]]), lambda s=sha: lookup(s), formats)
         s, _, p = score_matrix(model, x[rows], with_proba and is_classifier(model))
         score[rows] = s
         if spent is not None:
@@ -73,18 +79,41 @@ def _score_rows(x, shas, types, lookup, with_proba, formats=None, spent=None):
         if with_proba and p is not None:
             for r, row in zip(rows, p):
                 proba[r] = None if np.isnan(row).any() else row.tolist()
-    return score, proba
+        for j in model.fields if ordinary is not None else []:
+            other = x[rows]
+            other[:, j] = ordinary[j]
+            changed[rows, j] = score_matrix(model, other)[0]
+    return score, proba, changed
+
 
+def _take_models(batch, sha_col, held):
+    """The models whose bytes came with a batch or are ``held`` from the one before, and the batch's records."""
+    is_record = pc.is_null(batch.column("_model"))
+    brought = batch.filter(pc.invert(is_record))
+    models = held | dict(zip(brought.column(sha_col).to_pylist(), brought.column("_model").to_pylist()))
+    return models, batch.filter(is_record).drop_columns(["_salt", "_model"])
 
-def _broadcast_scorer(bc, features, sha_col, type_col, with_proba, formats, timed):
+
+def _batch_scorer(bc, features, sha_col, type_col, with_proba, formats, timed, ordinary):
+    """Scores Arrow batches with the models of a broadcast, or with those that travel ahead of their records."""
     def run(batches):
-        table = bc.value
+        table, cache = (bc.value, WORKER_CACHE) if bc else ({}, ModelCache(1))
+
+        def lookup(sha):
+            if sha not in table:
+                raise ValueError(f"no model bytes for {sha}")
+            return table[sha]
         for batch in batches:
+            if not batch.num_rows:
+                continue
+            if not bc:
+                last = batch.column(sha_col)[-1].as_py()
+                table, batch = _take_models(batch, sha_col, table)
             x = _feature_matrix(batch, features)
             shas = batch.column(sha_col).to_pylist()
             types = batch.column(type_col).to_pylist()
             spent = np.zeros(len(x)) if timed else None
-            score, proba = _score_rows(x, shas, types, lambda s: table[s], with_proba, formats, spent)
+            score, proba, changed = _score_rows(x, shas, types, lookup, with_proba, formats, spent, cache, ordinary)
             cols = list(batch.columns) + [pa.array(score, pa.float64(), mask=np.isnan(score))]
             names = list(batch.schema.names) + ["score"]
             if with_proba:
@@ -93,7 +122,14 @@ def _broadcast_scorer(bc, features, sha_col, type_col, with_proba, formats, time
             if timed:
                 cols.append(pa.array(spent))
                 names.append("scoring_ms")
+            if ordinary is not None:
+                flat = changed.ravel()
+                cols.append(pa.ListArray.from_arrays(np.arange(0, len(flat) + 1, len(ordinary), dtype=np.int32),
+                                                     pa.array(flat, mask=np.isnan(flat))))
+                names.append("ordinary_scores")
             yield pa.RecordBatch.from_arrays(cols, names=names)
+            if not bc:
+                table = {sha: data for sha, data in table.items() if sha == last}
     return run
 
 
@@ -108,10 +144,15 @@ def score_with_models(
     broadcast_bytes: int = BROADCAST_BYTES,
     formats: dict | None = None,
     timed: bool = False,
+    ordinary: list[float] | None = None,
+    counted: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``score`` (and ``probabilities`` for classifiers) to each row of ``df``.
 
     With ``timed``, ``scoring_ms`` is the row's share of the time that its model took.
+    With ``ordinary``, a value for each feature, ``ordinary_scores`` has for each feature that
+    the model reads the score had that feature this value.  ``counted`` may be a frame with the
+    same rows' models that costs less to compute than ``df``.
 
     ``payloads`` holds ``model_sha256, model_type, data`` of the models that
     rows may name (by ``sha_col``).  A row whose model reads a NaN or infinite feature, or whose
@@ -123,18 +164,23 @@ def score_with_models(
         extra.append(T.StructField("probabilities", PROBA_TYPE))
     if timed:
         extra.append(T.StructField("scoring_ms", T.DoubleType()))
+    if ordinary is not None:
+        extra.append(T.StructField("ordinary_scores", T.ArrayType(T.DoubleType())))
     out_schema = T.StructType(list(df.schema.fields) + extra)
     # One small job lists the models and their sizes, stopping past the count bound.
-    sizes = payloads.select("model_sha256", F.length("data").alias("n")).limit(BROADCAST_MODELS + 1).collect()
-    if not (with_proba or timed) and features == FEATURES:
+    sizes = payloads.select("model_sha256", F.length("data").alias("n")).limit(
+        max(BROADCAST_MODELS, EXPRESSION_NODES) + 1).collect()
+    if not (with_proba or timed or ordinary) and features == FEATURES:
         score = _as_expression(payloads, sizes, sha_col, formats)
         if score is not None:
             return df.withColumn("score", score)
+    bc = None
     if len(sizes) <= BROADCAST_MODELS and sum(r["n"] for r in sizes) <= broadcast_bytes:
         bc = _model_broadcast(df.sparkSession, payloads, frozenset(r["model_sha256"] for r in sizes))
-        return df.mapInArrow(_broadcast_scorer(bc, features, sha_col, type_col, with_proba, formats, timed),
-                               out_schema)
-    return _score_cogrouped(df, payloads, features, sha_col, type_col, with_proba, out_schema, formats, timed)
+    else:
+        df = _sorted_by_model(df, df if counted is None else counted, payloads, sha_col)
+    return df.mapInArrow(
+        _batch_scorer(bc, features, sha_col, type_col, with_proba, formats, timed, ordinary), out_schema)
 
 
 def _as_expression(payloads: DataFrame, sizes: list, sha_col: str, formats: dict | None):
@@ -179,9 +225,10 @@ def _model_broadcast(spark, payloads: DataFrame, shas: frozenset):
     return bc
 
 
-def _score_cogrouped(df, payloads, features, sha_col, type_col, with_proba, out_schema, formats=None, timed=False):
+def _sorted_by_model(df: DataFrame, counted: DataFrame, payloads: DataFrame, sha_col: str) -> DataFrame:
+    """Rows sorted by model within each partition, after a row with the model's bytes in ``_model``."""
     # Only models with many records need salts.  They are few, so no records are exchanged to find theirs.
-    hot = (df.groupBy(F.col(sha_col).alias("_sha")).agg(F.count(F.lit(1)).alias("_n"))
+    hot = (counted.groupBy(F.col(sha_col).alias("_sha")).agg(F.count(F.lit(1)).alias("_n"))
            .filter(F.col("_n") > ROWS_PER_GROUP)
            .select("_sha", F.ceil(F.col("_n") / F.lit(ROWS_PER_GROUP)).cast("long").alias("_salts")))
 
@@ -191,33 +238,10 @@ def _score_cogrouped(df, payloads, features, sha_col, type_col, with_proba, out_
         return found.withColumn("_salts", F.coalesce("_salts", F.lit(1).cast("long")))
 
     salted = with_salts(df).withColumn("_salt", F.pmod(F.xxhash64(*df.columns), F.col("_salts"))).drop("_salts")
-    models = (with_salts(payloads.withColumnRenamed("model_sha256", sha_col))
-              .withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_salts") - 1)))
-              .select(sha_col, "_salt", "data"))
-    names = [f.name for f in out_schema.fields]
-
-    def score_group(recs: pd.DataFrame, mods: pd.DataFrame) -> pd.DataFrame:
-        if recs.empty:
-            return pd.DataFrame({c: pd.Series(dtype=object) for c in names})
-        data = bytes(mods["data"].iloc[0]) if len(mods) else None
-        if data is None and recs[sha_col].iloc[0] is not None:
-            raise ValueError(f"no model bytes for {recs[sha_col].iloc[0]}")
-        x = recs[features].to_numpy(dtype=np.float64, na_value=np.nan)
-        shas = recs[sha_col].tolist()
-        types = recs[type_col].tolist()
-        spent = np.zeros(len(x))
-        score, proba = _score_rows(x, shas if data is not None else [None] * len(shas), types,
-                                   lambda s: data, with_proba, formats, spent)
-        out = recs.drop(columns=["_salt"]).copy()
-        out["score"] = score  # NaN becomes null
-        if with_proba:
-            out["probabilities"] = proba
-        if timed:
-            out["scoring_ms"] = spent
-        return out[names]
-
-    return (salted.groupBy(sha_col, "_salt").cogroup(models.groupBy(sha_col, "_salt"))
-            .applyInPandas(score_group, out_schema))
+    models = (with_salts(payloads.select(F.col("model_sha256").alias(sha_col), F.col("data").alias("_model")))
+              .withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_salts") - 1))).drop("_salts"))
+    together = salted.withColumn("_model", F.lit(None).cast("binary")).unionByName(models, allowMissingColumns=True)
+    return together.repartition(sha_col, "_salt").sortWithinPartitions(sha_col, "_salt", F.col("_model").isNull())
 
 
 def argmax_index(col: str):

@@ -1,6 +1,7 @@
 """The paths taken beyond the broadcast bounds give the same results as the broadcast paths."""
 
 import math
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,6 +11,12 @@ from decanter.operators.asof import asof_join
 from decanter.operators.scoring import score_with_models
 from decanter.plans import service
 
+BY_MODEL = re.compile(r"hashpartitioning\(model_sha256#\d+, _salt#")  # the exchange of records by model
+
+
+def _plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
 
 def _scores(df):
     return {(r["partition"], r["offset"]): (r["model_offset"], None if r["score"] is None or math.isnan(r["score"])
@@ -32,7 +39,7 @@ def test_shuffled_asof_and_cogrouped_scoring(spark, odd):
         slow_df = score_with_models(slow_join, payloads, broadcast_bytes=0)
         slow = _scores(slow_df)
         plan = slow_df._jdf.queryExecution().executedPlan().toString()
-        assert "SortMergeJoin" in plan and "FlatMapCoGroupsInPandas" in plan
+        assert "SortMergeJoin" in plan and BY_MODEL.search(plan)
     finally:
         for k, v in saved.items():
             if v is None:
@@ -94,3 +101,12 @@ def test_salted_models_without_exchange_of_records(spark, small, monkeypatch):
         spark.conf.set(key, saved)
     assert recs.filter("model_sha256 is null").count() > 500
     assert _scores(slow) == _scores(score_with_models(recs, payloads))
+
+
+def test_many_small_models_meet_sorted_records(spark, small, monkeypatch):
+    """With more models than a worker keeps loaded, records come sorted by model, also if all bytes fit a broadcast."""
+    fast = _scores(service.score_asof(spark, small))
+    monkeypatch.setattr(scoring, "BROADCAST_MODELS", 3)
+    slow = service.score_asof(spark, small)
+    assert BY_MODEL.search(_plan(slow))
+    assert _scores(slow) == fast
