@@ -110,3 +110,8 @@ def test_many_small_models_meet_sorted_records(spark, small, monkeypatch):
     slow = service.score_asof(spark, small)
     assert BY_MODEL.search(_plan(slow))
     assert _scores(slow) == fast
+
+
+def test_landed_lines_bring_only_their_own_model(spark, small, monkeypatch):
+    monkeypatch.setattr(scoring, "BROADCAST_MODELS", 1)
+    assert not BY_MODEL.search(_plan(service.score_landed_lines(spark, small)))
