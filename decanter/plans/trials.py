@@ -38,10 +38,10 @@ def try_candidates(recs: DataFrame, current: DataFrame, candidates: DataFrame) -
         _named(registry.current_models(current), "current"), "data_type", "left").cache()
     payloads = registry.model_payloads(current).unionByName(registry.model_payloads(candidates)).dropDuplicates(
         ["model_sha256", "model_type"])
-    rows = S.join_by_key(recs, keys)
-    rows = score_with_models(rows, payloads, sha_col="candidate_model_sha256", type_col="candidate_model_type"
-                             ).withColumnRenamed("score", "new")
-    rows = score_with_models(rows, payloads, sha_col="current_model_sha256", type_col="current_model_type")
+    assigned = S.join_by_key(recs, keys)
+    rows = score_with_models(assigned, payloads, sha_col="candidate_model_sha256", type_col="candidate_model_type"
+                             ).withColumnRenamed("score", "new").drop("candidate_model_sha256", "candidate_model_type")
+    rows = score_with_models(rows, payloads, sha_col="current_model_sha256", type_col="current_model_type", counted=assigned)
     change = F.abs(F.col("new") - F.col("score"))
     changed = change > 1e-9 * F.greatest(F.abs("new"), F.abs("score"))
     places = ["candidate_partition", "candidate_offset", "current_partition", "current_offset"]
