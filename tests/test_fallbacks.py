@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from decanter.operators import registry, scoring
 from decanter.operators.asof import asof_join
 from decanter.operators.scoring import score_with_models
-from decanter.plans import service
+from decanter.plans import service, trials
 
 BY_MODEL = re.compile(r"hashpartitioning\(model_sha256#\d+, _salt#")  # the exchange of records by model
 
@@ -115,3 +115,16 @@ def test_many_small_models_meet_sorted_records(spark, small, monkeypatch):
 def test_landed_lines_bring_only_their_own_model(spark, small, monkeypatch):
     monkeypatch.setattr(scoring, "BROADCAST_MODELS", 1)
     assert not BY_MODEL.search(_plan(service.score_landed_lines(spark, small)))
+
+
+def test_records_are_counted_without_scoring_them(spark, small, monkeypatch):
+    """Two scores for each record take two passes, also if models with many records are looked for before each."""
+    shadow = {tuple(r) for r in service.shadow_scores(spark, small).fillna(-1.0).collect()}
+    trial = {tuple(r)[:8] for r in trials.trial_candidates(spark, small).collect()}
+    monkeypatch.setattr(scoring, "BROADCAST_MODELS", 1)
+    again = service.shadow_scores(spark, small)
+    assert _plan(again).count("MapInArrow run(") == 2
+    assert {tuple(r) for r in again.fillna(-1.0).collect()} == shadow
+    again = trials.trial_candidates(spark, small)
+    assert _plan(again).count("MapInArrow run(") == 2
+    assert {tuple(r)[:8] for r in again.collect()} == trial
