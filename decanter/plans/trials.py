@@ -72,7 +72,7 @@ def withdrawal(recs: DataFrame, updates: DataFrame, data_type: str) -> tuple[Dat
     left = valid.join(F.broadcast(bad), kinds, "left_anti").cache()
     payloads = registry.model_payloads(updates)
     scored = S.assign_asof(recs, updates).drop("valid_to", "family", "model_ts").join(F.broadcast(bad), kinds, "left_semi")
-    scored = score_with_models(scored, payloads).withColumnsRenamed(
+    scored = score_with_models(scored, payloads.join(F.broadcast(bad), kinds, "left_semi")).withColumnsRenamed(
         {"model_partition": "withdrawn_partition", "model_offset": "withdrawn_offset", "score": "withdrawn_score"}).drop(
         *kinds, "model_name")
     again = asof_join(scored, S.version_table(left), by="data_type", left_time="ts", right_time="model_ts",
