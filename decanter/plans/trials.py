@@ -121,34 +121,35 @@ def ordinary_values(lines: DataFrame) -> dict[str, float]:
     return {name: value for name, value in row.asDict().items() if value is not None}
 
 
-def explain(scored: DataFrame, payloads: DataFrame, ordinary: dict[str, float]) -> DataFrame:
-    """For each scored record and feature that its model reads: the score had that feature been ordinary.
+_COLUMNS = {name: column_name(name) for name in FEATURE_FIELDS}
+
+
+def explain(assigned: DataFrame, payloads: DataFrame, fields: DataFrame, ordinary: dict[str, float]) -> DataFrame:
+    """For each record with a score and feature that its model reads: the score had that feature been ordinary.
 
-    ``scored`` has the features, score, model_sha256, model_type and fields, the PMML names that the model reads.
+    ``assigned`` has the records with their models, and ``fields`` the PMML names that each
+    model reads.  A record meets its model once, for all its scores, and gets a row for each
+    feature only after that.
     """
     if not ordinary:
-        scored = scored.limit(0)
+        assigned = assigned.limit(0)
+    scored = score_with_models(assigned, payloads, ordinary=[ordinary.get(c, float("nan")) for c in FEATURES])
     values = F.create_map(*[x for name, column in _COLUMNS.items() for x in (
         F.lit(name), F.struct(F.lit(column).alias("feature"), F.col(column).alias("value"),
-                              F.lit(ordinary.get(column)).cast("double").alias("ordinary_value")))])
-    rows = scored.withColumnRenamed("score", "_score").withColumn("_field", F.explode("fields")).drop("fields")
-    rows = rows.withColumn("_own", F.element_at(values, F.col("_field"))).select("*", "_own.*").drop("_own", "_field")
-    rows = rows.withColumns({c: F.when(F.col("feature") == c, F.col("ordinary_value")).otherwise(F.col(c)) for c in FEATURES})
-    return score_with_models(rows, payloads).withColumnsRenamed({"score": "ordinary_score", "_score": "score"})
-
-
-_COLUMNS = {name: column_name(name) for name in FEATURE_FIELDS}
+                              F.lit(ordinary.get(column)).cast("double").alias("ordinary_value"),
+                              F.col("ordinary_scores")[FEATURES.index(column)].alias("ordinary_score")))])
+    rows = scored.filter("score is not null").join(fields, ["model_partition", "model_offset"]).select(
+        "partition", "offset", "score", F.explode("fields").alias("_field"), values.alias("_values"))
+    return rows.withColumn("_own", F.element_at("_values", F.col("_field"))).select("partition", "offset", "score", "_own.*")
 
 
 def explain_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Explain every score of a tables folder by one feature at a time."""
     val = S.validated(spark, tables_dir)
-    payloads = registry.model_payloads(val)
     fields = S.model_info(val).select("model_partition", "model_offset", "fields")
     if val.count() <= S.CURRENT_BROADCAST_ROWS:
         fields = F.broadcast(fields)
-    assigned = S.assign_asof(S.records(spark, tables_dir), val).join(fields, ["model_partition", "model_offset"])
-    scored = score_with_models(assigned, payloads).filter("score is not null").select(
-        "partition", "offset", *FEATURES, "score", "model_sha256", "model_type", "fields")
-    return explain(scored, payloads, ordinary_values(read_records_csv(spark, tables_dir))).select(
+    assigned = S.assign_asof(S.records(spark, tables_dir), val).select(
+        "partition", "offset", *FEATURES, "model_partition", "model_offset", "model_sha256", "model_type")
+    return explain(assigned, registry.model_payloads(val), fields, ordinary_values(read_records_csv(spark, tables_dir))).select(
         "partition", "offset", "feature", "value", "ordinary_value", "score", "ordinary_score")

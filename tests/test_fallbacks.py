@@ -117,6 +117,10 @@ def test_landed_lines_bring_only_their_own_model(spark, small, monkeypatch):
     assert not BY_MODEL.search(_plan(service.score_landed_lines(spark, small)))
 
 
+def test_explained_records_meet_their_model_once(spark, small):
+    assert _plan(trials.explain_scores(spark, small)).count("MapInArrow run(") == 1
+
+
 def test_records_are_counted_without_scoring_them(spark, small, monkeypatch):
     """Two scores for each record take two passes, also if models with many records are looked for before each."""
     shadow = {tuple(r) for r in service.shadow_scores(spark, small).fillna(-1.0).collect()}
