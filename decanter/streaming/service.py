@@ -485,6 +485,8 @@ def registry_upsert(spark: SparkSession, models: TopicSource, base: str) -> Data
     stream = models.read(spark)  # a copy of an update changes nothing
     run_to_end(stream.writeStream.foreachBatch(lambda df, n: upsert_batch(spark, df, n, base)),
                f"{base}/checkpoint")
+    if not path_exists(spark, f"{base}/snapshots"):  # no update has arrived yet
+        return spark.createDataFrame([], VERSIONS)
     snaps = spark.read.parquet(f"{base}/snapshots")
     last = snaps.agg(F.max("batch_id")).first()[0]
     return snaps.filter(F.col("batch_id") == last).select(*REGISTRY_COLUMNS)
