@@ -356,6 +356,14 @@ def read_scores(spark: SparkSession, folders: ServiceFolders) -> DataFrame:
     return newest_scores(_scored_so_far(spark, folders)).select(*SCORE_COLUMNS)
 
 
+def _batch_metrics(spark: SparkSession, folders: ServiceFolders) -> DataFrame:
+    """The metrics of each completed batch; no rows if no message has arrived yet."""
+    schema = METRICS + ", batch_id long"
+    if not path_exists(spark, folders.metrics):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(folders.metrics)
+
+
 def read_metrics(spark: SparkSession, folders: ServiceFolders) -> DataFrame:
     """Totals of the per-batch metrics of a scoring run.
 
@@ -381,8 +389,7 @@ def read_latency(spark: SparkSession, folders: ServiceFolders) -> DataFrame:
     spent = rows.groupBy("batch_id", "family").agg(F.sum("scoring_ms").alias("scoring_ms"))
     counted = newest_scores(rows).groupBy("batch_id", "family").agg(F.count(F.lit(1)).alias("records"))
     whole = counted.groupBy("batch_id").agg(F.sum("records").alias("_all"))
-    batches = spark.read.schema(METRICS + ", batch_id long").parquet(folders.metrics).select(
-        "batch_id", F.col("duration_ms").alias("batch_ms"))
+    batches = _batch_metrics(spark, folders).select("batch_id", F.col("duration_ms").alias("batch_ms"))
     return (counted.join(spent, ["batch_id", "family"]).join(whole, "batch_id").join(batches, "batch_id")
             .select("batch_id", "family", "records", "scoring_ms", "batch_ms",
                     (F.col("_all") * 1000 / F.col("batch_ms")).alias("records_per_second")))
