@@ -372,7 +372,7 @@ def read_metrics(spark: SparkSession, folders: ServiceFolders) -> DataFrame:
     """
     cols = ["records", "malformed_records", "scored", "unscored", "updates", "malformed_updates",
             "accepted", "rejected", "duration_ms"]
-    totals = spark.read.schema(METRICS).parquet(folders.metrics).agg(*[F.sum(c).cast("long").alias(c) for c in cols])
+    totals = _batch_metrics(spark, folders).agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(c) for c in cols])
     final = read_scores(spark, folders).count()
     return (totals.withColumn("scored", F.lit(final).cast("long"))
             .withColumn("unscored", F.col("records") - F.col("malformed_records") - F.col("scored"))
