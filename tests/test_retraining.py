@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from decanter.plans import service
-from decanter.plans.retraining import KINDS, in_groups, retrain_models
+from decanter.plans.retraining import KINDS, LINES_PER_TASK, for_many_passes, in_groups, retrain_models
 from decanter.sources import landing, messages
 from decanter.sources.topics import read_topic
 
@@ -51,3 +51,10 @@ def test_without_lines_nobody_wins(spark, small, tmp_path):
     got = retrain_models(spark, str(tmp_path), topic=str(tmp_path / "topic")).collect()
     assert len(got) == 6 and all((r.n, r.rmse, r.wins) == (0, None, False) for r in got)
     assert not (tmp_path / "topic").exists()
+
+
+def test_passes_take_no_more_tasks_than_needed(spark):
+    cores = spark.sparkContext.defaultParallelism
+    lines = spark.range(0, 1000, 1, 50)
+    assert for_many_passes(lines, 1000).rdd.getNumPartitions() == cores
+    assert for_many_passes(lines, 30 * LINES_PER_TASK).rdd.getNumPartitions() == 30
