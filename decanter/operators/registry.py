@@ -1,7 +1,7 @@
 """Model registry: which updates are admitted, and which model is in force.
 
 Validation parses each *distinct payload* once (by SHA-256 and format), in a
-distributed ``mapInPandas`` over the payload table, and joins the decision back
+distributed ``mapInArrow`` over the payload table, and joins the decision back
 to every update that carried those bytes.  Republished models therefore cost
 nothing extra.  The registry views are small relative to the record stream:
 one row per update, or per routing key.
@@ -9,12 +9,13 @@ one row per update, or per routing key.
 
 from __future__ import annotations
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from decanter.functions.models import admit
+from decanter.sources.messages import few_models
 
 _ADMISSION = T.StructType([
     T.StructField("model_type", T.IntegerType()),
@@ -29,27 +30,24 @@ _ADMISSION = T.StructType([
 
 
 def _admit_payloads(formats):
-    def run(frames):
-        for pdf in frames:
-            yield _admission_frame(pdf, formats)
+    def run(batches):
+        for batch in few_models(batches):
+            kinds, data = batch.column("model_type"), batch.column("data")
+            decisions = [admit(kind.as_py(), payload.as_py(), formats) for kind, payload in zip(kinds, data)]
+            info = [v[3] or {} for v in decisions]
+            yield pa.RecordBatch.from_arrays([
+                kinds,
+                batch.column("model_sha256"),
+                pa.array([v[0] for v in decisions], pa.string()),
+                pa.array([v[1] for v in decisions], pa.string()),
+                pa.array([v[2] for v in decisions], pa.string()),
+                pa.array([i.get("classifier") for i in info], pa.bool_()),
+                pa.array([i.get("labels") for i in info], pa.list_(pa.string())),
+                pa.array([i.get("fields") for i in info], pa.list_(pa.string())),
+            ], names=_ADMISSION.fieldNames())
     return run
 
 
-def _admission_frame(pdf, formats):
-    decisions = [admit(int(mt), bytes(data), formats) for mt, data in zip(pdf["model_type"], pdf["data"])]
-    info = [v[3] or {} for v in decisions]
-    return pd.DataFrame({
-        "model_type": pdf["model_type"].astype("int32"),
-        "model_sha256": pdf["model_sha256"],
-        "status": [v[0] for v in decisions],
-        "family": [v[1] for v in decisions],
-        "reason": [v[2] for v in decisions],
-        "classifier": [i.get("classifier") for i in info],
-        "labels": [i.get("labels") for i in info],
-        "fields": [i.get("fields") for i in info],
-    })
-
-
 def filter_inline_models(updates: DataFrame) -> DataFrame:
     """Updates that carry model bytes inline (empty bytes included)."""
     return updates.filter(F.col("data").isNotNull())
@@ -70,7 +68,7 @@ def payload_admissions(updates: DataFrame, formats: dict | None = None) -> DataF
     # one task just because the payload table is small in bytes.
     cores = updates.sparkSession.sparkContext.defaultParallelism
     payloads = payloads.repartition(cores, F.col("model_sha256"))
-    return payloads.mapInPandas(_admit_payloads(formats), _ADMISSION)
+    return payloads.mapInArrow(_admit_payloads(formats), _ADMISSION)
 
 
 def validate_models(updates: DataFrame, formats: dict | None = None) -> DataFrame:
