@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,16 +24,16 @@ def verified(updates: DataFrame) -> DataFrame:
     """
     validated = registry.validate_models(updates)
 
-    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in messages.few_models(batches):
             # Only PMML (type 1) carries verification rows.
-            failed = [failed_rows(load_model(kind, bytes(data)), bytes(data)) if kind == 1 else 0
-                      for kind, data in zip(frame["model_type"], frame["data"])]
-            yield frame[["model_type", "model_sha256"]].assign(failed_rows=failed)
+            failed = [failed_rows(load_model(kind, data), data) if kind == 1 else 0
+                      for kind, data in zip(batch.column("model_type").to_pylist(), batch.column("data").to_pylist())]
+            yield batch.select(["model_type", "model_sha256"]).append_column("failed_rows", pa.array(failed, pa.int64()))
 
     payloads = registry.model_payloads(validated)
     payloads = payloads.repartition(updates.sparkSession.sparkContext.defaultParallelism, "model_sha256")
-    checked = payloads.select("model_type", "model_sha256", "data").mapInPandas(
+    checked = payloads.select("model_type", "model_sha256", "data").mapInArrow(
         run, "model_type int, model_sha256 string, failed_rows long")
     joined = validated.join(checked, ["model_type", "model_sha256"], "left")
     status = F.when(F.col("failed_rows") > 0, "verification_failed").otherwise(F.col("status"))
