@@ -28,7 +28,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 BROADCAST_ROWS = 500_000  # bucket-table rows we accept to broadcast (~100 bytes each)
-FEW_VERSIONS = 8  # keys with more get time buckets of their own width when the table isn't broadcast
+FEW_VERSIONS = 8  # keys with more get time buckets of their own width when one width for all makes too many
+VERSIONS_PER_BUCKET = (1, 2, 4, 8)  # of such a key; more of them make a smaller bucket table
 _MICROS = 1_000_000
 
 
@@ -41,7 +42,7 @@ class BucketPlan:
     bound_rows: int
     t0: int = 0
     t1: int = 0
-    widths: DataFrame | None = None  # beyond the budget: keys with many versions, their bucket width and time span
+    widths: DataFrame | None = None  # if one width makes too many buckets: keys with many versions, their width and span
 
 
 def _floor_div(col, width):
@@ -60,11 +61,15 @@ def plan_buckets(right: DataFrame, by: list[str], right_time: str,
 
     One width serves all keys while every key's buckets fit the broadcast budget.
     Beyond it, keys with few versions have one bucket, and each other key gets a width
-    of about one version per bucket, so a record still meets only a few of them.
+    of about one version per bucket, so a record still meets only a few of them.  That
+    table grows with the versions alone and is broadcast while it fits the budget itself,
+    if need be with a few versions per bucket.
     """
     t_us = F.unix_micros(right_time)
     per_key = right.groupBy(*by).agg(F.count(F.lit(1)).alias("n"), F.min(t_us).alias("t0"), F.max(t_us).alias("t1"))
+    many = F.col("n") > FEW_VERSIONS
     stats = per_key.agg(F.count(F.lit(1)).alias("keys"), F.max("n").alias("hot"), F.sum("n").alias("rows"),
+                        F.count_if(many).alias("many"), F.sum(F.when(many, F.col("n"))).alias("many_rows"),
                         F.min("t0").alias("t0"), F.max("t1").alias("t1")).first()
     rows = stats["rows"] or 0
     n_keys = stats["keys"] or 0
@@ -75,19 +80,23 @@ def plan_buckets(right: DataFrame, by: list[str], right_time: str,
     if bucket_seconds:
         width = max(1, int(bucket_seconds * _MICROS))
     else:
-        # About one version of the hottest key per bucket, within the broadcast budget.
-        buckets = max(1, min(stats["hot"] or 1, max(1, (broadcast_rows - rows) // max(n_keys, 1))))
-        width = max(_MICROS, math.ceil(width_span / buckets))
+        width = max(_MICROS, math.ceil(width_span / stats["hot"]))  # about one version of the hottest key per bucket
     lo = (t0 // width) - 1
     hi = (t1 // width) + 1
     bound = n_keys * (hi - lo + 1) + rows
     if bound <= broadcast_rows or bucket_seconds:
         return BucketPlan(width, lo, hi, bound <= broadcast_rows, bound, t0, t1)
     width = width_span + 1
-    widths = per_key.where(F.col("n") > FEW_VERSIONS).select(
-        *by, F.greatest(F.lit(_MICROS), F.ceil((F.col("t1") - F.col("t0")) / F.col("n"))).cast("long").alias("_w"),
+    # A key has its versions, and a carry row for each later bucket up to the one after its last version.
+    bounds = {per: rows + 2 * n_keys + (stats["many_rows"] or 0) // per for per in VERSIONS_PER_BUCKET}
+    per_bucket = next((per for per, n in bounds.items() if n <= broadcast_rows), 1)
+    widths = per_key.where(many).select(
+        *by, F.greatest(F.lit(_MICROS), F.ceil((F.col("t1") - F.col("t0")) * per_bucket / F.col("n"))).cast("long").alias("_w"),
         F.col("t0").alias("_t0"), F.col("t1").alias("_t1"))
-    return BucketPlan(width, (t0 // width) - 1, (t1 // width) + 1, False, bound, t0, t1, widths)
+    if stats["many"] <= BROADCAST_ROWS:  # so the left side isn't exchanged to learn its keys' widths
+        widths = F.broadcast(widths)
+    bound = bounds[per_bucket]
+    return BucketPlan(width, (t0 // width) - 1, (t1 // width) + 1, bound <= broadcast_rows, bound, t0, t1, widths)
 
 
 def with_next_time(right: DataFrame, by: list[str], right_time: str, right_order: list[str],

@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -59,3 +60,26 @@ def test_a_hot_key_beyond_the_budget_keeps_few_candidates(spark):
     got = {r["id"]: r["rid"] for r in asof_join(ldf, rdf, **options).collect()}
     assert got == {**{i: 31 * i // 30 for i in range(1900)}, 3001: 5007}
     assert {r["id"] for r in asof_join(ldf, rdf, how="left_anti", **options).collect()} == {3000, 3002}
+
+
+@pytest.mark.parametrize("budget", [5000, 3500])
+def test_many_keys_beside_a_hot_one_still_broadcast(spark, budget):
+    """The bucket table grows with the versions, not with keys times buckets, so the left side is never exchanged."""
+    at = lambda s: BASE + dt.timedelta(seconds=s)
+    rights = [(i, "hot", at(30 * i), 0) for i in range(2000)] + [(5000 + i, f"k{i}", at(i), 0) for i in range(50)]
+    ldf = spark.createDataFrame([(i, "hot", at(31 * i)) for i in range(1900)] + [(3000, "k7", at(60_000))],
+                                "id long, key string, t timestamp")
+    rdf = spark.createDataFrame(rights, "rid long, key string, rt timestamp, ro int")
+    plan = plan_buckets(rdf, ["key"], "rt", broadcast_rows=budget)
+    assert plan.broadcast and plan.bound_rows <= budget
+    saved = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        joined = asof_join(ldf, rdf, by="key", left_time="t", right_time="rt", right_order=["ro", "rid"], plan=plan)
+        probe = joined._jdf.queryExecution().optimizedPlan().toString()
+        got = {r["id"]: r["rid"] for r in joined.collect()}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", saved)
+    assert got == {**{i: 31 * i // 30 for i in range(1900)}, 3000: 5007}
+    first_joins = [line for line in probe.split("\n") if "Join " in line][:2]
+    assert len(first_joins) == 2 and all("strategy=broadcast" in line for line in first_joins)
