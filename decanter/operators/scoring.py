@@ -86,29 +86,36 @@ def _score_rows(x, shas, types, lookup, with_proba, formats=None, spent=None, ca
     return score, proba, changed
 
 
-def _take_models(batch, sha_col, held):
-    """The models whose bytes came with a batch or are ``held`` from the one before, and the batch's records."""
-    is_record = pc.is_null(batch.column("_model"))
-    brought = batch.filter(pc.invert(is_record))
-    models = held | dict(zip(brought.column(sha_col).to_pylist(), brought.column("_model").to_pylist()))
-    return models, batch.filter(is_record).drop_columns(["_salt", "_model"])
+def _models_in(batch, sha_col, held):
+    """Looks up the bytes of models that came with a batch or are ``held`` from the one before.
+
+    Bytes are copied only for a model that is asked for: a batch may bring thousands of models.
+    """
+    data = batch.column("_model")
+    places = np.flatnonzero(data.is_valid().to_numpy(zero_copy_only=False))
+    at = dict(zip(batch.column(sha_col).take(pa.array(places)).to_pylist(), places.tolist()))
+    return lambda sha: data[at[sha]].as_py() if sha in at else held.get(sha)
 
 
 def _batch_scorer(bc, features, sha_col, type_col, with_proba, formats, timed, ordinary):
     """Scores Arrow batches with the models of a broadcast, or with those that travel ahead of their records."""
     def run(batches):
-        table, cache = (bc.value, WORKER_CACHE) if bc else ({}, ModelCache(1))
+        find, cache = (bc.value.get, WORKER_CACHE) if bc else ({}.get, ModelCache(1))
+        held = {}
 
         def lookup(sha):
-            if sha not in table:
+            data = find(sha)
+            if data is None:
                 raise ValueError(f"no model bytes for {sha}")
-            return table[sha]
+            return data
         for batch in batches:
             if not batch.num_rows:
                 continue
             if not bc:
                 last = batch.column(sha_col)[-1].as_py()
-                table, batch = _take_models(batch, sha_col, table)
+                find = _models_in(batch, sha_col, held)
+                held = {last: find(last)}
+                batch = batch.drop_columns(["_salt", "_model"]).filter(batch.column("_model").is_null())
             x = _feature_matrix(batch, features)
             shas = batch.column(sha_col).to_pylist()
             types = batch.column(type_col).to_pylist()
@@ -128,8 +135,6 @@ def _batch_scorer(bc, features, sha_col, type_col, with_proba, formats, timed, o
                                                      pa.array(flat, mask=np.isnan(flat))))
                 names.append("ordinary_scores")
             yield pa.RecordBatch.from_arrays(cols, names=names)
-            if not bc:
-                table = {sha: data for sha, data in table.items() if sha == last}
     return run
 
 
@@ -152,7 +157,7 @@ def score_with_models(
     With ``timed``, ``scoring_ms`` is the row's share of the time that its model took.
     With ``ordinary``, a value for each feature, ``ordinary_scores`` has for each feature that
     the model reads the score had that feature this value.  ``counted`` may be a frame with the
-    same rows' models that costs less to compute than ``df``.
+    same rows' models that costs less to compute than ``df``; it may have rows more than once.
 
     ``payloads`` holds ``model_sha256, model_type, data`` of the models that
     rows may name (by ``sha_col``).  A row whose model reads a NaN or infinite feature, or whose

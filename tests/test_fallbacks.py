@@ -2,7 +2,9 @@
 
 import math
 import re
+import tracemalloc
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -132,3 +134,42 @@ def test_records_are_counted_without_scoring_them(spark, small, monkeypatch):
     again = trials.trial_candidates(spark, small)
     assert _plan(again).count("MapInArrow run(") == 2
     assert {tuple(r)[:8] for r in again.collect()} == trial
+
+
+def test_workers_copy_only_the_models_that_records_use():
+    """Thousands of models may travel in one batch; their bytes stay in it until a record needs them."""
+    class Constant:
+        family, fields, classifier, labels = "constant", [], False, None
+
+        def __init__(self, data):
+            self.value = float(data[:1])
+
+        def predict(self, x):
+            return [self.value] * len(x), None
+    n = 1000
+    models = pa.RecordBatch.from_pydict({  # made-up bytes for the test
+        "x": [0.0] * n + [1.0], "model_sha256": [f"{i:04}" for i in range(n)] + [f"{n - 1:04}"], "model_type": [9] * (n + 1),
+        "_salt": [0] * (n + 1), "_model": [b"%d" % (i % 10) + bytes(50_000) for i in range(n)] + [None]})
+    more = pa.RecordBatch.from_pydict({"x": [2.0], "model_sha256": [f"{n - 1:04}"], "model_type": [9], "_salt": [0],
+                                       "_model": pa.array([None], pa.binary())})
+    run = scoring._batch_scorer(None, ["x"], "model_sha256", "model_type", False, {9: Constant}, False, None)
+    tracemalloc.start()
+    try:
+        scores = [batch.column("score").to_pylist() for batch in run(iter([models, more]))]
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert scores == [[9.0], [9.0]]
+    assert peak < 5_000_000
+
+
+def test_only_models_in_force_travel_to_the_records(spark, small, monkeypatch):
+    brought = []
+
+    def scored(df, payloads, **options):
+        brought.append({r["model_sha256"] for r in payloads.collect()})
+        return score_with_models(df, payloads, **options)
+    monkeypatch.setattr(service, "score_with_models", scored)
+    service.score_by_model(spark, small)
+    current = service.current_table(service.validated(spark, small)).collect()
+    assert brought == [{r["model_sha256"] for r in current}]
